@@ -1,0 +1,32 @@
+"""Size-checked broadcasting.
+
+A broadcast copies one side of a join to every executor, which only pays off
+when that side is small and stays small as the data grows.  Partition lists,
+ledgers and per-partition statistics have one row per topic partition, but
+nothing in their schema bounds that number, so the size is checked before
+broadcasting and the join falls back to the planner's shuffle join (with
+adaptive execution) when the check fails.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Upper bound on rows broadcast by default: a few MB for the narrow
+# ledger and partition tables this is used with.
+DEFAULT_MAX_BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
+
+    The check runs a ``limit(max_rows + 1).count()`` job, which stops
+    reading as soon as the bound is exceeded.  Streaming DataFrames are
+    returned unchanged (the planner decides for them).
+    """
+    if df.isStreaming:
+        return df
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
