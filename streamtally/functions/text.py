@@ -68,9 +68,10 @@ def tail_fields(fields: Column | str) -> tuple[Column, Column]:
     Arrays with fewer than two fields give nulls instead of failing.
     """
     fields = _col(fields)
+    enough = F.size(fields) >= 2
     return (
-        trim_field(F.try_element_at(fields, F.lit(-2))),
-        trim_field(F.try_element_at(fields, F.lit(-1))),
+        F.when(enough, trim_field(F.try_element_at(fields, F.lit(-2)))),
+        F.when(enough, trim_field(F.try_element_at(fields, F.lit(-1)))),
     )
 
 
