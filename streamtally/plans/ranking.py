@@ -21,6 +21,7 @@ from streamtally.operators.records import (
     entry_keys,
     ranking_entries,
     record_keys,
+    valid_entries,
     with_entry_fields,
 )
 from streamtally.sources.tables import read_table
@@ -140,3 +141,12 @@ def partition_record_summary(spark: SparkSession, base: str) -> DataFrame:
     """Offset span, record count and time span of every known topic partition."""
     recs = record_keys(_records(spark, base), "ts")
     return offsets.partition_summary(recs, read_table(spark, base, "topic_partitions"))
+
+
+def line_counts(lines: DataFrame, key: str, line_col: str = "value") -> DataFrame:
+    """Valid entries per ``key`` (``video_type`` or ``dur_type``) among text lines.
+
+    For ranking lines that arrive as text rather than topic records, such
+    as a feed exported from another system; every row counts.
+    """
+    return counts.count_by(valid_entries(lines.select(line_col), line_col=line_col), key)
