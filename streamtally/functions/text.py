@@ -75,6 +75,24 @@ def tail_fields(fields: Column | str) -> tuple[Column, Column]:
     )
 
 
+def last_two_fields(line: Column | str) -> tuple[Column, Column]:
+    """The trimmed second-to-last and last comma-separated fields of a line.
+
+    Equivalent to ``tail_fields(split_fields(line))`` but without building
+    the field array: after trailing commas are removed, the line has at
+    least two fields exactly when it still holds a comma, and
+    ``substring_index`` cuts the last two fields out of the bytes directly.
+    Lines with fewer than two fields (and null lines) give nulls.
+    """
+    stripped = strip_trailing_commas(_col(line))
+    enough = F.instr(stripped, ",") > 0
+    tail = F.substring_index(stripped, ",", -2)
+    return (
+        F.when(enough, trim_field(F.substring_index(tail, ",", 1))),
+        F.when(enough, trim_field(F.substring_index(tail, ",", -1))),
+    )
+
+
 def is_ascii_digits(c: Column | str) -> Column:
     """True when the whole string is one or more ASCII digits.
 
@@ -84,14 +102,21 @@ def is_ascii_digits(c: Column | str) -> Column:
     return _col(c).rlike(r"\A[0-9]+\z")
 
 
+def saturating_int(digits: Column | str) -> Column:
+    """A string of ASCII digits as a 32-bit integer, 2147483647 when larger.
+
+    Leading zeros are fine.  Only call it on strings known to be all digits.
+    """
+    return F.coalesce(_col(digits).try_cast("int"), F.lit(INT_MAX))
+
+
 def parse_seconds(c: Column | str) -> Column:
     """Parse a digit string as a 32-bit integer, saturating at 2147483647.
 
-    Leading zeros are fine.  Callers validate with ``is_ascii_digits`` first;
-    any other input gives null.
+    Anything that is not one or more ASCII digits gives null.
     """
     c = _col(c)
-    return F.when(is_ascii_digits(c), F.coalesce(c.try_cast("int"), F.lit(INT_MAX)))
+    return F.when(is_ascii_digits(c), saturating_int(c))
 
 
 def duration_bucket(

@@ -19,9 +19,8 @@ from streamtally.functions.text import (
     decode_utf8,
     duration_bucket,
     is_ascii_digits,
-    parse_seconds,
-    split_fields,
-    tail_fields,
+    last_two_fields,
+    saturating_int,
 )
 
 RECORD_ID = ("topic", "partition_id", "record_offset")
@@ -94,14 +93,13 @@ def with_entry_fields(
     A row is valid when the duration text is one or more ASCII digits.
     Invalid rows keep nulls in ``dur_s`` and ``dur_type``.
     """
-    fields = split_fields(F.col(line_col))
-    video_type, dur_text = tail_fields(fields)
+    video_type, dur_text = last_two_fields(F.col(line_col))
     valid = F.coalesce(is_ascii_digits(dur_text), F.lit(False))
     return (
         df.withColumn("video_type", video_type)
         .withColumn("dur_text", dur_text)
         .withColumn("is_valid", valid)
-        .withColumn("dur_s", parse_seconds(F.col("dur_text")))
+        .withColumn("dur_s", F.when(F.col("is_valid"), saturating_int(F.col("dur_text"))))
         .withColumn("dur_type", duration_bucket(F.col("dur_s"), edges, overflow))
     )
 

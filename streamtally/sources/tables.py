@@ -52,10 +52,29 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry text to parse; their scans feed the CPU-heavy steps.
+TEXT_TABLES = {"ranking_records", "word_lines", "rank_file_lines", "documents"}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it has fewer splits than cores.
+
+    Parquet splits at row groups, so a small table written as one row group
+    is read by one task and every per-row step after it runs on one core.
+    A large table has far more splits than cores and is returned as is, so
+    this adds no shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read table ``name`` from ``base`` with its declared schema when it has one."""
     reader = spark.read
     schema = SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(base, name))
+    df = reader.parquet(table_path(base, name))
+    return spread(df) if name in TEXT_TABLES else df

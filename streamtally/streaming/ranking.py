@@ -35,26 +35,34 @@ from streamtally.streaming.store import CommitStore, exactly_once
 
 log = logging.getLogger(__name__)
 
-INIT_SOURCE = "initial-state"
 
 
 def _dedupe(stream: DataFrame, dedupe: bool) -> DataFrame:
     return distinct_records(stream) if dedupe else stream
 
 
-def _initialise(store: CommitStore, tables: dict[str, DataFrame]) -> None:
-    """Commit the starting state as version 0 when the store is empty."""
-    if store.last_commit() is None:
-        store.commit(tables, INIT_SOURCE, -1)
+def _state(store: CommitStore, last: dict | None, seeds: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The stored tables as of ``last``, or the seeds before the first commit.
 
+    Seeding lazily means a stream that never committed simply starts again
+    from the seeds; nothing has to be written before the first batch.
+    """
+    if last is None:
+        return dict(seeds)
+    return {name: store.table(name, last) for name in seeds}
+
+
+def _start_positions(store: CommitStore, last: dict | None, source: str, offsets: DataFrame):
+    """Positions this stream reads from, and the folder they are stored in.
 
-def _start_positions(store: CommitStore, source: str) -> DataFrame:
-    """Positions this stream reads from: its own start for a continuing stream,
-    else the saved offsets (a new checkpoint resumes from the ledger)."""
-    last = store.last_commit()
+    A continuing stream keeps the positions it started from, so records that
+    arrive out of offset order are not skipped after a restart.  A new
+    stream (new checkpoint) starts from the saved offsets.  Returns
+    ``(folder or None, positions)``.
+    """
     if last is not None and last.get("source") == source and "starts" in last["tables"]:
-        return store.table("starts")
-    return store.table("offsets").select(*PARTITION_KEY, "next_offset")
+        return last["tables"]["starts"], store.table("starts", last)
+    return None, offsets.select(*PARTITION_KEY, "next_offset")
 
 
 def advance_offsets(stored: DataFrame, read: DataFrame) -> DataFrame:
@@ -119,26 +127,25 @@ def rank_stats_stream(
     Returns the running query (bounded runs have already finished).
     """
     store = CommitStore(spark, store_root)
-    _initialise(
-        store,
-        {
-            "type_counts": keyed.collapse_stored(stored_types, ["video_type"], "cnt"),
-            "duration_counts": keyed.collapse_stored(
-                stored_buckets.withColumn("dur_type", F.col("dur_type").cast("int")), ["dur_type"], "cnt"
-            ),
-            "offsets": saved_positions.select(*PARTITION_KEY, F.col("next_offset").cast("bigint")),
-        },
-    )
+    seeds = {
+        "type_counts": keyed.collapse_stored(stored_types, ["video_type"], "cnt"),
+        "duration_counts": keyed.collapse_stored(
+            stored_buckets.withColumn("dur_type", F.col("dur_type").cast("int")), ["dur_type"], "cnt"
+        ),
+        "offsets": saved_positions.select(*PARTITION_KEY, F.col("next_offset").cast("bigint")),
+    }
 
-    def update(batch: DataFrame, batch_id: int, source: str, cached: list) -> dict[str, DataFrame]:
-        starts = _start_positions(store, source)
+    def update(batch: DataFrame, batch_id: int, source: str, cached: list) -> dict:
+        last = store.last_commit()
+        state = _state(store, last, seeds)
+        starts_path, starts = _start_positions(store, last, source, state["offsets"])
         read = resume_from(batch.select(*RECORD_ID, "value"), starts).persist(StorageLevel.MEMORY_AND_DISK)
         cached.append(read)
         entries = valid_entries(read.select(*RECORD_ID, decode_utf8("value").alias("value")))
-        tables = entry_count_tables(store.table("type_counts"), store.table("duration_counts"), entries)
+        tables: dict = entry_count_tables(state["type_counts"], state["duration_counts"], entries)
         highest = read.groupBy(*PARTITION_KEY).agg((F.max("record_offset") + 1).alias("next_offset"))
-        tables["offsets"] = advance_offsets(store.table("offsets"), highest)
-        tables["starts"] = starts
+        tables["offsets"] = advance_offsets(state["offsets"], highest)
+        tables["starts"] = starts_path or starts
         return tables
 
     writer = _dedupe(records, dedupe).writeStream.foreachBatch(exactly_once(store, checkpoint, update))
@@ -185,20 +192,19 @@ def offset_audit_stream(
     ``n_records`` read so far.
     """
     store = CommitStore(spark, store_root)
-    _initialise(
-        store,
-        {
-            "offsets": saved_positions.select(
-                *PARTITION_KEY,
-                F.col("next_offset").cast("bigint").alias("start_offset"),
-                F.col("next_offset").cast("bigint").alias("next_offset"),
-                F.lit(0).cast("bigint").alias("n_records"),
-            )
-        },
-    )
+    seeds = {
+        "offsets": saved_positions.select(
+            *PARTITION_KEY,
+            F.col("next_offset").cast("bigint").alias("start_offset"),
+            F.col("next_offset").cast("bigint").alias("next_offset"),
+            F.lit(0).cast("bigint").alias("n_records"),
+        )
+    }
 
     def update(batch: DataFrame, batch_id: int, source: str, cached: list):
-        starts = _start_positions(store, source)
+        last = store.last_commit()
+        state = _state(store, last, seeds)
+        starts_path, starts = _start_positions(store, last, source, state["offsets"])
         read = resume_from(batch.select(*RECORD_ID), starts)
         per_partition = (
             read.groupBy(*PARTITION_KEY)
@@ -210,8 +216,7 @@ def offset_audit_stream(
         if n == 0:
             return None
         log.info("offset audit batch %s: %s records", batch_id, n)
-        old = store.table("offsets")
-        joined = old.join(per_partition, on=PARTITION_KEY, how="full_outer")
+        joined = state["offsets"].join(per_partition, on=PARTITION_KEY, how="full_outer")
         new = joined.select(
             *PARTITION_KEY,
             F.coalesce(F.col("start_offset"), F.lit(0)).cast("bigint").alias("start_offset"),
@@ -219,7 +224,7 @@ def offset_audit_stream(
             (F.coalesce(F.col("n_records"), F.lit(0)) + F.coalesce(F.col("_n"), F.lit(0))).cast("bigint").alias("n_records"),
         )
         report = spark.createDataFrame([(source, int(batch_id), int(n))], "source string, batch_id bigint, n_records bigint")
-        return {"offsets": new, "report": report, "starts": starts}
+        return {"offsets": new, "report": report, "starts": starts_path or starts}
 
     writer = _dedupe(records, dedupe).writeStream.foreachBatch(exactly_once(store, checkpoint, update))
     if trigger_seconds is None:

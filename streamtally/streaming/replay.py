@@ -68,19 +68,16 @@ def drain_chunks(
     not depend on the chunk size, the per-batch limit or restarts.
     """
     store = CommitStore(spark, store_root)
-    if store.last_commit() is None:
-        store.commit(
-            {
-                "type_counts": spark.createDataFrame([], "video_type string, cnt bigint"),
-                "duration_counts": spark.createDataFrame([], "dur_type int, cnt bigint"),
-            },
-            "initial-state",
-            -1,
-        )
+    empty = {
+        "type_counts": spark.createDataFrame([], "video_type string, cnt bigint"),
+        "duration_counts": spark.createDataFrame([], "dur_type int, cnt bigint"),
+    }
 
     def update(batch: DataFrame, batch_id: int, source: str, cached: list):
+        last = store.last_commit()
+        state = empty if last is None else {n: store.table(n, last) for n in empty}
         entries = valid_entries(batch.select("line"), line_col="line")
-        return entry_count_tables(store.table("type_counts"), store.table("duration_counts"), entries)
+        return entry_count_tables(state["type_counts"], state["duration_counts"], entries)
 
     stream = read_table_stream(spark, folder, STAGED_LINE_SCHEMA, max_files_per_trigger=files_per_trigger)
     writer = stream.writeStream.foreachBatch(exactly_once(store, checkpoint, update))

@@ -8,8 +8,9 @@ after a failure.  This helper keeps one writer's tables under a root folder:
   commit attempt.  Attempts never overwrite one another, so a failed
   attempt leaves only an orphan folder that no reader looks at.
 * ``commits/<version>`` is the marker, created last and never overwritten.
-  It names the attempt folder, the tables in it, and the stream id and
-  batch id that produced it.  Readers see only versions with a marker.
+  It maps each table to its folder (an unchanged table keeps pointing at
+  an earlier version's folder) and records the stream id and batch id
+  that produced it.  Readers see only versions with a marker.
 
 A batch is skipped when the last marker already records it for the same
 stream id.  Spark replays at most the last batch of a query, so checking
@@ -24,6 +25,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,19 +53,24 @@ class CommitStore:
             return None
         return json.loads(fs.read_text(self.spark, f"{self.root}/commits/{names[-1]}"))
 
-    def table(self, name: str, commit: dict | None = None) -> DataFrame | None:
-        """Table ``name`` as of ``commit`` (default: the last one); None if absent."""
+    def path(self, name: str, commit: dict | None = None) -> str | None:
+        """Folder holding table ``name`` as of ``commit`` (default: the last one)."""
         commit = commit or self.last_commit()
-        if commit is None or name not in commit["tables"]:
+        if commit is None:
             return None
-        return self.spark.read.parquet(f"{commit['data']}/{name}")
+        return commit["tables"].get(name)
+
+    def table(self, name: str, commit: dict | None = None) -> DataFrame | None:
+        """Table ``name`` as of ``commit`` (default: the last one); None if absent."""
+        path = self.path(name, commit)
+        return None if path is None else self.spark.read.parquet(path)
 
     def history(self, name: str) -> DataFrame | None:
         """Union of table ``name`` over every committed version that wrote it.
 
         For per-batch tables (deltas, reports) that each version writes anew.
         """
-        paths = [f"{c['data']}/{name}" for c in self.commits() if name in c["tables"]]
+        paths = [c["tables"][name] for c in self.commits() if name in c["tables"]]
         if not paths:
             return None
         return self.spark.read.parquet(*paths)
@@ -73,19 +80,34 @@ class CommitStore:
         return last is not None and last.get("source") == source and last.get("batch", -1) >= batch_id
 
     # -- writing -------------------------------------------------------
-    def commit(self, tables: dict[str, DataFrame], source: str, batch_id: int, **info) -> dict:
-        """Write ``tables`` as the next version and publish it with a marker."""
+    def commit(self, tables: dict[str, DataFrame | str], source: str, batch_id: int, **info) -> dict:
+        """Write ``tables`` as the next version and publish it with a marker.
+
+        A table given as a string is the folder of an earlier version's
+        table, carried over unchanged without rewriting it.  The other
+        tables are written concurrently, each as its own Spark job.
+        """
         last = self.last_commit()
         version = 0 if last is None else last["version"] + 1
         data = f"{self.root}/data/{version:0{VERSION_DIGITS}d}-{uuid.uuid4().hex[:12]}"
-        for name, df in tables.items():
-            df.write.mode("errorifexists").parquet(f"{data}/{name}")
+        paths = {name: (t if isinstance(t, str) else f"{data}/{name}") for name, t in tables.items()}
+        to_write = [(name, t) for name, t in tables.items() if not isinstance(t, str)]
+
+        def write(item: tuple[str, DataFrame]) -> None:
+            name, df = item
+            df.write.mode("errorifexists").parquet(paths[name])
+
+        if len(to_write) > 1:
+            with ThreadPoolExecutor(max_workers=len(to_write)) as pool:
+                list(pool.map(write, to_write))
+        else:
+            for item in to_write:
+                write(item)
         marker = {
             "version": version,
             "source": source,
             "batch": int(batch_id),
-            "data": data,
-            "tables": sorted(tables),
+            "tables": paths,
             **info,
         }
         fs.create_text(self.spark, f"{self.root}/commits/{version:0{VERSION_DIGITS}d}", json.dumps(marker))
