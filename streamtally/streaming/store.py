@@ -141,6 +141,10 @@ def exactly_once(store: CommitStore, checkpoint: str, update: Update) -> Callabl
             holder["source"] = stream_id(batch_df.sparkSession, checkpoint)
         source = holder["source"]
         if store.applied(source, batch_id):
+            # The replayed batch is already stored.  Its plan still has to run
+            # once, so stateful steps upstream (de-duplication, aggregation)
+            # commit their state for this batch; the rows go nowhere.
+            batch_df.write.format("noop").mode("overwrite").save()
             return
         cached: list[DataFrame] = []
         try:
