@@ -104,12 +104,13 @@ def stage_batches(df: DataFrame, batch_col: str, folder: str, files_per_batch: i
 
     Writing batches one after another gives later batches later
     modification times, which is the order a file stream reads them in.
+    Rows with a null batch value form their own batch, staged first.
     Returns the staged batch values in order.
     """
-    values = [r[0] for r in df.select(batch_col).distinct().orderBy(batch_col).collect()]
+    values = [r[0] for r in df.select(batch_col).distinct().orderBy(F.asc_nulls_first(batch_col)).collect()]
     for v in values:
         (
-            df.where(F.col(batch_col) == F.lit(v))
+            df.where(F.col(batch_col).eqNullSafe(F.lit(v)))
             .repartition(files_per_batch)
             .write.mode("errorifexists")
             .parquet(f"{folder}/{batch_col}-{v}")
@@ -124,16 +125,20 @@ def replay_offset_ranges(
     store_root: str,
     checkpoint: str,
     files_per_trigger: int = 1,
+    batch_col: str | None = None,
 ):
     """Stream staged records and commit each batch's offset range per partition.
 
-    Rows committed: batch_id (the stream's batch), topic, partition_id,
-    from_offset, until_offset (end exclusive) and n_records, valid or not.
+    Rows committed: batch_id, topic, partition_id, from_offset, until_offset
+    (end exclusive) and n_records, valid or not.  ``batch_id`` is the
+    stream's batch number, or the staged ``batch_col`` value when given
+    (with one staged batch per trigger the two name the same batch).
     """
     store = CommitStore(spark, store_root)
 
     def update(batch: DataFrame, batch_id: int, source: str, cached: list):
-        ranges = offset_ranges(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), ["batch_id"])
+        label = F.lit(batch_id).cast("bigint") if batch_col is None else F.col(batch_col).cast("bigint")
+        ranges = offset_ranges(batch.withColumn("batch_id", label), ["batch_id"])
         return {"ranges": ranges}
 
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).option(
