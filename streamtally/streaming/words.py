@@ -1,6 +1,6 @@
 """Streaming word counts over a line stream.
 
-Tokens are those of :func:`streamtally.functions.text.tokens`.  Two jobs:
+Tokens are those of :func:`streamtally.functions.text.tokens`.  Jobs:
 
 * :func:`word_count_stream` counts each batch on its own (nothing carries
   over), stores the counts per batch and logs the first ten words of each.
@@ -9,6 +9,8 @@ Tokens are those of :func:`streamtally.functions.text.tokens`.  Two jobs:
   as a delta, and every ``compact_every`` batches the deltas are folded
   into a full totals table.  Readers add the deltas committed after the
   last full table.
+* :func:`distinct_words_stream` commits one HyperLogLog sketch per batch
+  and estimates distinct words from their union.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.functions.text import tokens
-from streamtally.operators import counts, keyed
+from streamtally.operators import counts, keyed, sketches
 from streamtally.streaming import fs
 from streamtally.streaming.runner import run_available, start
 from streamtally.streaming.store import CommitStore, exactly_once, stream_id
@@ -127,3 +129,34 @@ def word_totals_stream(
     if trigger_seconds is None:
         return run_available(writer, checkpoint)
     return start(writer, checkpoint, trigger_seconds)
+
+
+def distinct_words_stream(
+    spark: SparkSession,
+    lines: DataFrame,
+    store_root: str,
+    checkpoint: str,
+    lg_k: int = 14,
+    trigger_seconds: float | None = None,
+):
+    """Estimate distinct words of a line stream with one HyperLogLog sketch per batch.
+
+    Sketches merge exactly, so the estimate over all committed batches is
+    the same as one sketch over all lines, and memory stays at ``2^lg_k``
+    buckets per task however many distinct words arrive.
+    """
+    store = CommitStore(spark, store_root)
+
+    def update(batch: DataFrame, batch_id: int, source: str, cached: list):
+        words = batch.select(F.explode(tokens("value")).alias("word"))
+        return {"sketch": sketches.hll_sketch(words, "word", lg_k)}
+
+    writer = lines.select("value").writeStream.foreachBatch(exactly_once(store, checkpoint, update))
+    if trigger_seconds is None:
+        return run_available(writer, checkpoint)
+    return start(writer, checkpoint, trigger_seconds)
+
+
+def distinct_words_estimate(store: CommitStore) -> DataFrame:
+    """The distinct-word estimate over every committed batch (one DOUBLE row)."""
+    return sketches.estimate_from_sketches(store.history("sketch"))

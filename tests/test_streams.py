@@ -237,3 +237,15 @@ def test_chunked_backfill_does_not_depend_on_chunk_size(spark):
     small = as_set(streams.chunked_backfill_replay(spark, base, chunk_size=7))
     large = as_set(streams.chunked_backfill_replay(spark, base, chunk_size=100))
     assert small == large
+
+
+def test_streamed_distinct_estimate_within_bound(spark, scratch):
+    lines = read_table(spark, data_dir(BASE), "word_lines")
+    lines.repartition(3).write.parquet(f"{scratch}/lines")
+    ws.distinct_words_stream(
+        spark, read_table_stream(spark, f"{scratch}/lines", WORD_LINE_SCHEMA, max_files_per_trigger=1),
+        f"{scratch}/store", f"{scratch}/ckpt",
+    )
+    est = ws.distinct_words_estimate(CommitStore(spark, f"{scratch}/store")).first().distinct_words
+    exact = words.word_counts(spark, data_dir(BASE)).count()
+    assert abs(est - exact) <= 0.05 * exact
