@@ -16,12 +16,9 @@ from streamtally.operators.records import valid_entries
 from streamtally.operators.sizing import broadcast_if_small
 from streamtally.sources.tables import read_table
 
-FILE_LINE_ID = ["file_name", "byte_offset"]
-
-
 def file_lines(spark: SparkSession, base: str) -> DataFrame:
-    """Lines of the ranking files, one row per (file, byte offset)."""
-    return read_table(spark, base, "rank_file_lines").dropDuplicates(FILE_LINE_ID)
+    """Lines of the ranking files; (file_name, byte_offset) is unique, so no shuffle is needed."""
+    return read_table(spark, base, "rank_file_lines")
 
 
 def numbered_lines(lines: DataFrame) -> DataFrame:

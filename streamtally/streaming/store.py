@@ -47,6 +47,10 @@ class CommitStore:
         names = [n for n in fs.list_names(self.spark, f"{self.root}/commits") if n.isdigit()]
         return [json.loads(fs.read_text(self.spark, f"{self.root}/commits/{n}")) for n in names]
 
+    def commit_at(self, version: int) -> dict:
+        """The marker of one committed version."""
+        return json.loads(fs.read_text(self.spark, f"{self.root}/commits/{version:0{VERSION_DIGITS}d}"))
+
     def last_commit(self) -> dict | None:
         names = [n for n in fs.list_names(self.spark, f"{self.root}/commits") if n.isdigit()]
         if not names:

@@ -74,14 +74,28 @@ def stored_batch_counts(store: CommitStore) -> DataFrame:
 
 
 def current_word_totals(store: CommitStore) -> DataFrame | None:
-    """All-time totals: the last full table plus every later delta."""
-    commits = store.commits()
-    base_idx = max((i for i, c in enumerate(commits) if "totals" in c["tables"]), default=None)
-    parts = []
-    if base_idx is not None:
-        parts.append(store.table("totals", commits[base_idx]))
-    start_idx = 0 if base_idx is None else base_idx + 1
-    parts += [store.table("delta", c) for c in commits[start_idx:] if "delta" in c["tables"]]
+    """All-time totals: the last full table plus every later delta.
+
+    Markers are read backwards from the last one until a full table, so a
+    reader touches at most ``compact_every`` markers however long the
+    stream has run.
+    """
+    last = store.last_commit()
+    if last is None:
+        return None
+    chain = []
+    version = last["version"]
+    while version >= 0:
+        marker = last if version == last["version"] else store.commit_at(version)
+        chain.append(marker)
+        if "totals" in marker["tables"]:
+            break
+        version -= 1
+    parts = [
+        store.table("totals" if "totals" in m["tables"] else "delta", m)
+        for m in reversed(chain)
+        if "totals" in m["tables"] or "delta" in m["tables"]
+    ]
     if not parts:
         return None
     both = parts[0]
