@@ -48,7 +48,7 @@ def publish_in_bursts(records: DataFrame, send, pause_s: float = 0.0) -> int:
 
     ``send`` writes one DataFrame (for example ``publish_to_folder`` bound to
     a folder).  Each round is one distributed write; ``pause_s`` seconds
-    pass between rounds, which paces the topic like the original producer.
+    pass between rounds, so the topic receives the file in paced bursts.
     Only the list of chunk numbers reaches the driver.  Returns the number
     of rounds sent.
     """

@@ -1,4 +1,4 @@
-"""Plain-Python statements of the parsing rules, used as brute-force references."""
+"""Plain-Python statements of the parsing rules, used as brute-force checks."""
 
 import re
 

@@ -1,4 +1,4 @@
-"""Helpers to compare a Spark result with DuckDB reference SQL."""
+"""Helpers to compare a Spark result with the DuckDB statement of what it should be."""
 
 import duckdb
 import pandas as pd

@@ -5,7 +5,7 @@ import datetime as dt
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from reference_parse import decode, fields, parse_entry
+from brute_force_parse import decode, fields, parse_entry
 from streamtally.functions.text import duration_bucket, interval_start, tokens
 from streamtally.operators.records import decode_records, with_entry_fields
 
