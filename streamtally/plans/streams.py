@@ -33,6 +33,11 @@ BACKFILL_CHUNK_SIZE = 100
 BACKFILL_FILES_PER_BATCH = 2
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """Partitions for a stream's state: one per core of the cluster."""
+    return spark.sparkContext.defaultParallelism
+
+
 def _records_stream(spark: SparkSession, base: str) -> DataFrame:
     return read_record_files(spark, table_path(base, "ranking_records"))
 
@@ -44,7 +49,10 @@ def _saved_positions(spark: SparkSession, base: str, consumer: str) -> DataFrame
 def ranking_records_decoded(spark: SparkSession, base: str) -> DataFrame:
     """Every record from the earliest offset, key and value decoded, landed by a stream."""
     run = run_dir(spark, "decoded-records")
-    ranking_streams.land_decoded_stream(spark, _records_stream(spark, base), f"{run}/records", f"{run}/checkpoint")
+    ranking_streams.land_decoded_stream(
+        spark, _records_stream(spark, base), f"{run}/records", f"{run}/checkpoint",
+        state_partitions=state_partitions(spark),
+    )
     return spark.read.parquet(f"{run}/records").select(*RECORD_ID, "key", "value", "ts", "ts_type")
 
 
@@ -57,6 +65,7 @@ def ranking_records_resumed(spark: SparkSession, base: str, consumer: str = "ran
         f"{run}/records",
         f"{run}/checkpoint",
         positions=_saved_positions(spark, base, consumer),
+        state_partitions=state_partitions(spark),
     )
     return spark.read.parquet(f"{run}/records").select(*RECORD_ID, "key", "value")
 
@@ -64,7 +73,10 @@ def ranking_records_resumed(spark: SparkSession, base: str, consumer: str = "ran
 def valid_entries_land(spark: SparkSession, base: str) -> DataFrame:
     """Land records as parsed entries plus a quarantine; return the entries table."""
     run = run_dir(spark, "land-entries")
-    ranking_streams.land_entries_stream(spark, _records_stream(spark, base), f"{run}/store", f"{run}/checkpoint")
+    ranking_streams.land_entries_stream(
+        spark, _records_stream(spark, base), f"{run}/store", f"{run}/checkpoint",
+        state_partitions=state_partitions(spark),
+    )
     return ranking_streams.landed_table(CommitStore(spark, f"{run}/store"), "entries", list(ENTRY_COLUMNS))
 
 
@@ -77,7 +89,10 @@ def ranking_entries_quarantined(spark: SparkSession, base: str) -> DataFrame:
 
 def _live(spark: SparkSession, base: str, key: str) -> DataFrame:
     run = run_dir(spark, f"live-{key}")
-    ranking_streams.live_counts_stream(spark, _records_stream(spark, base), key, f"{run}/store", f"{run}/checkpoint")
+    ranking_streams.live_counts_stream(
+        spark, _records_stream(spark, base), key, f"{run}/store", f"{run}/checkpoint",
+        state_partitions=state_partitions(spark),
+    )
     return ranking_streams.live_counts_current(CommitStore(spark, f"{run}/store"), key)
 
 
@@ -102,6 +117,7 @@ def rank_stats_stream(spark: SparkSession, base: str) -> DataFrame:
         stored_types=read_table(spark, base, "type_totals"),
         stored_buckets=read_table(spark, base, "bucket_totals"),
         saved_positions=_saved_positions(spark, base, "rank-stats"),
+        state_partitions=state_partitions(spark),
     )
     return ranking_streams.rank_stats_tables(CommitStore(spark, f"{run}/store"))
 
@@ -115,6 +131,7 @@ def offset_audit_stream(spark: SparkSession, base: str) -> DataFrame:
         f"{run}/store",
         f"{run}/checkpoint",
         saved_positions=_saved_positions(spark, base, "offset-audit"),
+        state_partitions=state_partitions(spark),
     )
     store = CommitStore(spark, f"{run}/store")
     return store.table("offsets").select("topic", "partition_id", "start_offset", "next_offset", "n_records")
@@ -127,14 +144,20 @@ def _line_stream(spark: SparkSession, base: str) -> DataFrame:
 def word_count_stream(spark: SparkSession, base: str) -> DataFrame:
     """Per-batch word counts of the line stream, nothing carried between batches."""
     run = run_dir(spark, "word-count")
-    word_streams.word_count_stream(spark, _line_stream(spark, base), f"{run}/store", f"{run}/checkpoint")
+    word_streams.word_count_stream(
+        spark, _line_stream(spark, base), f"{run}/store", f"{run}/checkpoint",
+        state_partitions=state_partitions(spark),
+    )
     return word_streams.stored_batch_counts(CommitStore(spark, f"{run}/store"))
 
 
 def word_totals_stream(spark: SparkSession, base: str) -> DataFrame:
     """Stored all-time word counts after the line stream."""
     run = run_dir(spark, "word-totals")
-    word_streams.word_totals_stream(spark, _line_stream(spark, base), f"{run}/store", f"{run}/checkpoint")
+    word_streams.word_totals_stream(
+        spark, _line_stream(spark, base), f"{run}/store", f"{run}/checkpoint",
+        state_partitions=state_partitions(spark),
+    )
     return word_streams.current_word_totals(CommitStore(spark, f"{run}/store"))
 
 
@@ -143,7 +166,10 @@ def chunked_backfill_replay(spark: SparkSession, base: str, chunk_size: int = BA
     run = run_dir(spark, "chunked-backfill")
     numbered = rank_files.numbered_lines(rank_files.file_lines(spark, base))
     replay.stage_chunks(numbered, f"{run}/stage", chunk_size)
-    replay.drain_chunks(spark, f"{run}/stage", f"{run}/store", f"{run}/checkpoint", BACKFILL_FILES_PER_BATCH)
+    replay.drain_chunks(
+        spark, f"{run}/stage", f"{run}/store", f"{run}/checkpoint", BACKFILL_FILES_PER_BATCH,
+        state_partitions=state_partitions(spark),
+    )
     return replay.count_tables(CommitStore(spark, f"{run}/store"))
 
 

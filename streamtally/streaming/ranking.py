@@ -30,7 +30,7 @@ from streamtally.operators.records import (
     valid_entries,
     with_entry_fields,
 )
-from streamtally.streaming.runner import run_available, start
+from streamtally.streaming.runner import run
 from streamtally.streaming.store import CommitStore, exactly_once
 
 log = logging.getLogger(__name__)
@@ -108,6 +108,7 @@ def rank_stats_stream(
     saved_positions: DataFrame,
     dedupe: bool = True,
     trigger_seconds: float | None = None,
+    state_partitions: int | None = None,
 ):
     """Keep type totals, bucket totals and read offsets up to date from a record stream.
 
@@ -149,9 +150,7 @@ def rank_stats_stream(
         return tables
 
     writer = _dedupe(records, dedupe).writeStream.foreachBatch(exactly_once(store, checkpoint, update))
-    if trigger_seconds is None:
-        return run_available(writer, checkpoint)
-    return start(writer, checkpoint, trigger_seconds)
+    return run(spark, writer, checkpoint, trigger_seconds, state_partitions)
 
 
 def rank_stats_tables(store: CommitStore) -> DataFrame:
@@ -183,6 +182,7 @@ def offset_audit_stream(
     saved_positions: DataFrame,
     dedupe: bool = True,
     trigger_seconds: float | None = None,
+    state_partitions: int | None = None,
 ):
     """Resume from saved offsets, report each non-empty batch's record count, save offsets.
 
@@ -227,9 +227,7 @@ def offset_audit_stream(
         return {"offsets": new, "report": report, "starts": starts_path or starts}
 
     writer = _dedupe(records, dedupe).writeStream.foreachBatch(exactly_once(store, checkpoint, update))
-    if trigger_seconds is None:
-        return run_available(writer, checkpoint)
-    return start(writer, checkpoint, trigger_seconds)
+    return run(spark, writer, checkpoint, trigger_seconds, state_partitions)
 
 
 # --- live counts in Spark's own state ---------------------------------------
@@ -243,6 +241,7 @@ def live_counts_stream(
     checkpoint: str,
     dedupe: bool = True,
     trigger_seconds: float | None = None,
+    state_partitions: int | None = None,
 ):
     """Count valid entries per ``key`` in the stream's state; emit changed counts each batch.
 
@@ -259,9 +258,7 @@ def live_counts_stream(
         return {"changes": batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))}
 
     writer = live.writeStream.outputMode("update").foreachBatch(exactly_once(store, checkpoint, update))
-    if trigger_seconds is None:
-        return run_available(writer, checkpoint)
-    return start(writer, checkpoint, trigger_seconds)
+    return run(spark, writer, checkpoint, trigger_seconds, state_partitions)
 
 
 def live_counts_current(store: CommitStore, key: str) -> DataFrame:
@@ -280,6 +277,7 @@ def land_entries_stream(
     checkpoint: str,
     dedupe: bool = True,
     trigger_seconds: float | None = None,
+    state_partitions: int | None = None,
 ):
     """Land every record once: valid entries in ``entries``, the rest in ``quarantine``.
 
@@ -299,9 +297,7 @@ def land_entries_stream(
         }
 
     writer = _dedupe(records, dedupe).writeStream.foreachBatch(exactly_once(store, checkpoint, update))
-    if trigger_seconds is None:
-        return run_available(writer, checkpoint)
-    return start(writer, checkpoint, trigger_seconds)
+    return run(spark, writer, checkpoint, trigger_seconds, state_partitions)
 
 
 def landed_table(store: CommitStore, name: str, columns: list[str]) -> DataFrame:
@@ -323,6 +319,7 @@ def land_decoded_stream(
     positions: DataFrame | None = None,
     dedupe: bool = True,
     trigger_seconds: float | None = None,
+    state_partitions: int | None = None,
 ):
     """Decode key and value of every record and land them as Parquet at ``path``.
 
@@ -336,6 +333,4 @@ def land_decoded_stream(
         stream = resume_from(stream, positions)
     out = decode_records(_dedupe(stream, dedupe))
     writer = out.writeStream.format("parquet").option("path", path)
-    if trigger_seconds is None:
-        return run_available(writer, checkpoint)
-    return start(writer, checkpoint, trigger_seconds)
+    return run(spark, writer, checkpoint, trigger_seconds, state_partitions)

@@ -19,7 +19,7 @@ from streamtally.operators.offsets import offset_ranges
 from streamtally.operators.records import valid_entries
 from streamtally.sources.topics import read_table_stream
 from streamtally.streaming.ranking import entry_count_tables
-from streamtally.streaming.runner import run_available, start
+from streamtally.streaming.runner import run
 from streamtally.streaming.store import CommitStore, exactly_once
 
 STAGED_LINE_SCHEMA = T.StructType(
@@ -60,6 +60,7 @@ def drain_chunks(
     checkpoint: str,
     files_per_trigger: int = 1,
     trigger_seconds: float | None = None,
+    state_partitions: int | None = None,
 ):
     """Read staged chunks as a stream and add their valid entries to stored totals.
 
@@ -81,9 +82,7 @@ def drain_chunks(
 
     stream = read_table_stream(spark, folder, STAGED_LINE_SCHEMA, max_files_per_trigger=files_per_trigger)
     writer = stream.writeStream.foreachBatch(exactly_once(store, checkpoint, update))
-    if trigger_seconds is None:
-        return run_available(writer, checkpoint)
-    return start(writer, checkpoint, trigger_seconds)
+    return run(spark, writer, checkpoint, trigger_seconds, state_partitions)
 
 
 def count_tables(store: CommitStore) -> DataFrame:
@@ -126,6 +125,7 @@ def replay_offset_ranges(
     checkpoint: str,
     files_per_trigger: int = 1,
     batch_col: str | None = None,
+    state_partitions: int | None = None,
 ):
     """Stream staged records and commit each batch's offset range per partition.
 
@@ -144,5 +144,6 @@ def replay_offset_ranges(
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).option(
         "recursiveFileLookup", "true"
     ).parquet(folder)
-    return run_available(stream.writeStream.foreachBatch(exactly_once(store, checkpoint, update)), checkpoint)
+    writer = stream.writeStream.foreachBatch(exactly_once(store, checkpoint, update))
+    return run(spark, writer, checkpoint, None, state_partitions)
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from streamtally.functions.text import tokens
 from streamtally.operators import counts, keyed, sketches
 from streamtally.streaming import fs
-from streamtally.streaming.runner import run_available, start
+from streamtally.streaming.runner import run
 from streamtally.streaming.store import CommitStore, exactly_once, stream_id
 
 log = logging.getLogger(__name__)
@@ -43,6 +43,7 @@ def word_count_stream(
     checkpoint: str,
     preview_rows: int = 10,
     trigger_seconds: float | None = None,
+    state_partitions: int | None = None,
 ):
     """Count words within each batch; store (batch_id, word, cnt) and a preview.
 
@@ -63,9 +64,7 @@ def word_count_stream(
         return {"counts": per_batch, "preview": preview}
 
     writer = lines.select("value").writeStream.foreachBatch(exactly_once(store, checkpoint, update))
-    if trigger_seconds is None:
-        return run_available(writer, checkpoint)
-    return start(writer, checkpoint, trigger_seconds)
+    return run(spark, writer, checkpoint, trigger_seconds, state_partitions)
 
 
 def stored_batch_counts(store: CommitStore) -> DataFrame:
@@ -111,6 +110,7 @@ def word_totals_stream(
     checkpoint: str,
     compact_every: int = 20,
     trigger_seconds: float | None = None,
+    state_partitions: int | None = None,
 ):
     """Keep stored all-time word counts, updated exactly once per batch.
 
@@ -140,9 +140,7 @@ def word_totals_stream(
         return {"delta": delta}
 
     writer = lines.select("value").writeStream.foreachBatch(exactly_once(store, checkpoint, update))
-    if trigger_seconds is None:
-        return run_available(writer, checkpoint)
-    return start(writer, checkpoint, trigger_seconds)
+    return run(spark, writer, checkpoint, trigger_seconds, state_partitions)
 
 
 def distinct_words_stream(
@@ -152,6 +150,7 @@ def distinct_words_stream(
     checkpoint: str,
     lg_k: int = 14,
     trigger_seconds: float | None = None,
+    state_partitions: int | None = None,
 ):
     """Estimate distinct words of a line stream with one HyperLogLog sketch per batch.
 
@@ -166,9 +165,7 @@ def distinct_words_stream(
         return {"sketch": sketches.hll_sketch(words, "word", lg_k)}
 
     writer = lines.select("value").writeStream.foreachBatch(exactly_once(store, checkpoint, update))
-    if trigger_seconds is None:
-        return run_available(writer, checkpoint)
-    return start(writer, checkpoint, trigger_seconds)
+    return run(spark, writer, checkpoint, trigger_seconds, state_partitions)
 
 
 def distinct_words_estimate(store: CommitStore) -> DataFrame:
