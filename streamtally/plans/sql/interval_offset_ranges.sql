@@ -1,6 +1,6 @@
 WITH recs AS (SELECT DISTINCT topic, partition_id, record_offset, ts FROM ranking_records),
 ranges AS (
-  SELECT to_timestamp((epoch_us(ts) - ((epoch_us(ts) % 10000000) + 10000000) % 10000000) / 1000000) AS interval_start, topic, partition_id,
+  SELECT make_timestamp(epoch_us(ts) - ((epoch_us(ts) % 10000000) + 10000000) % 10000000) AS interval_start, topic, partition_id,
     min(record_offset) AS from_offset, (max(record_offset) + 1) AS until_offset, count(*)::BIGINT AS n_records
   FROM recs GROUP BY 1, 2, 3
 )

@@ -4,4 +4,4 @@ WITH toks AS (
 words AS (
   SELECT line_id, arrived_at, unnest(f) AS word, generate_subscripts(f, 1) - 1 AS pos FROM toks
 )
-SELECT to_timestamp((epoch_us(arrived_at) - ((epoch_us(arrived_at) % 8000000) + 8000000) % 8000000) / 1000000) AS interval_start, word, count(*)::BIGINT AS cnt FROM words GROUP BY 1, 2
+SELECT make_timestamp(epoch_us(arrived_at) - ((epoch_us(arrived_at) % 8000000) + 8000000) % 8000000) AS interval_start, word, count(*)::BIGINT AS cnt FROM words GROUP BY 1, 2

@@ -5,5 +5,6 @@ stats AS (
   FROM recs GROUP BY 1, 2
 ),
 parts AS (SELECT DISTINCT topic, partition_id FROM topic_partitions)
-SELECT p.topic, p.partition_id, coalesce(s.n_records, 0)::BIGINT AS n_records, s.first_offset, s.end_offset, s.first_ts, s.last_ts
+SELECT p.topic, p.partition_id, coalesce(s.n_records, 0)::BIGINT AS n_records, s.first_offset, s.end_offset,
+  timezone('UTC', s.first_ts) AS first_ts, timezone('UTC', s.last_ts) AS last_ts
 FROM parts p LEFT JOIN stats s USING (topic, partition_id)
