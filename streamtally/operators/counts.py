@@ -17,13 +17,6 @@ def count_by(df: DataFrame, *keys: str, name: str = "cnt") -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
-def sum_by(df: DataFrame, keys: list[str], value: str, name: str | None = None) -> DataFrame:
-    """Sum of ``value`` per key, nulls counted as zero, always BIGINT."""
-    return df.groupBy(*keys).agg(
-        F.coalesce(F.sum(F.col(value).cast("bigint")), F.lit(0)).cast("bigint").alias(name or value)
-    )
-
-
 def running_totals(
     deltas: DataFrame,
     keys: list[str],

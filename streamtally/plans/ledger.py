@@ -9,7 +9,6 @@ a position backwards.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from streamtally.operators import keyed, offsets
 from streamtally.operators.records import RECORD_ID, decode_records, distinct_records
@@ -57,8 +56,3 @@ def records_resumed(spark: SparkSession, base: str, consumer: str = "rank-stats"
     recs = read_table(spark, base, "ranking_records").select(*RECORD_ID, "key", "value")
     kept = offsets.resume_from(recs, cur)
     return decode_records(distinct_records(kept)).select(*RECORD_ID, "key", "value")
-
-
-def with_row_key(df: DataFrame) -> DataFrame:
-    """Ledger rows keyed ``topic/partition_id`` as stored in a document table."""
-    return df.withColumn("row_key", F.concat_ws("/", "topic", F.col("partition_id").cast("string")))

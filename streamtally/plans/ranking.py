@@ -21,8 +21,8 @@ from streamtally.operators.records import (
     entry_keys,
     ranking_entries,
     record_keys,
+    rejected_entries,
     valid_entries,
-    with_entry_fields,
 )
 from streamtally.sources.tables import read_table
 
@@ -41,11 +41,7 @@ def entries_valid(spark: SparkSession, base: str) -> DataFrame:
 def rejected_records(records: DataFrame) -> DataFrame:
     """Distinct records that give no valid entry, with key and value decoded."""
     decoded = decode_records(distinct_records(records.select(*RECORD_ID, "key", "value")))
-    return (
-        with_entry_fields(decoded)
-        .where(~F.col("is_valid"))
-        .select(*RECORD_ID, "key", "value")
-    )
+    return rejected_entries(decoded).select(*RECORD_ID, "key", "value")
 
 
 def entries_rejected(spark: SparkSession, base: str) -> DataFrame:

@@ -49,12 +49,6 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """``path`` with its file system scheme, as Spark reports input files."""
-    fs, p = _fs(spark, path)
-    return str(fs.makeQualified(p).toString())
-
-
 def is_file(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())

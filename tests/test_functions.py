@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from brute_force_parse import decode, fields, parse_entry
-from streamtally.functions.text import duration_bucket, interval_start, tokens
+from streamtally.functions.text import duration_bucket, interval_start, parse_seconds, tokens
 from streamtally.operators.records import decode_records, with_entry_fields
 
 # Ranking lines with every kind of dirt the parser must handle (made up for the test).
@@ -124,3 +124,10 @@ def test_decode_replaces_each_invalid_sequence(spark):
     df = spark.createDataFrame([(i, bytearray(r) if r is not None else None) for i, r in enumerate(raws)], "i int, value binary")
     got = {r.i: r.value for r in decode_records(df).collect()}
     assert [got[i] for i in range(len(raws))] == [decode(r) for r in raws]
+
+
+def test_parse_seconds_saturates_and_rejects_non_digits(spark):
+    values = ["0", "007", "2147483647", "2147483648", "9" * 40, "+5", "-5", " 5", "1.5", "", None]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
+    got = {r.i: r.s for r in df.select("i", parse_seconds("v").alias("s")).collect()}
+    assert [got[i] for i in range(len(values))] == [0, 7, 2147483647, 2147483647, 2147483647, None, None, None, None, None, None]

@@ -10,6 +10,7 @@ from conftest import data_dir
 from streamtally.operators import keyed, offsets
 from streamtally.operators.counts import running_totals
 from streamtally.operators.numbering import assign_chunks, number_lines
+from streamtally.sources.publish import publish_in_bursts, publish_to_folder
 
 
 def rows(df, *cols):
@@ -130,3 +131,22 @@ def test_running_totals_across_blocks_equals_a_plain_window(spark):
 
 def test_data_folder_is_configured():
     assert os.path.isdir(data_dir("sf0.01"))
+
+
+def test_bursts_go_out_round_by_round(spark, scratch):
+    lines = spark.range(0, 23).select(
+        F.lit(1).cast("bigint").alias("request_id"), F.lit("t").alias("topic"), F.col("id").alias("line_no"),
+        F.col("id").cast("string").alias("key"), F.concat(F.lit("line "), F.col("id").cast("string")).alias("value"),
+        F.lit(5).alias("burst_size"),
+    )
+    records = assign_chunks(lines, "burst_size").drop("burst_size")
+    sent = []
+
+    def send(df):
+        sent.append(sorted(r.chunk_id for r in df.select("chunk_id").distinct().collect()))
+        publish_to_folder(df, f"{scratch}/topic")
+
+    assert publish_in_bursts(records, send) == 5
+    assert sent == [[0], [1], [2], [3], [4]]
+    landed = spark.read.parquet(f"{scratch}/topic")
+    assert sorted(int(r.key) for r in landed.collect()) == list(range(23))
