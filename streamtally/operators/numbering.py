@@ -5,8 +5,9 @@ in the file.  A ``row_number`` over a window partitioned by file would put
 a whole file into one task, and one file may hold a large share of all
 lines.  Instead each file is cut into blocks of byte offsets: lines are
 numbered within their block, and each block starts at the number of lines
-in the earlier blocks of its file (a prefix sum over one row per block).
-Every window is then bounded by the block size, not by the file size.
+in the earlier blocks of its file (a prefix sum over one row per block,
+itself taken in spans of blocks).  Every window is then bounded by the
+block size or the span, not by the file size.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from streamtally.operators.prefix import exclusive_prefix_sum
+
 DEFAULT_BLOCK_BYTES = 1 << 22
 
 
@@ -33,10 +36,7 @@ def number_lines(
         raise ValueError("block_bytes must be positive")
     blocked = lines.withColumn("_block", F.expr(f"`{position_col}` div {int(block_bytes)}"))
     sizes = blocked.groupBy(file_col, "_block").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy(file_col).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select(
-        file_col, "_block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start")
-    )
+    starts = exclusive_prefix_sum(sizes, [file_col], "_block", "_n", "_start").drop("_n")
     within = Window.partitionBy(file_col, "_block").orderBy(position_col)
     return (
         blocked.join(starts, on=[file_col, "_block"], how="inner")

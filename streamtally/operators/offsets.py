@@ -13,9 +13,10 @@ planner.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from streamtally.operators.prefix import previous_value
 from streamtally.operators.sizing import broadcast_if_small
 
 LEDGER_KEY = ["consumer", "topic", "partition_id"]
@@ -45,14 +46,20 @@ def backward_moves(
     commits: DataFrame,
     keys: list[str] = LEDGER_KEY,
     order_cols: tuple[str, ...] = ("committed_at", "commit_id"),
+    block_seconds: int = 86_400,
 ) -> DataFrame:
-    """Writes whose position is lower than the previous write of the same key."""
-    w = Window.partitionBy(*keys).orderBy(*order_cols)
-    return (
-        commits.withColumn("prev_offset", F.lag("next_offset").over(w))
-        .where(F.col("prev_offset").isNotNull() & (F.col("next_offset") < F.col("prev_offset")))
-        .select("commit_id", *keys, "prev_offset", "next_offset", "committed_at")
-    )
+    """Writes whose position is lower than the previous write of the same key.
+
+    A key's write history grows with time and may be a large share of all
+    writes, so the previous write is found per day block (see
+    :func:`streamtally.operators.prefix.previous_value`) rather than over
+    one window per key.
+    """
+    day = F.expr(f"unix_micros(`{order_cols[0]}`) div {int(block_seconds) * 1_000_000}")
+    with_prev = previous_value(commits, keys, list(order_cols), "next_offset", "prev_offset", day)
+    return with_prev.where(
+        F.col("prev_offset").isNotNull() & (F.col("next_offset") < F.col("prev_offset"))
+    ).select("commit_id", *keys, "prev_offset", "next_offset", "committed_at")
 
 
 def known_partitions(partitions: DataFrame) -> DataFrame:

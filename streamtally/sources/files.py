@@ -10,6 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from streamtally.operators.prefix import exclusive_prefix_sum
+
+
+# Split start offsets are grouped into spans of this many file bytes for the
+# prefix sum: 1024 splits of the default 128 MiB.
+SPAN_BYTES = 1024 * 128 * 1024 * 1024
+
 
 def read_text_lines(spark: SparkSession, path: str, charset: str | None = None) -> DataFrame:
     """Every line of the text files at ``path`` (``value STRING``), blank lines included.
@@ -34,7 +41,8 @@ def number_text_lines(spark: SparkSession, path: str) -> DataFrame:
     starts in, and within a split the rows keep file order.  Lines are
     numbered inside their split by ``monotonically_increasing_id`` order,
     and each split starts at the number of lines in the splits before it
-    (a prefix sum over one row per split).  No step holds a whole file.
+    (a prefix sum over one row per split, taken in spans of splits).  No
+    step holds a whole file.
     """
     lines = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file_name"),
@@ -43,8 +51,7 @@ def number_text_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("value").alias("line"),
     )
     sizes = lines.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select("file_name", "_block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
+    starts = exclusive_prefix_sum(sizes, ["file_name"], "_block", "_n", "_start", span=SPAN_BYTES).drop("_n")
     within = Window.partitionBy("file_name", "_block").orderBy("_seq")
     return (
         lines.join(starts, on=["file_name", "_block"], how="inner")

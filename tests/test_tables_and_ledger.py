@@ -150,3 +150,22 @@ def test_bursts_go_out_round_by_round(spark, scratch):
     assert sent == [[0], [1], [2], [3], [4]]
     landed = spark.read.parquet(f"{scratch}/topic")
     assert sorted(int(r.key) for r in landed.collect()) == list(range(23))
+
+
+def test_prefix_sum_across_spans_equals_a_plain_window(spark):
+    from streamtally.operators.prefix import exclusive_prefix_sum
+
+    df = spark.range(0, 5000).select(
+        (F.col("id") % 2).cast("string").alias("k"), F.col("id").alias("o"), (F.col("id") % 7).alias("v")
+    )
+    got = exclusive_prefix_sum(df, ["k"], "o", "v", "p", span=16)
+    w = Window.partitionBy("k").orderBy("o").rowsBetween(Window.unboundedPreceding, -1)
+    plain = df.withColumn("p", F.coalesce(F.sum("v").over(w), F.lit(0)).cast("bigint"))
+    assert rows(got, "k", "o", "p") == rows(plain, "k", "o", "p")
+
+
+def test_backward_moves_across_day_blocks(spark):
+    # Writes spread over several days, with moves back across a day boundary (made up for the test).
+    data = [("rank-stats", "x", 0, off, s) for off, s in [(5, 0), (9, 86_000), (4, 90_000), (4, 200_000), (2, 400_000), (7, 400_001)]]
+    moves = offsets.backward_moves(_commits(spark, data))
+    assert rows(moves, "commit_id", "prev_offset", "next_offset") == [(2, 9, 4), (4, 4, 2)]
