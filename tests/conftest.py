@@ -7,15 +7,6 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-TABLES = [
-    "ranking_records", "word_lines", "rank_file_lines", "offset_commits", "publish_requests",
-    "topic_partitions", "type_totals", "bucket_totals", "events", "documents",
-]
-
-
-def data_dir(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
 
 @pytest.fixture(scope="session")
 def spark():

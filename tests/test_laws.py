@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from support import data_dir
 from streamtally.operators.records import RECORD_SCHEMA, from_kafka_columns
 from streamtally.plans import ranking, words
 from streamtally.sources.tables import read_table

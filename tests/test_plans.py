@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from conftest import data_dir
+from support import data_dir
 from streamtally.plans import ledger, quality, rank_files, ranking, words
 
 BATCH_JOBS = [

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from support import data_dir
 from streamtally.operators.sketches import approx_distinct, heavy_hitters
 from streamtally.plans import words
 

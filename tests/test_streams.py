@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from support import data_dir
 from streamtally.operators import offsets
 from streamtally.operators.records import ENTRY_COLUMNS, RECORD_ID
 from streamtally.plans import ledger, ranking, streams, words

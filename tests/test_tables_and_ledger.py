@@ -6,7 +6,7 @@ import os
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from support import data_dir
 from streamtally.operators import keyed, offsets
 from streamtally.operators.counts import running_totals
 from streamtally.operators.numbering import assign_chunks, number_lines
