@@ -108,18 +108,27 @@ def _parser() -> argparse.ArgumentParser:
 def _records(spark: SparkSession, args, consumer: str):
     """The record stream and whether copies must be removed from it.
 
-    From Kafka, a new checkpoint starts at the consumer's saved positions
-    (the earliest offset where none is saved) and no copies arrive.  From a
+    From Kafka, a new (or lost) checkpoint starts on every known partition
+    at the offset the job's store saved last, else the ledger's position,
+    else the earliest offset; no copies arrive.  From a
     folder of landed files, the job filters by position itself and removes
     copies.
     """
     if not args.kafka:
         return read_record_files(spark, args.landed, max_files_per_trigger=args.max_per_batch), True
     topics = [t for t in args.topics.split(",") if t]
-    saved = offsets.consumer_positions(ledger.ledger_current(spark, args.feed), consumer)
-    rows = saved.where(F.col("topic").isin(topics)).collect()
-    start = starting_offsets_json([(r.topic, r.partition_id, r.next_offset) for r in rows], topics)
-    return read_kafka(spark, args.kafka, topics, start if rows else "earliest", args.max_per_batch), False
+    ledger_rows = offsets.consumer_positions(ledger.ledger_current(spark, args.feed), consumer)
+    saved = ranking_streams.stored_positions(spark, args.store, ledger_rows)
+    known = (
+        read_table(spark, args.feed, "topic_partitions")
+        .select("topic", "partition_id")
+        .distinct()
+        .where(F.col("topic").isin(topics))
+        .join(saved, on=["topic", "partition_id"], how="left")
+        .collect()
+    )
+    start = starting_offsets_json([(r.topic, r.partition_id, r.next_offset) for r in known])
+    return read_kafka(spark, args.kafka, topics, start if known else "earliest", args.max_per_batch), False
 
 
 def main(argv: list[str] | None = None) -> int:

@@ -79,17 +79,18 @@ def read_line_stream(spark: SparkSession, path: str, fmt: str = "text", **option
     return reader.load(path) if fmt != "socket" else reader.load()
 
 
-def starting_offsets_json(positions: list[tuple[str, int, int]], topics: list[str]) -> str:
-    """Kafka ``startingOffsets`` JSON from (topic, partition, next_offset) rows.
+def starting_offsets_json(partitions: list[tuple[str, int, int | None]]) -> str:
+    """Kafka ``startingOffsets`` JSON from (topic, partition, next_offset or None) rows.
 
-    Every partition of a known topic must be listed; those without a stored
-    position start at the earliest available offset (-2), since offset 0
-    may have been deleted by retention.
+    Spark needs every partition of the subscribed topics listed once specific
+    offsets are given.  Partitions without a stored position (None) start at
+    the earliest available offset (-2), since offset 0 may have been deleted
+    by retention.
     """
-    spec: dict[str, dict[str, int]] = {t: {} for t in topics}
-    for topic, partition, offset in positions:
-        spec.setdefault(topic, {})[str(int(partition))] = int(offset)
-    return json.dumps(spec)
+    spec: dict[str, dict[str, int]] = {}
+    for topic, partition, offset in partitions:
+        spec.setdefault(topic, {})[str(int(partition))] = -2 if offset is None else int(offset)
+    return json.dumps(spec, sort_keys=True)
 
 
 def read_kafka(

@@ -65,6 +65,19 @@ def _start_positions(store: CommitStore, last: dict | None, source: str, offsets
     return None, offsets.select(*PARTITION_KEY, "next_offset")
 
 
+def stored_positions(spark: SparkSession, store_root: str, ledger_positions: DataFrame) -> DataFrame:
+    """Where a new stream of a job should start: the offsets its store saved last,
+    or the ledger's positions when the store has no commit yet.
+
+    (topic, partition_id, next_offset) rows; used to build Kafka starting
+    offsets when a checkpoint is new or was lost.
+    """
+    saved = CommitStore(spark, store_root).table("offsets")
+    if saved is None:
+        return ledger_positions.select(*PARTITION_KEY, "next_offset")
+    return saved.select(*PARTITION_KEY, "next_offset")
+
+
 def advance_offsets(stored: DataFrame, read: DataFrame) -> DataFrame:
     """Ledger after a batch: the highest offset read plus one, else unchanged.
 

@@ -66,9 +66,9 @@ def test_word_laws(spark, scale):
     assert preview.groupBy("interval_start").agg(F.max("rank").alias("m")).where("m > 10").count() == 0
 
 
-def test_starting_offsets_list_every_topic():
-    spec = starting_offsets_json([("a", 0, 5), ("a", 2, 7)], ["a", "b"])
-    assert spec == '{"a": {"0": 5, "2": 7}, "b": {}}'
+def test_starting_offsets_list_every_partition():
+    spec = starting_offsets_json([("a", 0, 5), ("a", 1, None), ("b", 0, None)])
+    assert spec == '{"a": {"0": 5, "1": -2}, "b": {"0": -2}}'
 
 
 def test_kafka_columns_map_to_the_record_schema(spark):

@@ -249,3 +249,16 @@ def test_streamed_distinct_estimate_within_bound(spark, scratch):
     est = ws.distinct_words_estimate(CommitStore(spark, f"{scratch}/store")).first().distinct_words
     exact = words.word_counts(spark, data_dir(BASE)).count()
     assert abs(est - exact) <= 0.05 * exact
+
+
+def test_stored_positions_prefer_the_store(spark, scratch):
+    ledger_rows = spark.createDataFrame([("t", 0, 3)], "topic string, partition_id int, next_offset bigint")
+    assert as_set(rs.stored_positions(spark, f"{scratch}/store", ledger_rows)) == {("t", 0, 3)}
+    _ordered_topic(spark, 0, 10).write.parquet(f"{scratch}/topic")
+    rs.rank_stats_stream(
+        spark, read_record_files(spark, f"{scratch}/topic"), f"{scratch}/store", f"{scratch}/ckpt",
+        spark.createDataFrame([], "video_type string, cnt bigint"),
+        spark.createDataFrame([], "dur_type int, cnt bigint"),
+        ledger_rows,
+    )
+    assert as_set(rs.stored_positions(spark, f"{scratch}/store", ledger_rows)) == {("t", 0, 10), ("t", 1, 10)}
