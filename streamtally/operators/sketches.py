@@ -66,8 +66,8 @@ def heavy_hitters(
     value with more than ``N / (counters + 1)`` occurrences keeps a positive
     counter, so the ``counters`` largest merged counters are a complete
     candidate list whenever ``support > 1 / (counters + 1)``.  Pass two
-    counts the candidates exactly with a broadcast semi-join (at most
-    ``counters`` rows) and keeps those reaching ``support * N``.  No step
+    counts the candidates exactly (an in-set filter of at most
+    ``counters`` values) and keeps those reaching ``support * N``.  No step
     holds every distinct value.  Returns ``word STRING, est_cnt BIGINT``.
     """
     if not 0 < support <= 1:
@@ -80,17 +80,12 @@ def heavy_hitters(
     try:
         n = partial.where(F.col("is_total")).agg(F.sum("cnt")).first()[0] or 0
         merged = partial.where(~F.col("is_total")).groupBy("word").agg(F.sum("cnt").alias("cnt"))
-        candidates = merged.orderBy(F.desc("cnt"), F.asc("word")).limit(counters).select(
-            F.col("word").alias(col)
-        ).cache()
-        candidates.count()
+        # At most ``counters`` values: a proven bound, so the list
+        # goes through the driver and is applied as an in-set filter.
+        candidates = [r.word for r in merged.orderBy(F.desc("cnt"), F.asc("word")).limit(counters).collect()]
     finally:
         partial.unpersist()
-    exact = (
-        words.join(F.broadcast(candidates), on=col, how="left_semi")
-        .groupBy(col)
-        .agg(F.count(F.lit(1)).alias("est_cnt"))
-    )
+    exact = words.where(F.col(col).isin(candidates)).groupBy(col).agg(F.count(F.lit(1)).alias("est_cnt"))
     threshold = support * n
     return exact.where(F.col("est_cnt") >= F.lit(threshold)).select(
         F.col(col).alias("word"), F.col("est_cnt").cast("bigint").alias("est_cnt")
