@@ -35,8 +35,8 @@ def request_status(requests: DataFrame, lines: DataFrame) -> DataFrame:
     """Publish requests with ``reason`` set when they cannot run, null when they can.
 
     A burst size below 1 is ``bad_burst_size``; otherwise a file with no
-    lines is ``missing_file``.  The file check is a semi-join against the
-    distinct file names, which one aggregate produces.
+    lines is ``missing_file``.  The file check is a left join against the
+    distinct file names (one aggregate; broadcast after a size check).
     """
     files = lines.select("file_name").distinct().withColumn("_has_lines", F.lit(True))
     joined = requests.join(broadcast_if_small(files), on="file_name", how="left")
