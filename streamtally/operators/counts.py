@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamtally.operators.prefix import exclusive_prefix_sum
 
 
 def count_by(df: DataFrame, *keys: str, name: str = "cnt") -> DataFrame:
@@ -33,10 +32,9 @@ def running_totals(
     window partitioned by the key alone would put the whole history of a
     hot key into one task.  Instead the order axis is cut into blocks
     (``block_seconds`` of a timestamp ``order_col``): block sums are
-    prefix-summed per key (one row per key and block, in spans of blocks),
-    and the running sum inside each (key, block) adds that offset.  Every
-    window is bounded by the block length or the span, whatever the key's
-    share of the data.  Pass
+    prefix-summed per key (one row per key and block, so bounded by the time
+    span), and the running sum inside each (key, block) adds that offset.
+    No window grows with the key's share of the data.  Pass
     ``block_seconds=None`` for a non-timestamp order column to use a single
     window per key.
     """
@@ -48,7 +46,11 @@ def running_totals(
         "_block", F.expr(f"unix_micros(`{order_col}`) div {int(block_seconds) * 1_000_000}")
     )
     block_sums = blocked.groupBy(*keys, "_block").agg(F.sum(value_col).alias("_block_sum"))
-    offsets = exclusive_prefix_sum(block_sums, keys, "_block", "_block_sum", "_offset").drop("_block_sum")
+    # One row per key and block: bounded by the time span, not the data.
+    before = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = block_sums.select(
+        *keys, "_block", F.coalesce(F.sum("_block_sum").over(before), F.lit(0)).alias("_offset")
+    )
     within = (
         Window.partitionBy(*keys, "_block").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
     )
