@@ -27,10 +27,15 @@ def ordered_for_sending(records: DataFrame, partitions: int | None = None) -> Da
 
     Every task then sends whole chunks, in ascending chunk order, and a
     large request is spread over several tasks by chunk range instead of
-    landing in one.
+    landing in one.  Without ``partitions`` adaptive execution sizes the
+    tasks from the data.
     """
-    n = partitions or int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return records.repartitionByRange(n, "request_id", "chunk_id").sortWithinPartitions(*RECORD_ORDER)
+    ranged = (
+        records.repartitionByRange(partitions, "request_id", "chunk_id")
+        if partitions
+        else records.repartitionByRange("request_id", "chunk_id")
+    )
+    return ranged.sortWithinPartitions(*RECORD_ORDER)
 
 
 def publish_to_folder(records: DataFrame, folder: str) -> None:

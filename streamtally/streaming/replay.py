@@ -37,20 +37,21 @@ def stage_chunks(numbered: DataFrame, folder: str, chunk_size: int = 100, files:
 
     ``numbered`` has file_name, line_no and line.  Range partitioning on
     (file_name, chunk_id) gives each staged file a contiguous, sorted run of
-    chunks, and keeps every chunk whole within one file.  ``files`` sets
-    the number of staged files (default: the shuffle partition count).
+    chunks, and keeps every chunk whole within one file.  ``files`` fixes
+    the number of staged files; by default adaptive execution sizes them
+    from the data (its advisory partition size).
     """
     if chunk_size < 1:
         raise ValueError("chunk_size must be at least 1")
-    chunked = assign_chunks(numbered.withColumn("_size", F.lit(chunk_size)), "_size").drop("_size")
-    parts = files or int(numbered.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (
-        chunked.select("file_name", "line_no", "chunk_id", "line")
-        .repartitionByRange(parts, "file_name", "chunk_id")
-        .sortWithinPartitions("file_name", "line_no")
-        .write.mode("errorifexists")
-        .parquet(folder)
+    chunked = assign_chunks(numbered.withColumn("_size", F.lit(chunk_size)), "_size").select(
+        "file_name", "line_no", "chunk_id", "line"
     )
+    ranged = (
+        chunked.repartitionByRange(files, "file_name", "chunk_id")
+        if files
+        else chunked.repartitionByRange("file_name", "chunk_id")
+    )
+    ranged.sortWithinPartitions("file_name", "line_no").write.mode("errorifexists").parquet(folder)
 
 
 def drain_chunks(
