@@ -262,3 +262,30 @@ def test_stored_positions_prefer_the_store(spark, scratch):
         ledger_rows,
     )
     assert as_set(rs.stored_positions(spark, f"{scratch}/store", ledger_rows)) == {("t", 0, 10), ("t", 1, 10)}
+
+
+def test_malformed_batch_moves_offsets_and_repeated_text_counts_twice(spark, scratch):
+    # Made-up records: a first file with one line repeated at two offsets, then
+    # a file of malformed lines only.
+    base = dt.datetime(2026, 3, 1)
+    schema = "topic string, partition_id int, record_offset bigint, key binary, value binary, ts timestamp, ts_type int"
+    good = [("t", 0, 0, b"0", b"1,a,music,30", base, 0), ("t", 0, 1, b"0", b"1,a,music,30", base, 0)]
+    bad = [("t", 0, 2, b"1", b"rank,title,type,duration", base, 0), ("t", 0, 3, None, None, base, 0),
+           ("t", 1, 0, b"2", b"5,a,game,12:30", base, 0)]
+    spark.createDataFrame(good, schema).coalesce(1).write.parquet(f"{scratch}/topic")
+    store_root = f"{scratch}/store"
+
+    def run():
+        rs.rank_stats_stream(
+            spark, read_record_files(spark, f"{scratch}/topic", max_files_per_trigger=1), store_root, f"{scratch}/ckpt",
+            spark.createDataFrame([], "video_type string, cnt bigint"),
+            spark.createDataFrame([], "dur_type int, cnt bigint"),
+            spark.createDataFrame([], "topic string, partition_id int, next_offset bigint"),
+        )
+        return as_set(rs.rank_stats_tables(CommitStore(spark, store_root)))
+
+    first = run()
+    assert first == {("type_counts", "music", 2), ("duration_counts", "0", 2), ("offsets", "t/0", 2)}
+    spark.createDataFrame(bad, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/topic")
+    second = run()
+    assert second == {("type_counts", "music", 2), ("duration_counts", "0", 2), ("offsets", "t/0", 4), ("offsets", "t/1", 1)}
