@@ -31,7 +31,7 @@ from streamtally.operators.records import (
     with_entry_fields,
 )
 from streamtally.streaming.runner import run
-from streamtally.streaming.store import CommitStore, exactly_once
+from streamtally.streaming.store import CommitStore, exactly_once, refuse_foreign_store
 
 log = logging.getLogger(__name__)
 
@@ -261,9 +261,11 @@ def live_counts_stream(
     A streaming ``groupBy(key).count()`` in update mode keeps the counts in
     the state store, so a restart from the checkpoint continues them.  The
     changed rows of every batch are committed exactly once to the store's
-    ``changes`` table.
+    ``changes`` table.  The counts live in the checkpoint, so a store is not
+    picked up by a new checkpoint.
     """
     store = CommitStore(spark, store_root)
+    refuse_foreign_store(spark, store, checkpoint)
     decoded = _dedupe(records.select(*RECORD_ID, "value"), dedupe).select(decode_utf8("value").alias("value"))
     live = counts.count_by(valid_entries(decoded).select(key), key)
 
@@ -295,9 +297,11 @@ def land_entries_stream(
     """Land every record once: valid entries in ``entries``, the rest in ``quarantine``.
 
     Each batch is decoded and parsed once; both tables of a batch are
-    committed together.
+    committed together.  Files carry no offsets to resume from, so a store
+    is not picked up by a new checkpoint.
     """
     store = CommitStore(spark, store_root)
+    refuse_foreign_store(spark, store, checkpoint)
 
     def update(batch: DataFrame, batch_id: int, source: str, cached: list):
         parsed = with_entry_fields(decode_records(batch.select(*RECORD_ID, "key", "value"))).persist(

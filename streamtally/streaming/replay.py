@@ -20,7 +20,7 @@ from streamtally.operators.records import valid_entries
 from streamtally.sources.topics import read_table_stream
 from streamtally.streaming.ranking import entry_count_tables
 from streamtally.streaming.runner import run
-from streamtally.streaming.store import CommitStore, exactly_once
+from streamtally.streaming.store import CommitStore, exactly_once, refuse_foreign_store
 
 STAGED_LINE_SCHEMA = T.StructType(
     [
@@ -67,9 +67,11 @@ def drain_chunks(
 
     Totals start empty.  Each batch parses its lines (``line`` column) and
     commits new type and duration totals exactly once, so the result does
-    not depend on the chunk size, the per-batch limit or restarts.
+    not depend on the chunk size, the per-batch limit or restarts.  Staged
+    files carry no offsets, so a store is not picked up by a new checkpoint.
     """
     store = CommitStore(spark, store_root)
+    refuse_foreign_store(spark, store, checkpoint)
     empty = {
         "type_counts": spark.createDataFrame([], "video_type string, cnt bigint"),
         "duration_counts": spark.createDataFrame([], "dur_type int, cnt bigint"),

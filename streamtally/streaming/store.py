@@ -127,6 +127,24 @@ def stream_id(spark: SparkSession, checkpoint: str) -> str:
     return json.loads(fs.read_text(spark, f"{checkpoint.rstrip('/')}/metadata"))["id"]
 
 
+def refuse_foreign_store(spark: SparkSession, store: CommitStore, checkpoint: str) -> None:
+    """Fail when ``store`` was written by a stream other than the one in ``checkpoint``.
+
+    Jobs whose input carries no offsets to resume from (text lines, staged
+    chunks) or whose results live in Spark's own state cannot pick up a
+    store with a new checkpoint: they would read their input again and
+    count or land it twice.  Such jobs call this before starting.
+    """
+    last = store.last_commit()
+    if last is None:
+        return
+    if not fs.exists(spark, f"{checkpoint.rstrip('/')}/metadata") or stream_id(spark, checkpoint) != last["source"]:
+        raise RuntimeError(
+            f"the store at {store.root} was written by another stream; "
+            "restart from that stream's checkpoint or use a new store"
+        )
+
+
 Update = Callable[[DataFrame, int, str, list], "dict[str, DataFrame] | None"]
 
 

@@ -25,7 +25,7 @@ from streamtally.functions.text import tokens
 from streamtally.operators import counts, keyed, sketches
 from streamtally.streaming import fs
 from streamtally.streaming.runner import run
-from streamtally.streaming.store import CommitStore, exactly_once, stream_id
+from streamtally.streaming.store import CommitStore, exactly_once, refuse_foreign_store
 
 log = logging.getLogger(__name__)
 
@@ -50,9 +50,11 @@ def word_count_stream(
     The preview, the first ``preview_rows`` counts in ascending word order,
     is logged and stored with the batch.  ``orderBy().limit()`` plans as a
     per-partition top-n, so only ``preview_rows`` rows per task reach the
-    driver.
+    driver.  Batch ids restart with a new checkpoint, so a store belongs to
+    one checkpoint.
     """
     store = CommitStore(spark, store_root)
+    refuse_foreign_store(spark, store, checkpoint)
 
     def update(batch: DataFrame, batch_id: int, source: str, cached: list):
         per_batch = batch_word_counts(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
@@ -121,14 +123,7 @@ def word_totals_stream(
     if compact_every < 1:
         raise ValueError("compact_every must be at least 1")
     store = CommitStore(spark, store_root)
-    last = store.last_commit()
-    if last is not None:
-        has_ckpt = fs.exists(spark, f"{checkpoint.rstrip('/')}/metadata")
-        if not has_ckpt or stream_id(spark, checkpoint) != last["source"]:
-            raise RuntimeError(
-                "the word totals store was written by another stream; "
-                "restart from that stream's checkpoint or use a new store"
-            )
+    refuse_foreign_store(spark, store, checkpoint)
 
     def update(batch: DataFrame, batch_id: int, source: str, cached: list):
         delta = batch_word_counts(batch)

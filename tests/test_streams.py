@@ -289,3 +289,12 @@ def test_malformed_batch_moves_offsets_and_repeated_text_counts_twice(spark, scr
     spark.createDataFrame(bad, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/topic")
     second = run()
     assert second == {("type_counts", "music", 2), ("duration_counts", "0", 2), ("offsets", "t/0", 4), ("offsets", "t/1", 1)}
+
+
+def test_landing_refuses_a_new_checkpoint_against_its_store(spark, scratch):
+    _ordered_topic(spark, 0, 4).write.parquet(f"{scratch}/topic")
+    rs.land_entries_stream(spark, read_record_files(spark, f"{scratch}/topic"), f"{scratch}/store", f"{scratch}/ckpt")
+    with pytest.raises(RuntimeError):
+        rs.land_entries_stream(
+            spark, read_record_files(spark, f"{scratch}/topic"), f"{scratch}/store", f"{scratch}/other-ckpt"
+        )
