@@ -66,6 +66,7 @@ BATCH_JOBS = {
     "rejection_reasons": quality.rejection_reasons,
     "duplicate_deliveries": quality.duplicate_deliveries,
     "producer_retries": quality.producer_retries,
+    "late_records": quality.late_records,
     "ranking_records_decoded": streams.ranking_records_decoded,
     "ranking_records_resumed": streams.ranking_records_resumed,
     "valid_entries_land": streams.valid_entries_land,

@@ -15,34 +15,57 @@ from pyspark.sql import functions as F
 DEFAULT_FANOUT = 1024
 
 
-def exclusive_prefix_sum(
+def exclusive_prefix(
     df: DataFrame,
     keys: list[str],
     order_col: str,
     value_col: str,
     out_col: str,
+    how: str = "sum",
     span: int = DEFAULT_FANOUT,
 ) -> DataFrame:
-    """Add ``out_col``: the sum of ``value_col`` over earlier rows of the same key.
+    """Add ``out_col``: the sum (or max) of ``value_col`` over earlier rows of the same key.
 
-    ``df`` has one row per (key, ``order_col``), with an integral order
-    column.  Rows are grouped into spans of ``span`` order values: one
-    window per (key, span) gives the sum within the span, and one window per
-    key over the span totals (one row per span) gives each span's start.
-    No window holds more than ``span`` rows or one row per span.
+    ``df`` has an integral order column, unique within a key.  Rows are
+    grouped into spans of ``span`` order values: one window per (key, span)
+    gives the aggregate within the span, and one window per key over the
+    span aggregates (one row per span) gives what came before the span.
+    No window holds more than ``span`` rows or one row per span.  For
+    ``how="sum"`` the first row gets 0; for ``how="max"`` it gets null.
     """
     if span < 1:
         raise ValueError("span must be at least 1")
+    if how not in ("sum", "max"):
+        raise ValueError("how must be 'sum' or 'max'")
+    agg = F.sum if how == "sum" else F.max
     grouped = df.withColumn("_span", F.expr(f"`{order_col}` div {int(span)}"))
     before = Window.partitionBy(*keys, "_span").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    inner = grouped.withColumn("_in_span", F.coalesce(F.sum(value_col).over(before), F.lit(0)))
-    totals = grouped.groupBy(*keys, "_span").agg(F.sum(value_col).alias("_span_total"))
+    inner = grouped.withColumn("_in_span", agg(value_col).over(before))
+    totals = grouped.groupBy(*keys, "_span").agg(agg(value_col).alias("_span_agg"))
     earlier = Window.partitionBy(*keys).orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
-    starts = totals.select(*keys, "_span", F.coalesce(F.sum("_span_total").over(earlier), F.lit(0)).alias("_span_start"))
+    starts = totals.select(*keys, "_span", agg("_span_agg").over(earlier).alias("_span_before"))
+    if how == "sum":
+        combined = F.coalesce(F.col("_span_before"), F.lit(0)) + F.coalesce(F.col("_in_span"), F.lit(0))
+    else:
+        combined = F.greatest(F.col("_span_before"), F.col("_in_span"))
     return (
         inner.join(starts, on=[*keys, "_span"], how="inner")
-        .withColumn(out_col, (F.col("_span_start") + F.col("_in_span")).cast("bigint"))
-        .drop("_span", "_in_span", "_span_start")
+        .withColumn(out_col, combined)
+        .drop("_span", "_in_span", "_span_before")
+    )
+
+
+def exclusive_prefix_sum(
+    df: DataFrame,
+    keys: list[str],
+    order_col: str,
+    value_col: str,
+    out_col: str,
+    span: int = DEFAULT_FANOUT,
+) -> DataFrame:
+    """Add ``out_col``: the sum of ``value_col`` over earlier rows of the same key (0 for the first)."""
+    return exclusive_prefix(df, keys, order_col, value_col, out_col, "sum", span).withColumn(
+        out_col, F.col(out_col).cast("bigint")
     )
 
 

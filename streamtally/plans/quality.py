@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from streamtally.functions.text import decode_utf8, is_ascii_digits, strip_trailing_commas, trim_field
 from streamtally.operators import counts
+from streamtally.operators.prefix import exclusive_prefix
 from streamtally.operators.records import RECORD_ID, distinct_records
 from streamtally.sources.tables import read_table
 
@@ -78,3 +79,22 @@ def producer_retries(spark: SparkSession, base: str) -> DataFrame:
     return joined.where(
         F.col("key").eqNullSafe(F.col("_prev_key")) & (F.col("value") == F.col("_prev_value"))
     ).select(*RECORD_ID, decode_utf8("key").alias("key"))
+
+
+def late_records(spark: SparkSession, base: str, lag_seconds: int = 3600) -> DataFrame:
+    """Records whose producer time lags the newest time seen at lower offsets of their partition.
+
+    ``lateness_seconds`` is how far ``ts`` is behind the latest ``ts`` among
+    the partition's records with lower offsets; records more than
+    ``lag_seconds`` behind are listed.  This sizes watermarks for event-time
+    jobs.  The running maximum is taken in spans of offsets (one window per
+    span, one row per span per partition), so a partition holding a large
+    share of the records is never gathered into one task.
+    """
+    recs = distinct_records(read_table(spark, base, "ranking_records").select(*RECORD_ID, "ts"))
+    with_us = recs.withColumn("_us", F.unix_micros("ts"))
+    prior = exclusive_prefix(with_us, ["topic", "partition_id"], "record_offset", "_us", "_prior_max", "max", span=65536)
+    lateness = (F.col("_prior_max") - F.col("_us")) / F.lit(1_000_000)
+    return prior.where(F.col("_prior_max") - F.col("_us") > F.lit(int(lag_seconds) * 1_000_000)).select(
+        *RECORD_ID, "ts", lateness.cast("double").alias("lateness_seconds")
+    )

@@ -169,3 +169,15 @@ def test_backward_moves_across_day_blocks(spark):
     data = [("rank-stats", "x", 0, off, s) for off, s in [(5, 0), (9, 86_000), (4, 90_000), (4, 200_000), (2, 400_000), (7, 400_001)]]
     moves = offsets.backward_moves(_commits(spark, data))
     assert rows(moves, "commit_id", "prev_offset", "next_offset") == [(2, 9, 4), (4, 4, 2)]
+
+
+def test_prefix_max_across_spans_equals_a_plain_window(spark):
+    from streamtally.operators.prefix import exclusive_prefix
+
+    df = spark.range(0, 3000).select(
+        (F.col("id") % 3).cast("string").alias("k"), F.col("id").alias("o"), ((F.col("id") * 7919) % 1000).alias("v")
+    )
+    got = exclusive_prefix(df, ["k"], "o", "v", "m", how="max", span=16)
+    w = Window.partitionBy("k").orderBy("o").rowsBetween(Window.unboundedPreceding, -1)
+    plain = df.withColumn("m", F.max("v").over(w))
+    assert rows(got, "k", "o", "m") == rows(plain, "k", "o", "m")
