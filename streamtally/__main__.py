@@ -67,6 +67,7 @@ BATCH_JOBS = {
     "duplicate_deliveries": quality.duplicate_deliveries,
     "producer_retries": quality.producer_retries,
     "late_records": quality.late_records,
+    "type_share_by_day": ranking.type_share_by_day,
     "ranking_records_decoded": streams.ranking_records_decoded,
     "ranking_records_resumed": streams.ranking_records_resumed,
     "valid_entries_land": streams.valid_entries_land,

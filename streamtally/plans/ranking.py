@@ -9,7 +9,7 @@ by ``ts`` rounded down to 10 seconds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamtally.functions.text import interval_start
@@ -146,3 +146,19 @@ def line_counts(lines: DataFrame, key: str, line_col: str = "value") -> DataFram
     as a feed exported from another system; every row counts.
     """
     return counts.count_by(valid_entries(lines.select(line_col), line_col=line_col), key)
+
+
+def type_share_by_day(spark: SparkSession, base: str) -> DataFrame:
+    """Each video type's valid entries per UTC day and its share of that day's entries.
+
+    Days come from whole UTC days since the epoch, so the session time zone
+    does not matter.  The share divides by a window over one day's types
+    (a handful of rows), never over the records.
+    """
+    entries = entry_keys(_records(spark, base), "video_type", "ts", carry=("ts",))
+    days = entries.select(
+        F.date_from_unix_date(F.expr("unix_micros(ts) div 86400000000").cast("int")).alias("day"), "video_type"
+    )
+    per_day = counts.count_by(days, "day", "video_type")
+    day_total = F.sum("cnt").over(Window.partitionBy("day"))
+    return per_day.withColumn("share", (F.col("cnt") / day_total).cast("double"))

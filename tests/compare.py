@@ -1,5 +1,7 @@
 """Helpers to compare a Spark result with the DuckDB statement of what it should be."""
 
+import datetime as dt
+
 import duckdb
 import pandas as pd
 
@@ -25,6 +27,11 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
         elif pd.api.types.is_numeric_dtype(s):
             out[c] = s.astype("float64").astype(object).where(s.notna(), None)
         else:
+            s = s.map(lambda v: pd.Timestamp(v) if isinstance(v, dt.date) and not isinstance(v, dt.datetime) else v)
+            if len(s) and all(isinstance(v, pd.Timestamp) or v is None for v in s):
+                s = pd.to_datetime(s).astype("datetime64[us]")
+                out[c] = s
+                continue
             out[c] = s.astype(object).where(s.notna(), None)
     out = out.astype(object).where(out.notna(), None)
     key = out.map(lambda v: (0, "") if v is None else (1, repr(v)))
