@@ -163,9 +163,9 @@ def consumer_lag(records: DataFrame, positions: DataFrame) -> DataFrame:
     partition is folded by the partial aggregate before any shuffle.
     """
     ends = records.groupBy(*PARTITION_KEY).agg((F.max("record_offset") + 1).alias("end_offset"))
-    pos = positions.select(*LEDGER_KEY, F.col("next_offset").alias("position"))
+    pos = broadcast_if_small(positions.select(*LEDGER_KEY, F.col("next_offset").alias("position")))
     pending = (
-        records.join(broadcast_if_small(pos), on=PARTITION_KEY, how="inner")
+        records.join(pos, on=PARTITION_KEY, how="inner")
         .where(F.col("record_offset") >= F.col("position"))
         .groupBy(*LEDGER_KEY)
         .agg(F.count(F.lit(1)).alias("pending_records"))
