@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-
 def count_by(df: DataFrame, *keys: str, name: str = "cnt") -> DataFrame:
     """Rows per distinct key combination; empty groups have no row."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))

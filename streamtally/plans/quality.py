@@ -49,7 +49,8 @@ def duplicate_deliveries(spark: SparkSession, base: str) -> DataFrame:
     keyed by the full record identity, so a hot partition spreads over
     tasks; the second folds one row per record with partial aggregation.
     """
-    per_record = counts.count_by(read_table(spark, base, "ranking_records").select(*RECORD_ID), *RECORD_ID, name="_rows")
+    ids = read_table(spark, base, "ranking_records").select(*RECORD_ID)
+    per_record = counts.count_by(ids, *RECORD_ID, name="_rows")
     return per_record.groupBy("topic", "partition_id").agg(
         F.sum("_rows").cast("bigint").alias("n_rows"),
         F.count(F.lit(1)).alias("n_records"),
@@ -93,7 +94,9 @@ def late_records(spark: SparkSession, base: str, lag_seconds: int = 3600) -> Dat
     """
     recs = distinct_records(read_table(spark, base, "ranking_records").select(*RECORD_ID, "ts"))
     with_us = recs.withColumn("_us", F.unix_micros("ts"))
-    prior = exclusive_prefix(with_us, ["topic", "partition_id"], "record_offset", "_us", "_prior_max", "max", span=65536)
+    prior = exclusive_prefix(
+        with_us, ["topic", "partition_id"], "record_offset", "_us", "_prior_max", how="max", span=65536
+    )
     lateness = (F.col("_prior_max") - F.col("_us")) / F.lit(1_000_000)
     return prior.where(F.col("_prior_max") - F.col("_us") > F.lit(int(lag_seconds) * 1_000_000)).select(
         *RECORD_ID, "ts", lateness.cast("double").alias("lateness_seconds")

@@ -36,7 +36,6 @@ from streamtally.streaming.store import CommitStore, exactly_once, refuse_foreig
 log = logging.getLogger(__name__)
 
 
-
 def _dedupe(stream: DataFrame, dedupe: bool) -> DataFrame:
     return distinct_records(stream) if dedupe else stream
 
@@ -234,9 +233,13 @@ def offset_audit_stream(
             *PARTITION_KEY,
             F.coalesce(F.col("start_offset"), F.lit(0)).cast("bigint").alias("start_offset"),
             F.greatest(F.col("next_offset"), F.col("_hi")).cast("bigint").alias("next_offset"),
-            (F.coalesce(F.col("n_records"), F.lit(0)) + F.coalesce(F.col("_n"), F.lit(0))).cast("bigint").alias("n_records"),
+            (F.coalesce(F.col("n_records"), F.lit(0)) + F.coalesce(F.col("_n"), F.lit(0)))
+            .cast("bigint")
+            .alias("n_records"),
+        )
+        report = spark.createDataFrame(
+            [(source, int(batch_id), int(n))], "source string, batch_id bigint, n_records bigint"
         )
-        report = spark.createDataFrame([(source, int(batch_id), int(n))], "source string, batch_id bigint, n_records bigint")
         return {"offsets": new, "report": report, "starts": starts_path or starts}
 
     writer = _dedupe(records, dedupe).writeStream.foreachBatch(exactly_once(store, checkpoint, update))
