@@ -181,3 +181,18 @@ def test_prefix_max_across_spans_equals_a_plain_window(spark):
     w = Window.partitionBy("k").orderBy("o").rowsBetween(Window.unboundedPreceding, -1)
     plain = df.withColumn("m", F.max("v").over(w))
     assert rows(got, "k", "o", "m") == rows(plain, "k", "o", "m")
+
+
+def test_exporting_twice_leaves_the_same_documents(spark, scratch):
+    from streamtally.sources.documents import FolderDocumentStore, totals_documents
+
+    totals = spark.createDataFrame([("music", 3), ("", 1)], "video_type string, cnt bigint")
+    docs = totals_documents(totals, "type_counts", "video_type")
+    target = FolderDocumentStore(spark, f"{scratch}/docs")
+    target.export(docs)
+    first = rows(target.documents(), "collection", "doc_key", "cnt")
+    target.export(docs)
+    assert rows(target.documents(), "collection", "doc_key", "cnt") == first == [("type_counts", "", 1), ("type_counts", "music", 3)]
+    newer = spark.createDataFrame([("music", 5)], "video_type string, cnt bigint")
+    target.export(totals_documents(newer, "type_counts", "video_type"))
+    assert rows(target.documents(), "collection", "doc_key", "cnt") == [("type_counts", "", 1), ("type_counts", "music", 5)]
