@@ -60,13 +60,20 @@ def from_kafka_columns(df: DataFrame) -> DataFrame:
 def distinct_records(df: DataFrame, id_cols: tuple[str, ...] = RECORD_ID) -> DataFrame:
     """Keep one row per record identity.
 
-    Copies of a record are identical in every column, so any surviving row
-    is the record.  The shuffle key includes the offset, so a partition that
-    holds a large share of all records still spreads evenly over tasks.
-    Project the columns you need *before* calling this, so the shuffle
-    carries only them.
+    Copies of a record are identical in every column, and every column the
+    jobs derive is a function of the record, so on a batch table a plain
+    ``distinct()`` over the projected columns keeps exactly one row per
+    identity.  It plans as a hash aggregate on the keys with a partial step
+    before the shuffle (``dropDuplicates`` would carry ``first()`` of string
+    columns and fall back to sorting).  The shuffle key includes the offset,
+    so a partition holding a large share of the records still spreads over
+    tasks.  On a stream the state is keyed by the identity alone, so it stays
+    small whatever the other columns hold.  Project the columns you need
+    *before* calling this, so the shuffle carries only them.
     """
-    return df.dropDuplicates(list(id_cols))
+    if df.isStreaming:
+        return df.dropDuplicates(list(id_cols))
+    return df.distinct()
 
 
 def decode_records(df: DataFrame) -> DataFrame:

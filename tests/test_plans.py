@@ -53,3 +53,8 @@ def test_resume_broadcasts_the_small_position_table(spark):
 def test_heavy_hitters_use_arrow_batches_not_row_udfs(spark):
     plan = plan_text(words.approx_heavy_words(spark, data_dir("sf0.01")))
     assert not re.search(r"BatchEvalPython|ArrowEvalPython", plan)
+
+
+def test_record_de_duplication_hashes_instead_of_sorting(spark):
+    plan = plan_text(ranking.type_counts(spark, data_dir("sf0.01")))
+    assert "SortAggregate" not in plan
