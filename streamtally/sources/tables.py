@@ -57,15 +57,17 @@ TEXT_TABLES = {"ranking_records", "word_lines", "rank_file_lines", "documents"}
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it has fewer splits than cores.
+    """Spread a scan over all cores when it would keep most of them idle.
 
     Parquet splits at row groups, so a small table written as one row group
     is read by one task and every per-row step after it runs on one core.
-    A large table has far more splits than cores and is returned as is, so
-    this adds no shuffle at scale.
+    Only a scan with at most a quarter as many splits as cores is
+    repartitioned; a mid-size table already keeps the cluster busy enough
+    that a full shuffle would cost more than it saves, and a large table
+    has far more splits than cores, so this adds no shuffle at scale.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if df.rdd.getNumPartitions() * 4 <= cores:
         return df.repartition(cores)
     return df
 
