@@ -54,3 +54,19 @@ def test_set_matches_a_dictionary_in_write_order(spark, state, writes):
     u = spark.createDataFrame([(k, v, i) for i, (k, v) in enumerate(writes)], "k string, v bigint, seq int")
     got = {r.k: r.v for r in keyed.upsert_set(s, u, ["k"], ["v"], order_cols=["seq"]).collect()}
     assert got == expected
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["p0", "p1"]), st.integers(0, 400_000), st.integers(0, 50)), min_size=1, max_size=30))
+def test_previous_value_matches_a_plain_lag(spark, writes):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from streamtally.operators.prefix import previous_value
+
+    df = spark.createDataFrame([(k, t, i, v) for i, (k, t, v) in enumerate(writes)], "k string, t bigint, i int, v bigint")
+    got = previous_value(df, ["k"], ["t", "i"], "v", "prev", F.expr("t div 86400"))
+    plain = df.withColumn("prev", F.lag("v").over(Window.partitionBy("k").orderBy("t", "i")))
+    assert sorted(tuple(r) for r in got.select("k", "i", "prev").collect()) == sorted(
+        tuple(r) for r in plain.select("k", "i", "prev").collect()
+    )
