@@ -58,3 +58,14 @@ def test_heavy_hitters_use_arrow_batches_not_row_udfs(spark):
 def test_record_de_duplication_hashes_instead_of_sorting(spark):
     plan = plan_text(ranking.type_counts(spark, data_dir("sf0.01")))
     assert "SortAggregate" not in plan
+
+
+def test_numbering_never_windows_a_whole_file(spark):
+    plan = plan_text(rank_files.rank_file_numbered(spark, data_dir("sf0.01")))
+    windows = re.findall(r"Window \[.*?\], \[([^\]]*)\], \[([^\]]*)\]", plan)
+    assert windows
+    for keys, order in windows:
+        names = [k.split("#")[0].strip() for k in keys.split(",")]
+        if names == ["file_name"]:
+            # Only the per-span prefix (one row per span of blocks) may be keyed by file alone.
+            assert order.strip().startswith("_span"), (keys, order)
