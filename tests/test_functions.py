@@ -131,3 +131,22 @@ def test_parse_seconds_saturates_and_rejects_non_digits(spark):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
     got = {r.i: r.s for r in df.select("i", parse_seconds("v").alias("s")).collect()}
     assert [got[i] for i in range(len(values))] == [0, 7, 2147483647, 2147483647, 2147483647, None, None, None, None, None, None]
+
+
+def test_rejection_reasons_on_edge_lines(spark):
+    from streamtally.plans.quality import rejection_reason
+
+    cases = [
+        (None, "null_value"),
+        ("", "too_few_fields"),
+        (",,,", "too_few_fields"),
+        ("42", "too_few_fields"),
+        ("1,a,game,", "bad_duration"),
+        ("1,a,game, \t", "blank_duration"),
+        ("1,a,game,12:30", "bad_duration"),
+        ("1,a,game,１２", "bad_duration"),
+        ("1,a,game,30", None),
+    ]
+    df = spark.createDataFrame([(i, v) for i, (v, _) in enumerate(cases)], "i int, value string")
+    got = {r.i: r.reason for r in df.select("i", rejection_reason().alias("reason")).collect()}
+    assert [got[i] for i in range(len(cases))] == [c[1] for c in cases]
