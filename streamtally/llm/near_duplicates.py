@@ -13,20 +13,20 @@ with a probability close to their Jaccard similarity.
 3. The remaining pairs are confirmed on their full shingle sets.
 
 Documents with equal sets are one node from the start.  In a bucket every node is
-compared with one centre first.  Only nodes that end up in different components
-although they share a bucket are compared again, first with other centres and at last
-with every such partner, so a group of many thousand copies costs a few
-comparisons for each document and no link is lost.
+compared with one centre, so a group of many thousand copies costs a few
+comparisons for each document.  Nodes that share a bucket but are still in different
+components then go through an exact join: two sets can only be similar enough if
+they share one of their rarest shingles, so variants that went separate ways meet
+few partners, and no link is lost.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamtally.llm.components import connected_components
@@ -143,17 +143,51 @@ def _links(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, size: int, perc
     return likely.join(text("a"), "a").join(text("b"), "b").mapInArrow(_confirmed(size, percent), "a long, b long")
 
 
-def _centred(rows: DataFrame, salt: int) -> DataFrame:
-    """Pairs of each bucket's centre with the bucket's members of other components."""
-    first = F.min(F.struct(F.xxhash64("node", F.lit(salt)).alias("order"), "node", "component"))
-    centre = rows.groupBy("bucket").agg(first.alias("centre"))
-    return rows.join(centre, "bucket").where("component <> centre.component").select("node", F.col("centre.node").alias("other"))
+def _centred(rows: DataFrame) -> DataFrame:
+    """Each bucket's members paired with the bucket's centre."""
+    centre = rows.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("node").alias("order"), "node")).alias("centre"))
+    return rows.join(centre, "bucket").where("node <> centre.node").select("node", F.col("centre.node").alias("other"))
 
 
-def _every(rows: DataFrame) -> DataFrame:
-    """All pairs of a bucket that are in different components."""
-    other = rows.select("bucket", F.col("node").alias("other"), F.col("component").alias("other_component"))
-    return rows.join(other, "bucket").where("component < other_component").select("node", "other")
+def _elements(size: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, at = word_hashes(batch.column("text"))
+            sets = [shingles(words[at[i] : at[i + 1]], size) for i in range(batch.num_rows)]
+            n = np.array([len(s) for s in sets], dtype=np.int64)
+            if n.sum():
+                each = lambda values: pa.array(np.repeat(values, n))
+                columns = [each(batch.column(c).to_numpy()) for c in ("node", "component")]
+                yield pa.RecordBatch.from_arrays([*columns, each(n), pa.array(np.concatenate(sets).view(np.int64))], names=["node", "component", "n", "shingle"])
+
+    return run
+
+
+def _sharing_rare_shingles(apart: DataFrame, size: int, percent: int) -> DataFrame:
+    """Every pair of different components that can be similar enough.
+
+    A set of n shingles needs m = ceil(n * percent / 100) of them in common with a
+    partner.  So when shingles are ordered from rare to frequent, both sets have a
+    common one among their first n - m + 1.  What follows the first common one in
+    either set bounds how many more they can share.
+    """
+    elements = written(apart.mapInArrow(_elements(size), "node long, component long, n long, shingle long"), "elements")
+    known = elements.groupBy("shingle").agg(F.count("*").alias("sets"), F.min("component").alias("low"), F.max("component").alias("high"))
+    node = Window.partitionBy("node")
+    # Shingles of a single set come first in the order and cannot be common.
+    single = F.col("n") - F.count("*").over(node)
+    first = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
+    prefix = (
+        elements.join(known.where("sets > 1"), "shingle")
+        .withColumn("place", single + F.row_number().over(node.orderBy("sets", "shingle")))
+        .where((F.col("place") <= first) & (F.col("low") < F.col("high")))
+        .select("shingle", "node", "component", "n", (F.col("n") - F.col("place") + 1).alias("rest"))
+    )
+    prefix = written(prefix, "prefixes")
+    other = prefix.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("node", "component", "n", "rest")))
+    # Similar sets share at least percent / (100 + percent) of the sum of their sizes.
+    enough = F.least("rest", "other_rest") * (100 + percent) >= (F.col("n") + F.col("other_n")) * percent
+    return prefix.join(other, "shingle").where(enough & (F.col("component") < F.col("other_component"))).select("node", F.col("other_node").alias("other"))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -185,30 +219,22 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     texts = written(near.join(wanted, "node", "left_semi").dropDuplicates(["node"]), "texts")
     nodes = written(nodes.join(wanted, "node", "left_semi").select("node", "n_shingles", "registers").dropDuplicates(["node"]), "nodes")
 
-    links, tested, groups = [], None, None
-    for step in range(5):
-        if groups is None:
-            apart = rows.withColumn("component", F.col("node"))
-        else:
-            apart = rows.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-            open_ = apart.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-            apart = apart.join(open_.select("bucket"), "bucket")
-        pairs = _every(apart) if step == 4 else _centred(apart, 0 if step == 0 else step)
-        pairs = pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = written(pairs, "pairs")
-        if pairs.isEmpty():
-            if step == 4:
-                break
-            continue
-        tested = pairs if tested is None else tested.union(pairs)
-        links.append(written(_links(pairs, nodes, texts, shingle_words, percent), "links"))
-        groups = written(connected_components(reduce(DataFrame.union, links)), "groups")
-
-    labels = sets.withColumn("component_id", F.col("node"))
-    if groups is not None:
-        labels = sets.join(groups, "node", "left").withColumn("component_id", F.coalesce("component", "node"))
+    def linked_pairs(pairs: DataFrame) -> DataFrame:
+        ordered = pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+        # Pairs are few bytes but much work: deal them over all tasks.
+        tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        ordered = written(ordered, "pairs").repartition(tasks, "a", "b")
+        return written(_links(ordered, nodes, texts, shingle_words, percent), "links")
+
+    links = linked_pairs(_centred(rows))
+    groups = written(connected_components(links), "groups")
+    placed = rows.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    split = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    apart = placed.join(split.select("bucket"), "bucket").select("node", "component").distinct()
+    more = linked_pairs(_sharing_rare_shingles(texts.join(apart, "node"), shingle_words, percent))
+    groups = connected_components(links.union(more))
+
+    labels = sets.join(groups, "node", "left").withColumn("component_id", F.coalesce("component", "node"))
     out = sketches.select("doc_id", *same).join(labels.select(*same, "component_id"), same, "left")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     component = F.when(F.col("doc_id").isNotNull(), component)
