@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamtally.llm.tables import written
-from streamtally.llm.wordhash import U64, mix, word_hashes
+from streamtally.llm.wordhash import U64, mix, small_batches, word_hashes
 
 CLASSES = 1 << 17
 BLOCK_TOKENS = 4_000_000
@@ -57,7 +57,7 @@ def _discounted(factor: np.ndarray, counts: np.ndarray) -> np.ndarray:
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Document ids, token keys and each token's document, for some million tokens at a time."""
     ids, keys, docs, n = [], [], [], 0
-    for batch in batches:
+    for batch in small_batches(batches):
         words, at = word_hashes(batch.column("text"))
         rows = len(at) - 1
         tokens = np.insert(words, at[1:], END)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamtally.llm.wordhash import U64, byte_class, hash_spans, mix, text_bytes, word_hashes, word_spans
+from streamtally.llm.wordhash import U64, byte_class, hash_spans, mix, small_batches, text_bytes, word_hashes, word_spans
 
 WINDOW = 8  # template tokens compared at a time
 SHORTEST = 5  # items of fewer tokens say too little to identify them
@@ -76,7 +76,7 @@ def _windows(size: int, whole: bool, wanted: np.ndarray | None):
     """Runs of ``size`` tokens; with ``whole`` only of texts that have no more than that."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             tokens, slots, at = template(batch.column("text"))
             n = len(tokens) - size + 1
             if n <= 0:
