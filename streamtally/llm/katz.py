@@ -27,7 +27,7 @@ from streamtally.llm.tables import written
 from streamtally.llm.wordhash import U64, mix, small_batches, word_hashes
 
 CLASSES = 1 << 17
-BLOCK_TOKENS = 4_000_000
+BLOCK_TOKENS = 1_000_000
 DISCOUNTED = 5  # counts up to this are discounted
 NO_ID = -(1 << 63)  # stands for a null doc_id inside arrays
 END = mix(np.array([7], dtype=U64))[0]
@@ -55,7 +55,7 @@ def _discounted(factor: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Document ids, token keys and each token's document, for some million tokens at a time."""
+    """Document ids, token keys and each token's document, for about ``BLOCK_TOKENS`` tokens at a time."""
     ids, keys, docs, n = [], [], [], 0
     for batch in small_batches(batches):
         words, at = word_hashes(batch.column("text"))
