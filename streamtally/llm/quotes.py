@@ -62,13 +62,12 @@ def conversations(messages: DataFrame) -> DataFrame:
     matched = exclusive_prefix(passages, ["passage"], "message_id", "said_by", "parent_id", how="max", span=SPAN).where("level is not null and parent_id is not null")
     parents = matched.groupBy("message_id").agg(F.max(F.struct(-F.col("level"), "parent_id")).alias("best")).select("message_id", F.col("best.parent_id").alias("parent_id"))
 
-    # Each step doubles how far a message sees up its chain of parents.
-    at = written(read.select("message_id").join(parents, "message_id", "left").select("message_id", "parent_id", F.coalesce("parent_id", "message_id").alias("top"), F.when(F.col("parent_id").isNull(), 0).otherwise(1).alias("depth")), "replies")
-    while True:
-        up = at.select(F.col("message_id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"))
-        after = written(at.join(up, "top").select("message_id", "parent_id", F.col("next").alias("top"), (F.col("depth") + F.col("more")).alias("depth")), "replies")
-        moved = after.agg(F.sum("depth")).first()[0] != at.agg(F.sum("depth")).first()[0]
-        at = after
-        if not moved:
-            break
+    # Each step doubles how far a message sees up its chain of parents, until it sees the first one.
+    linked = read.select("message_id").join(parents, "message_id", "left")
+    first = F.col("parent_id").isNull()
+    at = written(linked.select("message_id", "parent_id", F.coalesce("parent_id", "message_id").alias("top"), F.when(first, 0).otherwise(1).alias("depth"), first.alias("done")), "replies")
+    while not at.where("not done").isEmpty():
+        up = at.select(F.col("message_id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"), F.col("done").alias("last"))
+        moved = at.where("not done").join(up, "top").select("message_id", "parent_id", F.col("next").alias("top"), (F.col("depth") + F.col("more")).alias("depth"), F.col("last").alias("done"))
+        at = written(at.where("done").union(moved), "replies")
     return at.join(read, "message_id").select(F.col("top").alias("conversation_id"), "depth", "message_id", "parent_id", "n_quoted", "text")
