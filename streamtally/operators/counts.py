@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from streamtally.operators.prefix import join_null_safe
+
 
 def count_by(df: DataFrame, *keys: str, name: str = "cnt") -> DataFrame:
     """Rows per distinct key combination; empty groups have no row."""
@@ -54,7 +56,7 @@ def running_totals(
         Window.partitionBy(*keys, "_block").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
     )
     return (
-        blocked.join(offsets, on=[*keys, "_block"], how="inner")
+        join_null_safe(blocked, offsets, [*keys, "_block"])
         .withColumn(total_col, (F.col("_offset") + F.sum(value_col).over(within)).cast("bigint"))
         .drop("_block", "_offset")
     )

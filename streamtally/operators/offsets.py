@@ -2,13 +2,8 @@
 
 The ledger says, per consumer and topic partition, the next offset to read.
 Its history is a table of writes; the current ledger is the last write per
-key in write order, even when that moves a position backwards.
-
-Ledgers and partition lists have one row per topic partition (per
-consumer), so they are small next to the records: joins against them use
-:func:`streamtally.operators.sizing.broadcast_if_small`, which broadcasts
-only after checking the row count and otherwise leaves the join to the
-planner.
+key in write order, even when that moves a position backwards.  They are
+joined plainly: the planner broadcasts them by their size in bytes.
 """
 
 from __future__ import annotations
@@ -17,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamtally.operators.prefix import previous_value
-from streamtally.operators.sizing import broadcast_if_small
 
 LEDGER_KEY = ["consumer", "topic", "partition_id"]
 PARTITION_KEY = ["topic", "partition_id"]
@@ -82,7 +76,7 @@ def resume_positions(
         F.explode(F.array(*[F.lit(c) for c in consumers])).alias("consumer"), *PARTITION_KEY
     )
     cur = ledger.select(*LEDGER_KEY, F.col("next_offset").alias("_pos"))
-    joined = wanted.join(broadcast_if_small(cur), on=LEDGER_KEY, how="left")
+    joined = wanted.join(cur, on=LEDGER_KEY, how="left")
     return joined.select(
         *LEDGER_KEY,
         F.coalesce(F.col("_pos"), F.lit(0)).cast("bigint").alias("next_offset"),
@@ -98,13 +92,12 @@ def consumer_positions(ledger: DataFrame, consumer: str) -> DataFrame:
 def resume_from(records: DataFrame, positions: DataFrame) -> DataFrame:
     """Records at or after their partition's position; partitions without one start at 0.
 
-    ``positions`` has one row per topic partition, so it is broadcast when
-    small and the records are filtered where they lie, without a shuffle,
-    however unevenly they spread over partitions.
+    ``positions`` has one row per topic partition.  Where it is a stored table the
+    planner knows its size and filters the records where they lie, without a shuffle.
     """
     pos = positions.select(*PARTITION_KEY, F.col("next_offset").alias("_start"))
     return (
-        records.join(broadcast_if_small(pos), on=PARTITION_KEY, how="left")
+        records.join(pos, on=PARTITION_KEY, how="left")
         .where(F.col("record_offset") >= F.coalesce(F.col("_start"), F.lit(0)))
         .drop("_start")
     )
@@ -128,7 +121,7 @@ def ledger_from_ranges(ranges: DataFrame, order_col: str, partitions: DataFrame)
     last = ranges.groupBy(*PARTITION_KEY).agg(
         F.max_by("until_offset", order_col).alias("_next")
     )
-    return known_partitions(partitions).join(broadcast_if_small(last), on=PARTITION_KEY, how="left").select(
+    return known_partitions(partitions).join(last, on=PARTITION_KEY, how="left").select(
         *PARTITION_KEY,
         F.coalesce(F.col("_next"), F.lit(0)).cast("bigint").alias("next_offset"),
         F.col("_next").isNotNull().alias("has_records"),
@@ -144,7 +137,7 @@ def partition_summary(records: DataFrame, partitions: DataFrame) -> DataFrame:
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
     )
-    return known_partitions(partitions).join(broadcast_if_small(stats), on=PARTITION_KEY, how="left").select(
+    return known_partitions(partitions).join(stats, on=PARTITION_KEY, how="left").select(
         *PARTITION_KEY,
         F.coalesce(F.col("n_records"), F.lit(0)).cast("bigint").alias("n_records"),
         "first_offset",
@@ -163,7 +156,7 @@ def consumer_lag(records: DataFrame, positions: DataFrame) -> DataFrame:
     partition is folded by the partial aggregate before any shuffle.
     """
     ends = records.groupBy(*PARTITION_KEY).agg((F.max("record_offset") + 1).alias("end_offset"))
-    pos = broadcast_if_small(positions.select(*LEDGER_KEY, F.col("next_offset").alias("position")))
+    pos = positions.select(*LEDGER_KEY, F.col("next_offset").alias("position"))
     pending = (
         records.join(pos, on=PARTITION_KEY, how="inner")
         .where(F.col("record_offset") >= F.col("position"))
@@ -171,7 +164,7 @@ def consumer_lag(records: DataFrame, positions: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("pending_records"))
     )
     return (
-        pos.join(broadcast_if_small(ends), on=PARTITION_KEY, how="left")
+        pos.join(ends, on=PARTITION_KEY, how="left")
         .join(pending, on=LEDGER_KEY, how="left")
         .select(
             *LEDGER_KEY,

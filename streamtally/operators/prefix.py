@@ -9,12 +9,26 @@ carries what crosses block edges.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_FANOUT = 1024
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+    """Inner join on equal columns where null equals null.
+
+    Both sides then have the same plan below the join, without a null filter on one of
+    them, so Spark reads and shuffles their common input once.
+    """
+    renamed = right.select(*(F.col(c).alias(f"_right_{c}" if c in on else c) for c in right.columns))
+    same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_right_{c}")) for c in on))
+    return left.join(renamed, same).drop(*(f"_right_{c}" for c in on))
+
+
 def exclusive_prefix(
     df: DataFrame,
     keys: list[str],
@@ -49,7 +63,7 @@ def exclusive_prefix(
     else:
         combined = F.greatest(F.col("_span_before"), F.col("_in_span"))
     return (
-        inner.join(starts, on=[*keys, "_span"], how="inner")
+        join_null_safe(inner, starts, [*keys, "_span"])
         .withColumn(out_col, combined)
         .drop("_span", "_in_span", "_span_before")
     )
@@ -95,7 +109,7 @@ def previous_value(
     by_block = Window.partitionBy(*keys).orderBy("_block")
     carried = last.select(*keys, "_block", F.lag("_last").over(by_block).alias("_prev_block"))
     return (
-        lagged.join(carried, on=[*keys, "_block"], how="inner")
+        join_null_safe(lagged, carried, [*keys, "_block"])
         .withColumn(out_col, F.when(F.col("_first"), F.col("_prev_block")).otherwise(F.col("_prev_in")))
         .drop("_block", "_prev_in", "_first", "_prev_block")
     )

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from streamtally.operators import counts
 from streamtally.operators.numbering import assign_chunks, number_lines
 from streamtally.operators.records import valid_entries
-from streamtally.operators.sizing import broadcast_if_small
 from streamtally.sources.tables import read_table
 
 def file_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -36,10 +35,10 @@ def request_status(requests: DataFrame, lines: DataFrame) -> DataFrame:
 
     A burst size below 1 is ``bad_burst_size``; otherwise a file with no
     lines is ``missing_file``.  The file check is a left join against the
-    distinct file names (one aggregate; broadcast after a size check).
+    distinct file names (one aggregate).
     """
     files = lines.select("file_name").distinct().withColumn("_has_lines", F.lit(True))
-    joined = requests.join(broadcast_if_small(files), on="file_name", how="left")
+    joined = requests.join(files, on="file_name", how="left")
     reason = (
         F.when(F.col("burst_size") < 1, F.lit("bad_burst_size"))
         .when(F.col("_has_lines").isNull(), F.lit("missing_file"))
@@ -63,7 +62,7 @@ def request_chunks(requests: DataFrame, numbered: DataFrame) -> DataFrame:
     valid = requests.where(F.col("burst_size") >= 1).select("request_id", "file_name", "topic", "burst_size")
     # Requests are few next to lines: broadcasting them keeps a file with a
     # large share of all lines from landing in one shuffle partition.
-    return assign_chunks(numbered.join(broadcast_if_small(valid), on="file_name", how="inner"), "burst_size")
+    return assign_chunks(numbered.join(valid, on="file_name", how="inner"), "burst_size")
 
 
 def rank_file_chunks(spark: SparkSession, base: str) -> DataFrame:

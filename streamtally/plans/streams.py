@@ -125,16 +125,17 @@ def rank_stats_stream(spark: SparkSession, base: str) -> DataFrame:
 def offset_audit_stream(spark: SparkSession, base: str) -> DataFrame:
     """Per-partition start, next offset and records read by the offset audit stream."""
     run = run_dir(spark, "offset-audit")
+    saved = _saved_positions(spark, base, "offset-audit")
     ranking_streams.offset_audit_stream(
         spark,
         _records_stream(spark, base),
         f"{run}/store",
         f"{run}/checkpoint",
-        saved_positions=_saved_positions(spark, base, "offset-audit"),
+        saved_positions=saved,
         state_partitions=state_partitions(spark),
     )
     store = CommitStore(spark, f"{run}/store")
-    return store.table("offsets").select("topic", "partition_id", "start_offset", "next_offset", "n_records")
+    return ranking_streams.audited_offsets(store, saved)
 
 
 def _line_stream(spark: SparkSession, base: str) -> DataFrame:

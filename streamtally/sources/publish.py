@@ -23,19 +23,14 @@ RECORD_ORDER = ["request_id", "chunk_id", "line_no"]
 
 
 def ordered_for_sending(records: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Records range-partitioned by (request, chunk) and sorted within each task.
+    """All records of a request in one task, in the order of its chunks and lines.
 
-    Every task then sends whole chunks, in ascending chunk order, and a
-    large request is spread over several tasks by chunk range instead of
-    landing in one.  Without ``partitions`` adaptive execution sizes the
-    tasks from the data.
+    A request is what has to be sent in order, so it is the unit of serial work; different
+    requests go out side by side.  The sort spills to disk, so a long file needs no more
+    memory.  The topic comes first because a write partitioned by topic would otherwise sort anew.
     """
-    ranged = (
-        records.repartitionByRange(partitions, "request_id", "chunk_id")
-        if partitions
-        else records.repartitionByRange("request_id", "chunk_id")
-    )
-    return ranged.sortWithinPartitions(*RECORD_ORDER)
+    dealt = records.repartition(partitions, "request_id") if partitions else records.repartition("request_id")
+    return dealt.sortWithinPartitions("topic", *RECORD_ORDER)
 
 
 def publish_to_folder(records: DataFrame, folder: str) -> None:

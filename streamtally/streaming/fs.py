@@ -7,6 +7,8 @@ ships, so they work on whatever storage ``spark.checkpoint.dir`` names.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -40,13 +42,22 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create ``path`` holding ``text``; fails if it already exists."""
+    """Create ``path`` holding ``text``; fails if it already exists.
+
+    The text is written under another name first, so a crash leaves either the whole
+    file or none under ``path``.
+    """
     fs, p = _fs(spark, path)
-    out = fs.create(p, False)
+    if fs.exists(p):
+        raise FileExistsError(path)
+    partial = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.partial")
+    out = fs.create(partial, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    if not fs.rename(partial, p):
+        raise FileExistsError(path)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:

@@ -246,6 +246,15 @@ def offset_audit_stream(
     return run(spark, writer, checkpoint, trigger_seconds, state_partitions)
 
 
+def audited_offsets(store: CommitStore, saved_positions: DataFrame) -> DataFrame:
+    """Start, next offset and records read of each partition; the saved positions if nothing was read."""
+    stored = store.table("offsets")
+    if stored is None:
+        start = F.col("next_offset").cast("bigint")
+        stored = saved_positions.select(*PARTITION_KEY, start.alias("start_offset"), start.alias("next_offset"), F.lit(0).cast("bigint").alias("n_records"))
+    return stored.select(*PARTITION_KEY, "start_offset", "next_offset", "n_records")
+
+
 # --- live counts in Spark's own state ---------------------------------------
 
 
