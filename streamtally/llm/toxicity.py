@@ -15,7 +15,7 @@ copies of one passage always follows the same word and says nothing about the cl
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Container, Iterable
 from dataclasses import dataclass
 from functools import lru_cache
@@ -76,31 +76,41 @@ def _stems(word: bytes) -> set[bytes]:
     return {word, word[:5], word[:7]}
 
 
-def _follows(texts: Iterable[str], wanted: Container[bytes] | None = None) -> dict[bytes, set[bytes]]:
-    """For each stem, or each wanted one, the different words that stand before it."""
-    before: dict[bytes, set[bytes]] = defaultdict(set)
+def _contexts(texts: Iterable[str], wanted: Container[bytes] | None = None) -> dict[bytes, int]:
+    """For each stem, or each wanted one, how many different words stand before it.
+
+    Words are numbered and pairs packed into integers, as sets of words would fill the driver's memory.
+    """
+    numbers: dict[bytes, int] = {}
+    number = lambda word: numbers.setdefault(word, len(numbers))
+    pairs = [np.zeros(0, np.int64)]
     for text in texts:
         words = _WORD.findall(text.lower().encode())
-        for left, word in zip([b"", *words], words):
-            for stem in _stems(word):
-                if wanted is None or stem in wanted:
-                    before[stem].add(left)
-    return before
+        found = {
+            number(stem) << 32 | number(left)
+            for left, word in zip([b"", *words], words)
+            for stem in _stems(word)
+            if wanted is None or stem in wanted
+        }
+        pairs.append(np.fromiter(found, np.int64, len(found)))
+    stems, counts = np.unique(np.unique(np.concatenate(pairs)) >> 32, return_counts=True)
+    names = list(numbers)
+    return {names[i]: n for i, n in zip(stems.tolist(), counts.tolist())}
 
 
 def _dictionaries(texts: list[str], labels: np.ndarray) -> tuple[bytes, bytes]:
     split = [[t for t, y in zip(texts, labels) if y == k] for k in (0, 1)]
-    toxic = {stem: left for stem, left in _follows(split[1]).items() if len(left) >= 4}
-    plain = _follows(split[0], toxic)
+    toxic = {stem: n for stem, n in _contexts(split[1]).items() if n >= 4}
+    plain = _contexts(split[0], toxic)
     size = [sum(len(t) for t in part) + 1 for part in split]
     share = size[1] / sum(size)
 
     def tells(stem: bytes) -> bool:
         """Whether a stem is far more frequent in toxic text, and too often so for chance."""
-        a, b = len(toxic[stem]), len(plain.get(stem, ()))
+        a, b = toxic[stem], plain.get(stem, 0)
         return a / size[1] > 20 * b / size[0] and a * -np.log(share) > 14
 
-    telling = sorted(filter(tells, toxic), key=lambda stem: (len(toxic[stem]), stem))
+    telling = sorted(filter(tells, toxic), key=lambda stem: (toxic[stem], stem))
     counts = Counter(w for t in split[0] for w in _WORD.findall(t.lower().encode()))
     common = b" ".join(sorted(counts, key=lambda w: (counts[w], w))[-1500:]) or b"ordinary text"
     return common, common + b" " + b" ".join(telling) + b" "
