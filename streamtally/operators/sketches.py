@@ -6,7 +6,8 @@ micro-batch) and combined, and neither keeps every word in one place.
 
 from __future__ import annotations
 
-import pandas as pd
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,57 +37,21 @@ def approx_distinct(df: DataFrame, col: str, lg_k: int = DEFAULT_HLL_LG_K) -> Da
     return estimate_from_sketches(hll_sketch(df, col, lg_k))
 
 
-def _misra_gries(col: str, k: int):
-    def summarize(batches):
-        counts = pd.Series(dtype="int64")
-        total = 0
-        for pdf in batches:
-            vc = pdf[col].value_counts(dropna=True)
-            total += int(len(pdf))
-            counts = counts.add(vc, fill_value=0).astype("int64")
-            if len(counts) > k:
-                cut = counts.nlargest(k + 1).iloc[-1]
-                counts = counts[counts > cut] - cut
-        out = pd.DataFrame(
-            {"word": counts.index.astype(object), "cnt": counts.to_numpy(dtype="int64"), "is_total": False}
-        )
-        tot = pd.DataFrame({"word": [None], "cnt": [total], "is_total": [True]})
-        yield pd.concat([out, tot], ignore_index=True)
-
-    return summarize
-
-
-def heavy_hitters(
-    df: DataFrame, col: str, support: float = 0.01, counters: int = 1000
-) -> DataFrame:
+def heavy_hitters(df: DataFrame, col: str, support: float = 0.01) -> DataFrame:
     """Values occurring at least ``support * N`` times, with their exact counts.
 
-    Pass one builds a Misra-Gries summary of ``counters`` counters in every
-    partition (Arrow batches into pandas) and merges the summaries: every
-    value with more than ``N / (counters + 1)`` occurrences keeps a positive
-    counter, so the ``counters`` largest merged counters are a complete
-    candidate list whenever ``support > 1 / (counters + 1)``.  Pass two
-    counts the candidates exactly (an in-set filter of at most
-    ``counters`` values) and keeps those reaching ``support * N``.  No step
-    holds every distinct value.  Returns ``word STRING, est_cnt BIGINT``.
+    Pass one takes candidates from Spark's ``approx_top_k``, which tracks
+    ``20 / support`` values and so misjudges a count by less than a fifth of
+    ``support * N``.  Fewer than ``2 / support`` values can then seem as frequent as
+    one that qualifies, and that many are taken: none is lost.  Pass two counts the
+    candidates exactly.  No step holds every distinct value.  Returns
+    ``word STRING, est_cnt BIGINT``; nulls count towards N but are no value.
     """
-    if not 0 < support <= 1:
-        raise ValueError("support must be in (0, 1]")
-    if support <= 1.0 / (counters + 1):
-        raise ValueError("counters must exceed 1 / support - 1 for a complete candidate list")
-    words = df.select(F.col(col).cast("string").alias(col))
-    partial = words.mapInPandas(_misra_gries(col, counters), "word string, cnt bigint, is_total boolean")
-    partial = partial.cache()
-    try:
-        n = partial.where(F.col("is_total")).agg(F.sum("cnt")).first()[0] or 0
-        merged = partial.where(~F.col("is_total")).groupBy("word").agg(F.sum("cnt").alias("cnt"))
-        # At most ``counters`` values: a proven bound, so the list
-        # goes through the driver and is applied as an in-set filter.
-        candidates = [r.word for r in merged.orderBy(F.desc("cnt"), F.asc("word")).limit(counters).collect()]
-    finally:
-        partial.unpersist()
-    exact = words.where(F.col(col).isin(candidates)).groupBy(col).agg(F.count(F.lit(1)).alias("est_cnt"))
-    threshold = support * n
-    return exact.where(F.col("est_cnt") >= F.lit(threshold)).select(
-        F.col(col).alias("word"), F.col("est_cnt").cast("bigint").alias("est_cnt")
-    )
+    if not 2e-5 <= support <= 1:
+        raise ValueError("support must be between 0.00002 and 1")
+    words = df.select(F.col(col).cast("string").alias("word"))
+    top = F.expr(f"approx_top_k(word, {ceil(2 / support)}, {ceil(20 / support)}) FILTER (WHERE word IS NOT NULL)")
+    n, found = words.agg(F.count("*"), top).first()
+    candidates = [item["item"] for item in found or []]
+    exact = words.where(F.col("word").isin(candidates)).groupBy("word").agg(F.count("*").cast("bigint").alias("est_cnt"))
+    return exact.where(F.col("est_cnt") >= F.lit(support * n))

@@ -64,11 +64,12 @@ def producer_retries(spark: SparkSession, base: str) -> DataFrame:
     A producer retry lands the same message again at the next offset.  The
     record at ``offset - 1`` is found with an equi-join on the shifted
     offset rather than a window per partition, so a partition holding a
-    large share of the records is not gathered into one task.  Tombstones
+    large share of the records is not gathered into one task.  Values are
+    compared by their SHA-256 digests, so whole lines are never shuffled.  Tombstones
     (null values) are not retries; null keys match null keys.
     """
-    recs = distinct_records(read_table(spark, base, "ranking_records").select(*RECORD_ID, "key", "value"))
-    recs = recs.where(F.col("value").isNotNull())
+    rows = read_table(spark, base, "ranking_records").where(F.col("value").isNotNull())
+    recs = distinct_records(rows.select(*RECORD_ID, "key", F.sha2("value", 256).alias("value")))
     prev = recs.select(
         "topic",
         "partition_id",

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.operators import offsets
-from streamtally.operators.records import ENTRY_COLUMNS, RECORD_ID
+from streamtally.operators.records import ENTRY_COLUMNS
 from streamtally.plans import ledger, rank_files, ranking, words
 from streamtally.session import run_dir
 from streamtally.sources.documents import FolderDocumentStore, totals_documents
@@ -30,7 +30,8 @@ from streamtally.streaming.store import CommitStore
 log = logging.getLogger(__name__)
 
 BACKFILL_CHUNK_SIZE = 100
-BACKFILL_FILES_PER_BATCH = 2
+# Input that one micro-batch takes at most.
+BATCH_BYTES = 64 << 30
 
 
 def state_partitions(spark: SparkSession) -> int:
@@ -39,7 +40,7 @@ def state_partitions(spark: SparkSession) -> int:
 
 
 def _records_stream(spark: SparkSession, base: str) -> DataFrame:
-    return read_record_files(spark, table_path(base, "ranking_records"))
+    return read_record_files(spark, table_path(base, "ranking_records"), max_bytes_per_trigger=BATCH_BYTES)
 
 
 def _saved_positions(spark: SparkSession, base: str, consumer: str) -> DataFrame:
@@ -50,10 +51,9 @@ def ranking_records_decoded(spark: SparkSession, base: str) -> DataFrame:
     """Every record from the earliest offset, key and value decoded, landed by a stream."""
     run = run_dir(spark, "decoded-records")
     ranking_streams.land_decoded_stream(
-        spark, _records_stream(spark, base), f"{run}/records", f"{run}/checkpoint",
-        state_partitions=state_partitions(spark),
+        spark, _records_stream(spark, base), f"{run}/records", f"{run}/checkpoint"
     )
-    return spark.read.parquet(f"{run}/records").select(*RECORD_ID, "key", "value", "ts", "ts_type")
+    return ranking_streams.landed_records(spark, f"{run}/records", "key", "value", "ts", "ts_type")
 
 
 def ranking_records_resumed(spark: SparkSession, base: str, consumer: str = "rank-stats") -> DataFrame:
@@ -65,9 +65,8 @@ def ranking_records_resumed(spark: SparkSession, base: str, consumer: str = "ran
         f"{run}/records",
         f"{run}/checkpoint",
         positions=_saved_positions(spark, base, consumer),
-        state_partitions=state_partitions(spark),
     )
-    return spark.read.parquet(f"{run}/records").select(*RECORD_ID, "key", "value")
+    return ranking_streams.landed_records(spark, f"{run}/records", "key", "value")
 
 
 def valid_entries_land(spark: SparkSession, base: str) -> DataFrame:
@@ -139,7 +138,7 @@ def offset_audit_stream(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _line_stream(spark: SparkSession, base: str) -> DataFrame:
-    return read_table_stream(spark, table_path(base, "word_lines"), WORD_LINE_SCHEMA)
+    return read_table_stream(spark, table_path(base, "word_lines"), WORD_LINE_SCHEMA, max_bytes_per_trigger=BATCH_BYTES)
 
 
 def word_count_stream(spark: SparkSession, base: str) -> DataFrame:
@@ -168,7 +167,7 @@ def chunked_backfill_replay(spark: SparkSession, base: str, chunk_size: int = BA
     numbered = rank_files.numbered_lines(rank_files.file_lines(spark, base))
     replay.stage_chunks(numbered, f"{run}/stage", chunk_size)
     replay.drain_chunks(
-        spark, f"{run}/stage", f"{run}/store", f"{run}/checkpoint", BACKFILL_FILES_PER_BATCH,
+        spark, f"{run}/stage", f"{run}/store", f"{run}/checkpoint", bytes_per_trigger=BATCH_BYTES,
         state_partitions=state_partitions(spark),
     )
     return replay.count_tables(CommitStore(spark, f"{run}/store"))

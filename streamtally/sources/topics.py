@@ -61,9 +61,10 @@ def read_table_stream(
     schema: T.StructType,
     max_files_per_trigger: int | None = None,
     fmt: str = "parquet",
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """Stream any landed table (Parquet by default) with a declared schema."""
-    return _file_stream(spark, path, schema, fmt, max_files_per_trigger)
+    return _file_stream(spark, path, schema, fmt, max_files_per_trigger, max_bytes_per_trigger)
 
 
 def read_line_stream(spark: SparkSession, path: str, fmt: str = "text", **options: str) -> DataFrame:

@@ -60,6 +60,19 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+def date_by_name(spark: SparkSession, folder: str) -> None:
+    """Give the part files of ``folder`` modification times that increase in the order of their names.
+
+    File streams read files in that order.  Object stores that fix the time of an upload ignore this.
+    """
+    fs, p = _fs(spark, folder)
+    files = [s for s in fs.listStatus(p) if str(s.getPath().getName()).startswith("part-")]
+    newest = max((s.getModificationTime() for s in files), default=0)
+    names = sorted((str(s.getPath().getName()) for s in files), key=lambda name: (int(name.split("-")[1]), name))
+    for i, name in enumerate(names):
+        fs.setTimes(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p, name), newest + i, -1)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())

@@ -3,9 +3,10 @@
 All jobs take a streaming DataFrame in the record schema (from
 :mod:`streamtally.sources.topics`) so they run the same on Kafka and on
 landed record files.  ``dedupe=True`` removes redelivered copies of a
-record by its identity with Spark's streaming de-duplication (state kept in
-the state store, RocksDB when configured); a Kafka source never delivers
-copies within one checkpoint, so it can pass ``dedupe=False``.
+record by its identity: jobs with a store keep a bit for each record there
+(:mod:`streamtally.streaming.seen`), and live counts use Spark's streaming
+de-duplication.  A Kafka source never delivers copies within one checkpoint,
+so it can pass ``dedupe=False``.
 
 Jobs that keep stored tables commit through :class:`CommitStore`, so each
 micro-batch lands in all of its tables together and exactly once.
@@ -31,15 +32,12 @@ from streamtally.operators.records import (
     with_entry_fields,
 )
 from streamtally.streaming.runner import run
+from streamtally.streaming.seen import new_records, seen_tables
 from streamtally.streaming.store import CommitStore, exactly_once, refuse_foreign_store
 
 log = logging.getLogger(__name__)
 
 
-def _dedupe(stream: DataFrame, dedupe: bool) -> DataFrame:
-    return distinct_records(stream) if dedupe else stream
-
-
 def _state(store: CommitStore, last: dict | None, seeds: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The stored tables as of ``last``, or the seeds before the first commit.
 
@@ -152,16 +150,18 @@ def rank_stats_stream(
         last = store.last_commit()
         state = _state(store, last, seeds)
         starts_path, starts = _start_positions(store, last, source, state["offsets"])
-        read = resume_from(batch.select(*RECORD_ID, "value"), starts).persist(StorageLevel.MEMORY_AND_DISK)
+        lines = resume_from(batch.select(*RECORD_ID, "value"), starts)
+        parsed = with_entry_fields(lines.select(*RECORD_ID, decode_utf8("value").alias("value")))
+        read = parsed.select(*RECORD_ID, "video_type", "dur_type", "is_valid")
+        read = (new_records(read, store, last) if dedupe else read).persist(StorageLevel.MEMORY_AND_DISK)
         cached.append(read)
-        entries = valid_entries(read.select(*RECORD_ID, decode_utf8("value").alias("value")))
-        tables: dict = entry_count_tables(state["type_counts"], state["duration_counts"], entries)
+        tables: dict = entry_count_tables(state["type_counts"], state["duration_counts"], read.where("is_valid"))
         highest = read.groupBy(*PARTITION_KEY).agg((F.max("record_offset") + 1).alias("next_offset"))
         tables["offsets"] = advance_offsets(state["offsets"], highest)
         tables["starts"] = starts_path or starts
-        return tables
+        return tables | (seen_tables(read, store, last) if dedupe else {})
 
-    writer = _dedupe(records, dedupe).writeStream.foreachBatch(exactly_once(store, checkpoint, update))
+    writer = records.writeStream.foreachBatch(exactly_once(store, checkpoint, update))
     return run(spark, writer, checkpoint, trigger_seconds, state_partitions)
 
 
@@ -218,6 +218,9 @@ def offset_audit_stream(
         state = _state(store, last, seeds)
         starts_path, starts = _start_positions(store, last, source, state["offsets"])
         read = resume_from(batch.select(*RECORD_ID), starts)
+        if dedupe:
+            read = new_records(read, store, last).persist(StorageLevel.MEMORY_AND_DISK)
+            cached.append(read)
         per_partition = (
             read.groupBy(*PARTITION_KEY)
             .agg((F.max("record_offset") + 1).alias("_hi"), F.count(F.lit(1)).alias("_n"))
@@ -240,9 +243,10 @@ def offset_audit_stream(
         report = spark.createDataFrame(
             [(source, int(batch_id), int(n))], "source string, batch_id bigint, n_records bigint"
         )
-        return {"offsets": new, "report": report, "starts": starts_path or starts}
+        tables = {"offsets": new, "report": report, "starts": starts_path or starts}
+        return tables | (seen_tables(read, store, last) if dedupe else {})
 
-    writer = _dedupe(records, dedupe).writeStream.foreachBatch(exactly_once(store, checkpoint, update))
+    writer = records.writeStream.foreachBatch(exactly_once(store, checkpoint, update))
     return run(spark, writer, checkpoint, trigger_seconds, state_partitions)
 
 
@@ -278,8 +282,9 @@ def live_counts_stream(
     """
     store = CommitStore(spark, store_root)
     refuse_foreign_store(spark, store, checkpoint)
-    decoded = _dedupe(records.select(*RECORD_ID, "value"), dedupe).select(decode_utf8("value").alias("value"))
-    live = counts.count_by(valid_entries(decoded).select(key), key)
+    read = records.select(*RECORD_ID, "value")
+    read = distinct_records(read) if dedupe else read
+    live = counts.count_by(valid_entries(read.select(decode_utf8("value").alias("value"))).select(key), key)
 
     def update(batch: DataFrame, batch_id: int, source: str, cached: list):
         return {"changes": batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))}
@@ -316,16 +321,18 @@ def land_entries_stream(
     refuse_foreign_store(spark, store, checkpoint)
 
     def update(batch: DataFrame, batch_id: int, source: str, cached: list):
-        parsed = with_entry_fields(decode_records(batch.select(*RECORD_ID, "key", "value"))).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
+        last = store.last_commit()
+        read = batch.select(*RECORD_ID, "key", "value")
+        read = new_records(read, store, last) if dedupe else read
+        parsed = with_entry_fields(decode_records(read)).persist(StorageLevel.MEMORY_AND_DISK)
         cached.append(parsed)
-        return {
+        tables = {
             "entries": parsed.where(F.col("is_valid")).select(*ENTRY_COLUMNS),
             "quarantine": parsed.where(~F.col("is_valid")).select(*RECORD_ID, "key", "value"),
         }
+        return tables | (seen_tables(parsed, store, last) if dedupe else {})
 
-    writer = _dedupe(records, dedupe).writeStream.foreachBatch(exactly_once(store, checkpoint, update))
+    writer = records.writeStream.foreachBatch(exactly_once(store, checkpoint, update))
     return run(spark, writer, checkpoint, trigger_seconds, state_partitions)
 
 
@@ -346,20 +353,21 @@ def land_decoded_stream(
     path: str,
     checkpoint: str,
     positions: DataFrame | None = None,
-    dedupe: bool = True,
     trigger_seconds: float | None = None,
-    state_partitions: int | None = None,
 ):
     """Decode key and value of every record and land them as Parquet at ``path``.
 
     With ``positions`` (topic, partition_id, next_offset) the stream starts
     at those stored positions, inclusive, instead of the earliest offset.
     The Parquet file sink logs committed files in ``path/_spark_metadata``,
-    so readers see each record exactly once.
+    so readers see each row that arrived exactly once.  Copies of a record are
+    landed as they arrive, which needs no state; :func:`landed_records` removes them.
     """
-    stream = records
-    if positions is not None:
-        stream = resume_from(stream, positions)
-    out = decode_records(_dedupe(stream, dedupe))
-    writer = out.writeStream.format("parquet").option("path", path)
-    return run(spark, writer, checkpoint, trigger_seconds, state_partitions)
+    stream = records if positions is None else resume_from(records, positions)
+    writer = decode_records(stream).writeStream.format("parquet").option("path", path)
+    return run(spark, writer, checkpoint, trigger_seconds)
+
+
+def landed_records(spark: SparkSession, path: str, *columns: str) -> DataFrame:
+    """The records landed at ``path``, each once, with the given columns."""
+    return distinct_records(spark.read.parquet(path).select(*RECORD_ID, *columns))

@@ -1,11 +1,11 @@
 """Staging bounded inputs as files and draining them through a stream.
 
 Backfills reuse the live streaming jobs: input is staged as files in a
-folder, and a file-source stream drains the folder with a per-batch limit
-(``maxFilesPerTrigger``), so a backfill runs in the same bounded batches,
+folder, and a file-source stream drains the folder with a limit of files or
+bytes for each batch, so a backfill runs in the same bounded batches,
 with the same exactly-once commits and restarts, as the live feed.  The
-file source takes files in modification-time order, and the stage writes
-them in the order they should be read.
+file source takes files in the order of their modification times, which are set
+to the order they should be read in.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from streamtally.operators.numbering import assign_chunks
 from streamtally.operators.offsets import offset_ranges
 from streamtally.operators.records import valid_entries
 from streamtally.sources.topics import read_table_stream
+from streamtally.streaming import fs
 from streamtally.streaming.ranking import entry_count_tables
 from streamtally.streaming.runner import run
 from streamtally.streaming.store import CommitStore, exactly_once, refuse_foreign_store
@@ -52,6 +53,7 @@ def stage_chunks(numbered: DataFrame, folder: str, chunk_size: int = 100, files:
         else chunked.repartitionByRange("file_name", "chunk_id")
     )
     ranged.sortWithinPartitions("file_name", "line_no").write.mode("errorifexists").parquet(folder)
+    fs.date_by_name(numbered.sparkSession, folder)
 
 
 def drain_chunks(
@@ -59,9 +61,10 @@ def drain_chunks(
     folder: str,
     store_root: str,
     checkpoint: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
     trigger_seconds: float | None = None,
     state_partitions: int | None = None,
+    bytes_per_trigger: int | None = None,
 ):
     """Read staged chunks as a stream and add their valid entries to stored totals.
 
@@ -83,7 +86,7 @@ def drain_chunks(
         entries = valid_entries(batch.select("line"), line_col="line")
         return entry_count_tables(state["type_counts"], state["duration_counts"], entries)
 
-    stream = read_table_stream(spark, folder, STAGED_LINE_SCHEMA, max_files_per_trigger=files_per_trigger)
+    stream = read_table_stream(spark, folder, STAGED_LINE_SCHEMA, files_per_trigger, max_bytes_per_trigger=bytes_per_trigger)
     writer = stream.writeStream.foreachBatch(exactly_once(store, checkpoint, update))
     return run(spark, writer, checkpoint, trigger_seconds, state_partitions)
 

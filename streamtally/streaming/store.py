@@ -172,6 +172,9 @@ def exactly_once(store: CommitStore, checkpoint: str, update: Update) -> Callabl
         try:
             tables = update(batch_df, batch_id, source, cached)
             if tables is not None:
+                # Tables are written together; what they share is computed once, before.
+                for df in cached:
+                    df.count()
                 store.commit(tables, source, batch_id)
         finally:
             for df in cached:

@@ -35,10 +35,16 @@ def test_heavy_hitters_on_skewed_made_up_stream(spark):
     warm = spark.range(0, 9000).select((F.col("id") % 3).cast("string").alias("w"))
     cold = spark.range(0, 51000).select(F.concat(F.lit("u"), F.col("id").cast("string")).alias("w"))
     df = hot.unionByName(warm).unionByName(cold).repartition(16)
-    got = {r.word: r.est_cnt for r in heavy_hitters(df, "w", support=0.01, counters=200).collect()}
+    got = {r.word: r.est_cnt for r in heavy_hitters(df, "w", support=0.01).collect()}
     assert got == {"hot": 30000, "0": 3000, "1": 3000, "2": 3000}
 
 
+def test_heavy_hitters_of_nulls_and_of_nothing(spark):
+    df = spark.createDataFrame([("a",), (None,), (None,), ("b",), ("a",)], "w string")
+    assert {tuple(r) for r in heavy_hitters(df, "w", support=0.4).collect()} == {("a", 2)}
+    assert heavy_hitters(df.where("w = 'none'"), "w").collect() == []
+
+
 def test_distinct_of_unique_values(spark):
     df = spark.range(0, 50000).select(F.col("id").cast("string").alias("w"))
     est = approx_distinct(df, "w").first().distinct_words

@@ -13,7 +13,7 @@ from streamtally.operators.records import ENTRY_COLUMNS, RECORD_ID
 from streamtally.plans import ledger, ranking, streams, words
 from streamtally.sources.tables import WORD_LINE_SCHEMA, read_table
 from streamtally.sources.topics import read_record_files, read_table_stream
-from streamtally.streaming import fs
+from streamtally.streaming import fs, replay, seen
 from streamtally.streaming import ranking as rs
 from streamtally.streaming import words as ws
 from streamtally.streaming.store import CommitStore
@@ -174,7 +174,12 @@ def test_live_counts_survive_restart(spark, scratch):
             "video_type", f"{scratch}/store", f"{scratch}/ckpt",
         )
 
+    os.makedirs(f"{scratch}/later")
+    for name in files[2:]:
+        os.rename(f"{scratch}/topic/{name}", f"{scratch}/later/{name}")
     run()
+    for name in files[2:]:
+        os.rename(f"{scratch}/later/{name}", f"{scratch}/topic/{name}")
     run()
     got = rs.live_counts_current(CommitStore(spark, f"{scratch}/store"), "video_type")
     assert as_set(got) == as_set(ranking.type_counts(spark, data_dir(BASE)))
@@ -232,6 +237,33 @@ def test_word_count_stream_batches_partition_lines(spark, scratch):
     assert preview.groupBy("batch_id").count().where("count > 10").count() == 0
 
 
+def test_copies_in_later_batches_and_after_a_restart_count_once(spark, scratch, monkeypatch):
+    monkeypatch.setattr(seen, "MERGE_AFTER", 2)
+    none = [spark.createDataFrame([], s) for s in ("video_type string, cnt bigint", "dur_type int, cnt bigint", "topic string, partition_id int, next_offset bigint")]
+    # Each file repeats half of the one before; offsets cross the edge of a bitmap.
+    for start in (32_750, 32_760, 32_770, 32_780, 32_790):
+        _ordered_topic(spark, start, start + 20).coalesce(1).write.mode("append").parquet(f"{scratch}/topic")
+        stream = read_record_files(spark, f"{scratch}/topic", max_files_per_trigger=1)
+        rs.rank_stats_stream(spark, stream, f"{scratch}/store", f"{scratch}/ckpt", *none)
+        stream = read_record_files(spark, f"{scratch}/topic", max_files_per_trigger=1)
+        rs.land_entries_stream(spark, stream, f"{scratch}/landed", f"{scratch}/landed-ckpt")
+    got = as_set(rs.rank_stats_tables(CommitStore(spark, f"{scratch}/store")))
+    assert {("type_counts", "music", 60), ("type_counts", "game", 60), ("offsets", "t/0", 32_810)} <= got
+    entries = rs.landed_table(CommitStore(spark, f"{scratch}/landed"), "entries", ["partition_id", "record_offset"])
+    assert sorted(as_set(entries)) == [(p, o) for p in (0, 1) for o in range(32_750, 32_810)] and entries.count() == 120
+
+
+def test_staged_chunks_are_read_in_order(spark, scratch):
+    lines = spark.range(1, 4001).select(F.concat(F.lit("f"), F.col("id") % 3).alias("file_name"), F.col("id").alias("line_no"), F.lit("a,b,1").alias("line"))
+    replay.stage_chunks(lines, f"{scratch}/stage", chunk_size=10, files=16)
+    read = []
+    stream = read_table_stream(spark, f"{scratch}/stage", replay.STAGED_LINE_SCHEMA, max_files_per_trigger=1)
+    take = lambda batch, _: read.append([tuple(r) for r in batch.select("file_name", "line_no").collect()])
+    stream.writeStream.foreachBatch(take).option("checkpointLocation", f"{scratch}/ckpt").trigger(availableNow=True).start().awaitTermination()
+    assert len(read) > 8
+    assert [x for batch in read for x in batch] == sorted(tuple(r) for r in lines.select("file_name", "line_no").collect())
+
+
 def test_chunked_backfill_does_not_depend_on_chunk_size(spark):
     base = data_dir("sf0.001")
     small = as_set(streams.chunked_backfill_replay(spark, base, chunk_size=7))
