@@ -10,6 +10,8 @@ The dictionaries hold words and word beginnings, most telling last, because zsta
 the end of a dictionary most cheaply.  Toxic words are those that toxic documents use after
 many different words while ordinary documents do not: a word that only occurs in
 copies of one passage always follows the same word and says nothing about the class.
+Both dictionaries are equally long, with zero bytes in place of the toxic words, so that what they
+share is equally cheap to refer to and only toxic words change the length of a window.
 """
 
 from __future__ import annotations
@@ -55,7 +57,7 @@ def windows(text: str | None) -> list[bytes]:
 def _compressor(content: bytes):
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     how = zstandard.ZstdCompressionParameters(
-        window_log=16, hash_log=14, chain_log=14, search_log=5, min_match=5, target_length=32,
+        window_log=16, hash_log=14, chain_log=14, search_log=5, min_match=4, target_length=32,
         strategy=zstandard.STRATEGY_GREEDY, format=zstandard.FORMAT_ZSTD1_MAGICLESS,
         write_content_size=False, write_checksum=False, write_dict_id=False,
     )
@@ -110,10 +112,13 @@ def _dictionaries(texts: list[str], labels: np.ndarray) -> tuple[bytes, bytes]:
         a, b = toxic[stem], plain.get(stem, 0)
         return a / size[1] > 20 * b / size[0] and a * -np.log(share) > 14
 
-    telling = sorted(filter(tells, toxic), key=lambda stem: (toxic[stem], stem))
+    found = sorted(filter(tells, toxic))
+    # In this order a stem stands right before the longer ones that begin with it, which say the same.
+    longest = [stem for stem, following in zip(found, [*found[1:], b""]) if not following.startswith(stem)]
+    telling = b" " + b" ".join(sorted(longest, key=lambda stem: (toxic[stem], stem))) + b" "
     counts = Counter(w for t in split[0] for w in _WORD.findall(t.lower().encode()))
     common = b" ".join(sorted(counts, key=lambda w: (counts[w], w))[-1500:]) or b"ordinary text"
-    return common, common + b" " + b" ".join(telling) + b" "
+    return common + bytes(len(telling)), common + telling
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
