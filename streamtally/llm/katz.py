@@ -2,19 +2,19 @@
 
 P(w | h) is the Good-Turing discounted relative frequency of w after h where the pair was seen, and
 otherwise the probability of w alone times a back-off weight that makes the sum over all words exactly 1
-(Katz, 1987).  The model has classes: every word that makes up at least one in 131,072 tokens is a class of
-its own, so there are at most that many, and all rarer words share one.  Within it a word has its own
-discounted relative frequency, and the mass that discounting frees goes to the one event of an unknown word.
-
-Counts are kept in two tables, of words and of pairs, with one row of arrays for each part of the keys.  Tasks
-count or look up a block of documents at a time: a block names every key once, however often it holds it,
-and sends it to the part that owns the key.  So a frequent key costs one entry for each block, and the
-entries that every block would ask for, frequent words and pairs, are known to all tasks from the start.
+(Katz, 1987).  Every word has pairs and a back-off weight of its own, however rare it is.  Alone it has its discounted
+relative frequency, and the mass that discounting frees goes to the one event of an unknown word.
+
+Counts are kept in tables with one row of arrays for each part of the keys.  Tasks count or look up a
+block of documents at a time: a block names every key once, however often it holds it, and sends it to the part
+that owns the key.  So a frequent key costs one entry for each block, and the entries that every block would
+ask for, at most ``FREQUENT`` words and pairs, are known to all tasks from the start.  A pair is owned together with its
+word or its context, unless that is frequent: the pairs of a frequent one are spread over all parts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,13 +26,14 @@ from pyspark.sql import functions as F
 from streamtally.llm.tables import written
 from streamtally.llm.wordhash import U64, mix, small_batches, word_hashes
 
-CLASSES = 1 << 17
+FREQUENT = 1 << 17  # words that make up at least one in so many tokens are known to all tasks
 BLOCK_TOKENS = 1_000_000
 DISCOUNTED = 5  # counts up to this are discounted
 NO_ID = -(1 << 63)  # stands for a null doc_id inside arrays
-END = mix(np.array([7], dtype=U64))[0]
+END, START = mix(np.array([7, 11], dtype=U64))
 
 COUNT_SCHEMA = "part int, keys array<long>, counts array<long>"
+PAIR_SCHEMA = "part int, contexts array<long>, words array<long>, counts array<long>"
 ASK_SCHEMA = "part long, block long, kind int, docs array<long>, keys array<long>, lengths array<int>, at array<int>, known array<long>, base array<double>, score array<double>"
 
 
@@ -72,34 +73,68 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.
         yield np.concatenate(ids), np.concatenate(keys), np.concatenate(docs)
 
 
-def _classes(keys: np.ndarray, docs: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Class of each token and key of the pair it forms with the token before it in its document."""
+def _codes(keys: np.ndarray, docs: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Code of the token before each one in its document, and its own: the place of a frequent word, the key of any other."""
     at = np.minimum(np.searchsorted(frequent, keys), len(frequent) - 1)
-    word = np.where(frequent[at] == keys, at, len(frequent))
+    word = np.where(frequent[at] == keys, at.astype(U64), keys)
     before = np.empty_like(word)
     before[1:] = word[:-1]
-    before[np.flatnonzero(np.diff(docs, prepend=-1))] = len(frequent) + 1
-    return word, before * (len(frequent) + 2) + word
+    before[np.flatnonzero(np.diff(docs, prepend=-1))] = np.searchsorted(frequent, START)
+    return before, word
+
+
+def _pair(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return mix(context * U64(0x9E3779B97F4A7C15) + word)
 
 
 def _part(keys: np.ndarray, parts: int) -> np.ndarray:
     return (mix(keys.astype(U64)) % U64(parts)).astype(np.int64)
 
 
-def _counter(parts: int, frequent: np.ndarray | None):
+def _split(part: np.ndarray, parts: int, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row for each part, with its values of every column."""
+    order = np.argsort(part, kind="stable")
+    cuts = pa.array(np.searchsorted(part[order], np.arange(parts + 1)), pa.int32())
+    lists = [pa.ListArray.from_arrays(cuts, pa.array(v[order].view(np.int64))) for v in columns.values()]
+    return pa.RecordBatch.from_arrays([pa.array(range(parts), pa.int32()), *lists], names=["part", *columns])
+
+
+def _summed(major: np.ndarray, minor: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct pairs in order, and the sum of their counts."""
+    if not len(major):
+        return major, minor, counts
+    order = np.lexsort((minor, major))
+    major, minor = major[order], minor[order]
+    first = np.flatnonzero(np.append(True, (major[1:] != major[:-1]) | (minor[1:] != minor[:-1])))
+    return major[first], minor[first], np.add.reduceat(counts[order], first)
+
+
+def _word_counter(parts: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, keys, _ in _blocks(batches):
+            found, counts = np.unique(keys.view(np.int64), return_counts=True)
+            yield _split(_part(found, parts), parts, keys=found, counts=counts)
+
+    return run
+
+
+def _pair_counter(parts: int, frequent: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, keys, docs in _blocks(batches):
-            found, counts = np.unique(keys.view(np.int64) if frequent is None else _classes(keys, docs, frequent)[1], return_counts=True)
-            part = _part(found, parts)
-            each = [np.flatnonzero(part == p) for p in range(parts)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(range(parts), pa.int32()), pa.array([found[i] for i in each], pa.list_(pa.int64())), pa.array([counts[i] for i in each], pa.list_(pa.int64()))],
-                names=["part", "keys", "counts"],
-            )
+            context, word = _codes(keys, docs, frequent)
+            word, context, counts = _summed(word, context, np.ones(len(word), np.int64))
+            owner = np.where(word < len(frequent), _pair(context, word), word)
+            yield _split(_part(owner, parts), parts, contexts=context, words=word, counts=counts)
 
     return run
 
 
+def _pair_total(table: pa.Table) -> pa.Table:
+    words, contexts, counts = _summed(_flat(table["words"]).view(U64), _flat(table["contexts"]).view(U64), _flat(table["counts"]))
+    lists = [pa.array([v.view(np.int64)], pa.list_(pa.int64())) for v in (contexts, words, counts)]
+    return pa.table([table["part"][:1], *lists], names=["part", "contexts", "words", "counts"])
+
+
 def _flat(column: pa.ChunkedArray) -> np.ndarray:
     return column.combine_chunks().flatten().to_numpy() if len(column) else np.zeros(0, np.int64)
 
@@ -115,24 +150,21 @@ def _total(table: pa.Table) -> pa.Table:
 
 @dataclass(frozen=True)
 class KatzModel:
-    """Count tables, and what every task needs: at most ``CLASSES`` words, pairs and weights."""
+    """All pairs, and what every task needs: at most ``FREQUENT`` words and pairs, and the ends of a text."""
 
-    words: DataFrame
-    pairs: DataFrame
+    pairs: DataFrame  # owned together with their context
+    weigh: Callable[[pa.Table], dict[int, tuple[np.ndarray, ...]]]  # look-up tables of a part
     parts: int
     tokens: int
     types: int
-    frequent: np.ndarray  # keys of the words that are classes, sorted
+    frequent: np.ndarray  # keys of frequent words, sorted
     frequent_counts: np.ndarray
+    alone: np.ndarray  # log10 probability of each frequent word by itself
+    backoff: np.ndarray  # log10 weight of each frequent word as a context
     common: np.ndarray  # keys of frequent pairs, sorted
-    common_counts: np.ndarray
-    alone: np.ndarray  # probability of each class by itself
-    contexts: np.ndarray  # how often each class was followed by a word
-    backoff: np.ndarray  # weight of each class as a context
+    common_gains: np.ndarray
     word_discounts: np.ndarray
-    pair_discounts: np.ndarray
-    rare_total: float  # tokens of rare words, and one for an unknown word
-    unknown: float  # probability of an unknown word among rare ones
+    unknown: float  # probability of an unknown word
 
 
 def _statistics(table: DataFrame) -> tuple[int, int, list[int]]:
@@ -147,51 +179,107 @@ def _at_least(table: DataFrame, least: float) -> tuple[np.ndarray, np.ndarray]:
     return rows["keys"].to_numpy(np.int64), rows["counts"].to_numpy(np.int64)
 
 
+def _context_weights(total: np.ndarray, kept: np.ndarray, lower: np.ndarray, unknown: float) -> tuple[np.ndarray, np.ndarray]:
+    """What the counts after a context are divided by, and its back-off weight.
+
+    Where no count is small enough to be discounted, one more occurrence is left to words not seen there.
+    """
+    total = total + (kept >= total)
+    return total, (1 - kept / total) / np.maximum(1 - lower, unknown)
+
+
 def fit(docs: DataFrame) -> KatzModel:
     """Learn from the column ``text`` of all rows; a null text counts as empty, that is, as an end alone."""
     parts = max(16, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     texts = docs.select("text")
-    count = lambda frequent, name: written(texts.mapInArrow(_counter(parts, frequent), COUNT_SCHEMA).groupBy("part").applyInArrow(_total, COUNT_SCHEMA), name)
-    words = count(None, "words")
+    words = written(texts.mapInArrow(_word_counter(parts), COUNT_SCHEMA).groupBy("part").applyInArrow(_total, COUNT_SCHEMA), "words")
     tokens, types, n_of = _statistics(words)
-    keys, counts = _at_least(words, max(2.0, tokens / CLASSES))
-    order = np.argsort(keys.view(U64))
-    frequent, counts = keys.view(U64)[order], counts[order]
-    if not len(frequent):
-        frequent, counts = np.array([END]), np.array([0])
+    least = max(2.0, tokens / FREQUENT)
+    keys, counts = _at_least(words, least)
+    # The end of a text is no context and its start no word, so neither has a count in the tables of rare ones.
+    end = words.select(F.explode(F.arrays_zip("keys", "counts")).alias("x")).where(F.col("x.keys") == int(END.view(np.int64))).select("x.counts").first()
+    rest = keys.view(U64) != END
+    keys, counts = np.append(keys.view(U64)[rest], [START, END]), np.append(counts[rest], [0, end[0] if end else 0])
+    order = np.argsort(keys)
+    frequent, frequent_counts = keys[order], counts[order]
     size = len(frequent)
-    rare_total = tokens - int(counts.sum()) + 1.0
     word_discounts = discounts(n_of)
-    alone = np.append(counts, rare_total) / (tokens + 1.0)
-    pairs = count(frequent, "pairs")
-    _, _, n_of = _statistics(pairs)
-    pair_discounts = discounts(n_of)
+    small = np.arange(1, DISCOUNTED + 1)
+    unknown = (1 + float(small * (1 - word_discounts[small]) @ np.array(n_of[:DISCOUNTED]))) / (tokens + 1)
+    alone = lambda n: _discounted(word_discounts, n) / (tokens + 1)
 
-    def masses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pairs = written(texts.mapInArrow(_pair_counter(parts, frequent), PAIR_SCHEMA).groupBy("part").applyInArrow(_pair_total, PAIR_SCHEMA), "pairs")
+    pair_discounts = discounts(_statistics(pairs)[2])
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+        """Context, word and count of the pairs of each part, and how often the word occurs at all."""
         for batch in batches:
-            keys, seen = batch.column("keys").flatten().to_numpy(), batch.column("counts").flatten().to_numpy()
-            context, word = np.divmod(keys, size + 2)
-            sums = [np.bincount(context, w, size + 2) for w in (seen, _discounted(pair_discounts, seen), alone[word])]
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(size + 2)), *map(pa.array, sums)], names=["context", "total", "kept", "lower"])
+            for i in range(batch.num_rows):
+                context, word, seen = (batch.column(c)[i].values.to_numpy() for c in ("contexts", "words", "counts"))
+                context, word = context.view(U64), word.view(U64)
+                # All pairs of a word that is not frequent are here, and every token ends one pair.
+                _, at = np.unique(word, return_inverse=True)
+                here = np.bincount(at, seen).astype(np.int64)[at] if len(at) else seen
+                often = word < size
+                here[often] = frequent_counts[word[often].astype(np.int64)]
+                yield context, word, seen, here
+
+    def masses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for context, _, seen, here in read(batches):
+            own = context < size
+            at = context[own].astype(np.int64)
+            sums = [np.bincount(at, w[own], size) for w in (seen, _discounted(pair_discounts, seen), alone(here))]
+            some = np.flatnonzero(sums[0])
+            yield pa.RecordBatch.from_arrays([pa.array(v) for v in (some, *(x[some] for x in sums))], names=["context", "total", "kept", "lower"])
 
     by_context = pairs.mapInArrow(masses, "context long, total double, kept double, lower double").groupBy("context").agg(F.sum("total").alias("total"), F.sum("kept").alias("kept"), F.sum("lower").alias("lower")).toPandas()
-    total, kept, lower = (np.bincount(by_context["context"], by_context[c], size + 2) for c in ("total", "kept", "lower"))
-    free = 1 - kept / np.maximum(total, 1)
-    # A context that was followed by every class has nothing to back off to.
-    backoff = np.where(total > 0, np.clip(free, 1e-12, 1) / np.maximum(1 - lower, 1e-12), 1.0)
-    known = words.select(F.explode("counts").alias("n")).where(F.col("n") < max(2.0, tokens / CLASSES)).groupBy("n").count().toPandas()
-    mass = float(_discounted(word_discounts, known["n"].to_numpy(np.int64)) @ known["count"].to_numpy(np.float64)) if len(known) else 0.0
-    common, common_counts = _at_least(pairs, max(2.0, tokens / CLASSES))
-    order = np.argsort(common)
-    return KatzModel(words, pairs, parts, tokens, types, frequent, counts, common[order], common_counts[order], alone, total, backoff, word_discounts, pair_discounts, rare_total, 1 - mass / rare_total)
-
-
-def _look_up(keys: np.ndarray, table: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Count of each key, 0 where the sorted table lacks it."""
+    sums = (np.bincount(by_context["context"].to_numpy(np.int64), by_context[c], size) for c in ("total", "kept", "lower"))
+    frequent_totals, frequent_backoff = _context_weights(*sums, unknown)
+
+    def gains(seen: np.ndarray, total: np.ndarray, backoff: np.ndarray, here: np.ndarray) -> np.ndarray:
+        return np.log10(_discounted(pair_discounts, seen) / total / backoff / alone(here))
+
+    def by_owner(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for context, word, seen, here in read(batches):
+            owner = np.where(context < size, _pair(context, word), context)
+            yield _split(_part(owner, parts), parts, contexts=context, words=word, counts=seen, here=here)
+
+    def weigh(table: pa.Table) -> dict[int, tuple[np.ndarray, ...]]:
+        """By kind of key: counts and back-off weights (log10) of rare words; what a seen pair adds to the score of its words."""
+        context, word, seen, here = (_flat(table[c]) for c in ("contexts", "words", "counts", "here"))
+        context, word = context.view(U64), word.view(U64)
+        known, at = np.unique(context, return_inverse=True)
+        count = np.bincount(at, seen, len(known))
+        total, backoff = _context_weights(count, *(np.bincount(at, w, len(known)) for w in (_discounted(pair_discounts, seen), alone(here))), unknown)
+        often = known < size
+        place = known[often].astype(np.int64)
+        total[often], backoff[often] = frequent_totals[place], frequent_backoff[place]
+        pair, gain, rare = _pair(context, word), gains(seen, total[at], backoff[at], here), known[~often]
+        order = np.argsort(pair)
+        return {1: (rare, count[~often].astype(np.int64), np.log10(backoff[~often])), 2: (pair[order], gain[order])}
+
+    def most_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for context, word, seen, _ in read(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(v[seen >= least].view(np.int64)) for v in (context, word, seen)], names=["context", "word", "seen"])
+
+    # Both words of a frequent pair are frequent.
+    common = pairs.mapInArrow(most_common, "context long, word long, seen long").toPandas()
+    context, word, seen = (common[c].to_numpy(np.int64) for c in ("context", "word", "seen"))
+    keys = _pair(context.view(U64), word.view(U64))
+    order = np.argsort(keys)
+    common_gains = gains(seen, frequent_totals[context], frequent_backoff[context], frequent_counts[word])[order]
+    # The start of a text is a context but never a word.
+    log_alone = np.log10(alone(np.maximum(frequent_counts, 1)))
+    owned = pairs.mapInArrow(by_owner, PAIR_SCHEMA + ", here array<long>")
+    return KatzModel(owned, weigh, parts, tokens, types, frequent, frequent_counts, log_alone, np.log10(frequent_backoff), keys[order], common_gains, word_discounts, unknown)
+
+
+def _look_up(keys: np.ndarray, table: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Value of each key, 0 where the sorted table lacks it."""
     if not len(table):
         return np.zeros(len(keys), np.int64)
     at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
-    return np.where(table[at] == keys, counts[at], 0)
+    return np.where(table[at] == keys, values[at], 0)
 
 
 def score(docs: DataFrame, model: KatzModel) -> DataFrame:
@@ -205,37 +293,38 @@ def score(docs: DataFrame, model: KatzModel) -> DataFrame:
     plain = {k: v for k, v in vars(model).items() if not isinstance(v, DataFrame)}
     base_total = np.log10(model.tokens + model.types + 1)
 
-    def pair_scores(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        context, word = np.divmod(keys, size + 2)
-        seen = _discounted(plain["pair_discounts"], counts) / np.maximum(plain["contexts"][context], 1)
-        return np.log10(np.where(counts > 0, seen, plain["backoff"][context] * plain["alone"][word]))
-
-    def rare_scores(counts: np.ndarray) -> np.ndarray:
-        return np.log10(np.where(counts > 0, _discounted(plain["word_discounts"], counts) / plain["rare_total"], plain["unknown"]))
+    def word_scores(counts: np.ndarray) -> np.ndarray:
+        return np.log10(np.where(counts > 0, _discounted(plain["word_discounts"], counts) / (plain["tokens"] + 1), plain["unknown"]))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, (ids, keys, docs) in enumerate(_blocks(batches)):
             block = (TaskContext.get().partitionId() << 32) + number
-            word, pair = _classes(keys, docs, plain["frequent"])
+            before, word = _codes(keys, docs, plain["frequent"])
+            pair = _pair(before, word)
             n = len(ids)
-            # What needs no table: frequent words and frequent pairs.
-            own = word < size
-            base = np.where(own, np.log10(np.append(plain["frequent_counts"], 0)[word] + 1), 0) - base_total
-            counts = _look_up(pair, plain["common"], plain["common_counts"])
-            near = counts > 0
-            local = np.bincount(docs[near], pair_scores(pair[near], counts[near]), n)
-            rows = [(-1 - block, block, 0, ids, [], np.bincount(docs, minlength=n), [], np.bincount(docs[own], minlength=n), np.bincount(docs, base, n), local)]
-            for kind, wanted, left in ((1, keys.view(np.int64), ~own), (2, pair, ~near)):
-                wanted, doc = wanted[left], docs[left]
-                order = np.lexsort((doc, wanted))
-                wanted, doc = wanted[order], doc[order]
-                first = np.flatnonzero(np.diff(wanted, prepend=wanted[0] - 1)) if len(wanted) else order
-                lengths = np.diff(np.append(first, len(wanted)))
-                part = _part(wanted[first], parts)
-                for p in range(parts):
-                    mine = part == p
-                    if mine.any():
-                        rows.append((p, block, kind, [], wanted[first][mine], lengths[mine], doc[np.repeat(mine, lengths)], [], [], []))
+            # What needs no table: frequent words, as such and as contexts, and frequent pairs.
+            own, led = word < size, before < size
+            place = lambda codes, among: np.where(among, codes, 0).astype(np.int64)
+            base = np.where(own, np.log10(plain["frequent_counts"][place(word, own)] + 1), 0) - base_total
+            gain = _look_up(pair, plain["common"], plain["common_gains"])
+            near = np.isin(pair, plain["common"])
+            local = np.where(own, plain["alone"][place(word, own)], 0) + np.where(led, plain["backoff"][place(before, led)], 0) + gain
+            rows = [(-1 - block, block, 0, ids, [], np.bincount(docs, minlength=n), [], np.bincount(docs[own], minlength=n), np.bincount(docs, base, n), np.bincount(docs, local, n))]
+            for kind, wanted, owner, left in ((1, keys, keys, ~own), (2, pair, np.where(led, pair, before), ~near)):
+                # Keys in the order of the first document that holds them, as equal neighbours compress well.
+                doc = docs[left]
+                wanted, first, at = np.unique(wanted[left], return_index=True, return_inverse=True)
+                part = _part(owner[left][first], parts)
+                order = np.lexsort((first, part))
+                rank = np.empty_like(order)
+                rank[order] = np.arange(len(order))
+                doc = doc[np.argsort(rank[at], kind="stable")]
+                lengths = np.bincount(at, minlength=len(order))[order]
+                wanted, ends = wanted[order].view(np.int64), np.append(0, np.cumsum(lengths))
+                cuts = np.searchsorted(part[order], np.arange(parts + 1))
+                for p, (i, j) in enumerate(zip(cuts[:-1], cuts[1:])):
+                    if i < j:
+                        rows.append((p, block, kind, [], wanted[i:j], lengths[i:j], doc[ends[i] : ends[j]], [], [], []))
             schema = (pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.list_(pa.int64()), pa.list_(pa.float64()), pa.list_(pa.float64()))
             names = ["part", "block", "kind", "docs", "keys", "lengths", "at", "known", "base", "score"]
             for row in rows:
@@ -244,8 +333,7 @@ def score(docs: DataFrame, model: KatzModel) -> DataFrame:
     answer_schema = "block long, docs array<long>, tokens array<int>, known array<long>, base array<double>, score array<double>"
 
     def answer(asked: pa.Table, tables: pa.Table) -> pa.Table:
-        numbers = lambda c, i: tables[c][i].values.to_numpy()
-        known_tables = {tables["kind"][i].as_py(): (numbers("keys", i), numbers("counts", i)) for i in range(len(tables))}
+        known = plain["weigh"](tables) if len(tables) else {}
         out = {name: [] for name in ("block", "docs", "tokens", "known", "base", "score")}
         for i in range(len(asked)):
             row = lambda c: asked[c][i].values.to_numpy(zero_copy_only=False)
@@ -253,13 +341,14 @@ def score(docs: DataFrame, model: KatzModel) -> DataFrame:
             if kind == 0:
                 values = (row("docs"), row("lengths"), row("known"), row("base"), row("score"))
             else:
-                keys, at, lengths = row("keys"), row("at"), row("lengths")
-                counts = _look_up(keys, *known_tables.get(kind, (keys[:0], keys[:0])))
+                keys, at, lengths = row("keys").view(U64), row("at"), row("lengths")
+                table, *columns = known.get(kind, (keys[:0], keys[:0], keys[:0])[: 4 - kind])
                 add = lambda v: np.bincount(at, np.repeat(v, lengths))
                 if kind == 1:
-                    values = ([], [], add(counts > 0).astype(np.int64), add(np.log10(counts + 1)), add(rare_scores(counts)))
+                    counts, backoff = (_look_up(keys, table, c) for c in columns)
+                    values = ([], [], add(counts > 0).astype(np.int64), add(np.log10(counts + 1)), add(word_scores(counts) + backoff))
                 else:
-                    values = ([], [], [], [], add(pair_scores(keys, counts)))
+                    values = ([], [], [], [], add(_look_up(keys, table, *columns)))
             for name, value in zip(out, (asked["block"][i].as_py(), *values)):
                 out[name].append(value)
         types = (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int64()), pa.list_(pa.float64()), pa.list_(pa.float64()))
@@ -275,7 +364,7 @@ def score(docs: DataFrame, model: KatzModel) -> DataFrame:
             return sums
         return pa.table({"doc_id": _flat(table["docs"]), "n_tokens": total("tokens").astype(np.int64), "n_known": total("known").astype(np.int64), "base_score": total("base"), "score": total("score")})
 
-    tables = model.words.withColumn("kind", F.lit(1)).union(model.pairs.withColumn("kind", F.lit(2))).withColumn("part", F.col("part").cast("long"))
+    tables = model.pairs.withColumn("part", F.col("part").cast("long"))
     asked = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text").mapInArrow(ask, ASK_SCHEMA)
     answers = asked.groupBy("part").cogroup(tables.groupBy("part")).applyInArrow(answer, answer_schema)
     sums = answers.groupBy("block").applyInArrow(gather, "doc_id long, n_tokens long, n_known long, base_score double, score double")

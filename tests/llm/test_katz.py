@@ -1,4 +1,4 @@
-"""The language model: exact sums, agreement with a plain evaluation, and gain on unseen text."""
+"""The language model: agreement with a plain evaluation whose sums are exact, and gain on unseen text."""
 
 import math
 import os
@@ -23,22 +23,41 @@ def made_up_docs(spark, n=300):
     return spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
 
 
-def test_probabilities_after_every_context_sum_to_one(spark):
-    model = katz.fit(made_up_docs(spark))
-    size = len(model.frequent)
-    pairs = {}
-    for row in model.pairs.collect():
-        pairs.update(zip(row["keys"], row["counts"]))
-    sums = np.zeros(size + 2)
-    for context in range(size + 2):
-        for word in range(size + 1):
-            count = pairs.get(context * (size + 2) + word, 0)
-            factor = model.pair_discounts[min(count, katz.DISCOUNTED + 1)]
-            sums[context] += count * factor / model.contexts[context] if count else model.backoff[context] * model.alone[word]
-    assert np.allclose(sums, 1)
-    rare = [c for row in model.words.collect() for k, c in zip(row["keys"], row["counts"]) if np.int64(k).astype(np.uint64) not in set(model.frequent.tolist())]
-    known = sum(c * model.word_discounts[min(c, katz.DISCOUNTED + 1)] for c in rare) / model.rare_total
-    assert math.isclose(known + model.unknown, 1) and model.unknown > 0
+def plain_model(texts):
+    """Probability of any word after any other, by plain counts; None ends a text and START stands before it."""
+    texts = [tokens(t) for t in texts]
+    words = Counter(w for t in texts for w in t)
+    pairs = Counter(p for t in texts for p in zip(["START", *t], t))
+    factors = lambda counts: katz.discounts([sum(n == r for n in counts.values()) for r in range(1, katz.DISCOUNTED + 2)])
+    less = lambda n, factor: n * factor[min(n, katz.DISCOUNTED + 1)]
+    of_words, of_pairs = factors(words), factors(pairs)
+    alone = {w: less(n, of_words) / (words.total() + 1) for w, n in words.items()}
+    unknown = 1 - sum(alone.values())
+    after = {}
+    for (h, w), n in pairs.items():
+        after.setdefault(h, {})[w] = n
+
+    def probability(h, w):
+        seen = after.get(h, {})
+        total, kept = sum(seen.values()), sum(less(n, of_pairs) for n in seen.values())
+        total += kept >= total
+        if w in seen:
+            return less(seen[w], of_pairs) / total
+        return (1 - kept / total) / (1 - sum(alone[v] for v in seen)) * alone.get(w, unknown)
+
+    return words, after, probability
+
+
+def test_every_word_has_pairs_of_its_own(spark):
+    docs = made_up_docs(spark).union(spark.createDataFrame([(1000 + i, "always together") for i in range(9)], "doc_id long, text string"))
+    train = docs.where("doc_id % 3 <> 0")
+    words, after, probability = plain_model([r.text for r in train.collect()])
+    for h in [*after][::40] + ["START", "always", "never seen"]:
+        assert math.isclose(sum(probability(h, w) for w in [*words, "never seen"]), 1)
+    texts = {r.doc_id: tokens(r.text) for r in docs.collect()}
+    for r in katz.score(docs, katz.fit(train)).collect():
+        own = texts[r.doc_id]
+        assert math.isclose(r.score, sum(math.log10(probability(h, w)) for h, w in zip(["START", *own], own)), rel_tol=1e-9)
 
 
 def test_base_score_counts_and_odd_rows(spark):
