@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+# How the digits of card numbers are grouped: unbroken or with single spaces or hyphens.
+_CARDS = ["[0-9]{13,19}", *("[ -]".join(f"[0-9]{{{n}}}" for n in sizes) for sizes in ((4, 4, 4, 4), (4, 4, 4, 4, 3), (4, 6, 5), (4, 6, 4), (4, 3, 3, 3), (6, 13)))]
+# Groups of four can hold a card anywhere; three digits after them belong to it or are a security code.
+_FOURS = r"[0-9]{4}(?:[ -][0-9]{4}(?![0-9]|[ -][0-9]{6}[ -])){3,}(?:[ -][0-9]{3}(?![0-9]|[ .-][0-9]{3}))?"
 # What is looked for, in order of precedence where two formats begin at the same place.
 FORMATS = {
     "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
@@ -24,7 +28,7 @@ FORMATS = {
     "ip": rf"(?<![0-9.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?[0-9])",
     "date": r"(?<![0-9./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}\.[0-9]{2}\.[0-9]{4}|[0-9]{2}/[0-9]{2}/[0-9]{4})(?![./-]?[0-9])",
     "phone": r"\+[0-9]{1,3} ?\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}(?![0-9])|(?<![0-9-])[0-9]{3}-[0-9]{3}-[0-9]{4}(?![0-9-])",
-    "card": r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])",
+    "card": rf"(?<![0-9])(?:{_FOURS}|{'|'.join(_CARDS)})(?![0-9])",
 }
 ANY_FORMAT = "|".join(f"(?:{p})" for p in FORMATS.values())
 
@@ -113,10 +117,18 @@ def _phone(value: Column, key: str) -> Column:
 
 
 def _card(value: Column, key: str) -> Column:
+    """Replace each valid card number among the digit groups of ``value``."""
     digits = lambda c: F.regexp_replace(c, "[ -]", "")
-    body = permute_text(value.substr(F.lit(1), F.length(value) - 1), key)
-    check = F.filter(F.sequence(F.lit(0), F.lit(9)), lambda d: F.call_function("luhn_check", F.concat(digits(body), d.cast("string"))))
-    return F.when(F.call_function("luhn_check", digits(value)), F.concat(body, F.get(check, F.lit(0)).cast("string")))
+
+    def other(card: Column) -> Column:
+        body = permute_text(card.substr(F.lit(1), F.length(card) - 1), key)
+        check = F.filter(F.sequence(F.lit(0), F.lit(9)), lambda d: F.call_function("luhn_check", F.concat(digits(body), d.cast("string"))))
+        return F.concat(body, F.get(check, F.lit(0)).cast("string"))
+
+    # Looking ahead finds groupings that overlap.
+    every = F.concat(*(F.regexp_extract_all(value, F.lit(rf"(?<![0-9])(?=({p})(?![0-9]))"), F.lit(1)) for p in _CARDS))
+    valid = F.filter(every, lambda c: F.call_function("luhn_check", digits(c)))
+    return F.aggregate(valid, value, lambda text, card: F.replace(text, card, other(card)))
 
 
 _REPLACE: dict[str, Callable[[Column, str], Column]] = {"email": _email, "secret": _secret, "ip": _ip, "date": _date, "phone": _phone, "card": _card}
@@ -135,7 +147,7 @@ def pseudonym(value: Column, key: str) -> Column:
 def pseudonymise(docs: DataFrame, key: str, column: str = "text") -> DataFrame:
     """Replace personal data in ``column``; all other columns and rows stay as they are.
 
-    Adds ``n_pseudonyms``, the number of values replaced.  Null texts stay null.
+    Adds ``n_pseudonyms``, the number of values replaced (cards with only a space between them can count as one).  Null texts stay null.
     """
     text = F.col(column)
     found = F.when(text.rlike(ANY_FORMAT), F.regexp_extract_all(text, F.lit(ANY_FORMAT), F.lit(0))).otherwise(F.array().cast("array<string>"))

@@ -33,6 +33,14 @@ def test_invalid_values_and_odd_texts_stay(spark):
     assert rewritten(spark, [CARD])[0][0] != CARD and rewritten(spark, [f"{MAIL} {MAIL}"])[0][1] == 2
 
 
+def test_cards_next_to_other_numbers(spark):
+    plain, spaced, short = "4111111111111111", "4111 1111 1111 1111", "3782 822463 10005"
+    texts = [f"{plain} 12/27", f"{spaced} 123", f"order 12 {plain}", f"1234 {spaced}", f"{spaced} {short}", f"{short} 1234"]
+    for text, (new, n) in zip(texts, rewritten(spark, texts)):
+        assert n and len(new) == len(text) and not any(card in new for card in (plain, spaced, short))
+    assert [new[-6:] for new, _ in rewritten(spark, texts[:1])] == [" 12/27"]
+
+
 def test_networks_are_permutations(spark):
     numbers = spark.range(189 * 7).select(permute_number(F.col("id"), "k", 189, 7).alias("x")).distinct()
     assert [r.x for r in numbers.orderBy("x").collect()] == list(range(189 * 7))
