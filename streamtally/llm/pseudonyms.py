@@ -21,13 +21,16 @@ _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 _CARDS = ["[0-9]{13,19}", *("[ -]".join(f"[0-9]{{{n}}}" for n in sizes) for sizes in ((4, 4, 4, 4), (4, 4, 4, 4, 3), (4, 6, 5), (4, 6, 4), (4, 3, 3, 3), (6, 13)))]
 # Groups of four can hold a card anywhere; three digits after them belong to it or are a security code.
 _FOURS = r"[0-9]{4}(?:[ -][0-9]{4}(?![0-9]|[ -][0-9]{6}[ -])){3,}(?:[ -][0-9]{3}(?![0-9]|[ .-][0-9]{3}))?"
+# Ten digits with or without a country code, or 8 to 15 digits after a plus sign in any grouping.
+_TEN = r"(?:\([0-9]{3}\)[ .-]?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![.-]?[0-9])"
+_PHONE = rf"\+[0-9]{{1,3}}[ .-]?{_TEN}|\+1[0-9]{{10}}(?![0-9])|\+[0-9](?:[ ./-]?\(?[0-9]\)?){{7,14}}(?![0-9])|(?<![0-9-])(?<![0-9]\.)(?:1[ .-])?{_TEN}"
 # What is looked for, in order of precedence where two formats begin at the same place.
 FORMATS = {
     "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "secret": r"(?<![A-Za-z0-9])(?:[0-9a-f]{32,64}|AKIA[0-9A-Z]{16})(?![A-Za-z0-9])|(?<=password=)[A-Za-z0-9]+",
     "ip": rf"(?<![0-9.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?[0-9])",
     "date": r"(?<![0-9./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}\.[0-9]{2}\.[0-9]{4}|[0-9]{2}/[0-9]{2}/[0-9]{4})(?![./-]?[0-9])",
-    "phone": r"\+[0-9]{1,3} ?\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}(?![0-9])|(?<![0-9-])[0-9]{3}-[0-9]{3}-[0-9]{4}(?![0-9-])",
+    "phone": _PHONE,
     "card": rf"(?<![0-9])(?:{_FOURS}|{'|'.join(_CARDS)})(?![0-9])",
 }
 ANY_FORMAT = "|".join(f"(?:{p})" for p in FORMATS.values())
@@ -112,7 +115,7 @@ def _date(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    country = F.regexp_extract(value, r"^\+[0-9]+ ?", 0)
+    country = F.regexp_extract(value, r"^(?:\+(?:[17]|[0-9]{1,3}(?![0-9])|[0-9]{2})|1(?=[ .-])) ?", 0)
     return F.concat(country, permute_text(value.substr(F.length(country) + 1, F.length(value)), key))
 
 

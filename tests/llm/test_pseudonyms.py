@@ -41,6 +41,13 @@ def test_cards_next_to_other_numbers(spark):
     assert [new[-6:] for new, _ in rewritten(spark, texts[:1])] == [" 12/27"]
 
 
+def test_phone_layouts(spark):
+    phones = ["(555) 123-4567", "+1-555-123-4567", "555.123.4567", "+44 20 7946 0958", "+442079460958", "+49 (0)30 1234567", "1-555-123-4567", "+15551234567", "555 123 4567"]
+    for phone, (new, n) in zip(phones, rewritten(spark, [f"call {p}, please" for p in phones])):
+        assert n == 1 and phone not in new and re.sub("[0-9]", "0", new) == re.sub("[0-9]", "0", f"call {phone}, please")
+    assert rewritten(spark, ["+12 34", "12-555-123-4567-8"]) == [("+12 34", 0), ("12-555-123-4567-8", 0)]
+
+
 def test_networks_are_permutations(spark):
     numbers = spark.range(189 * 7).select(permute_number(F.col("id"), "k", 189, 7).alias("x")).distinct()
     assert [r.x for r in numbers.orderBy("x").collect()] == list(range(189 * 7))
