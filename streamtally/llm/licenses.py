@@ -1,9 +1,13 @@
 """License notices in documents, by an exact set-similarity join.
 
-A notice template is the set of its words, and a line of a document matches when it holds at least 80 % of them.
-The join orders words from rare to frequent over all documents, so only lines that share one of a template's
-rarest words are compared (prefix filter), and only if the line has enough template words (length filter) and enough
-of them can still follow the shared one (positional filter).  No matching line is missed.
+A notice template is the set of its words, and a block of a document matches when it holds at least 80 % of them.
+Every line is a block, and so is every line with the words that follow it in its paragraph, as far as a notice that
+begins in the line can reach; so wrapped notices match too.  Many templates differ in one word: a match is
+dropped when a better one of the same line explains all its words.
+
+The join orders words from rare to frequent over all documents, so only blocks that share one of a template's
+rarest words are compared (prefix filter), and only if the block has enough template words (length filter) and enough
+of them can still follow the shared one (positional filter).  No matching block is missed.
 """
 
 from __future__ import annotations
@@ -13,7 +17,7 @@ from pyspark.sql import functions as F
 
 from streamtally.llm.tables import written
 
-CONTAINMENT = 80  # percent of a template's words that a line must hold
+CONTAINMENT = 80  # percent of a template's words that a block must hold
 
 # Phrases that count wherever their words follow each other, and their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -37,6 +41,8 @@ TEMPLATES = {
     "this work is dedicated to the public domain": "public-domain",
 }
 
+REACH = max(len(t.split()) for t in TEMPLATES)
+
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -62,14 +68,30 @@ def places(found: str, phrase: str) -> Column:
     return F.when(every, F.filter(F.sequence(F.lit(0), F.size(found) - 1), here)).otherwise(F.array().cast("array<int>"))
 
 
+def _blocks(text: Column, known: Column) -> Column:
+    """For each line of a paragraph its template words, and those of the line with what follows it."""
+
+    def both(lines: Column) -> Column:
+        def block(line: Column, i: Column) -> Column:
+            follow = F.slice(F.flatten(F.transform(F.slice(lines, i + 2, REACH), lambda x: F.slice(x, 1, REACH))), 1, REACH)
+            return F.array(F.array_intersect(line, known), F.array_intersect(F.concat(line, follow), known))
+
+        return F.transform(lines, block)
+
+    # As a variable of a function the words are only looked for once.  Lines without words are left out.
+    split = F.filter(F.transform(F.split(text, "\n"), words), lambda x: F.size(x) > 0)
+    return F.flatten(F.transform(F.array(split), both))
+
+
 def template_matches(docs: DataFrame) -> DataFrame:
-    """Lines that hold enough of a template: ``doc_id``, ``line``, ``label`` and ``containment``."""
+    """Best matches of lines with templates: ``doc_id``, ``label`` and ``containment``."""
     texts = {tuple(sorted(set(t.split()))): label for t, label in TEMPLATES.items()}
     known = F.array(*(F.lit(w) for w in sorted({w for t in texts for w in t})))
     needed = lambda n: -(-n * CONTAINMENT // 100)
     least = min(needed(len(t)) for t in texts)
-    lines = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    lines = written(lines.select("doc_id", "line", F.array_intersect(words("text"), known).alias("words")).where(F.size("words") >= least), "lines")
+    paragraphs = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", r"\n[ \t\r]*\n")).alias("paragraph", "text"))
+    lines = paragraphs.select("doc_id", "paragraph", F.posexplode(_blocks(F.col("text"), known)).alias("line", "blocks")).where(F.size(F.get("blocks", F.lit(1))) >= least)
+    lines = written(lines.select("doc_id", F.struct("paragraph", "line").alias("line"), F.posexplode("blocks").alias("wide", "words")).where(F.size("words") >= least), "lines")
     # At most as many rows as the templates have words.
     counts = {r[0]: r[1] for r in lines.select(F.explode("words").alias("word")).groupBy("word").count().collect()}
     order = sorted({w for t in texts for w in t}, key=lambda w: (counts.get(w, 0), w))
@@ -80,17 +102,26 @@ def template_matches(docs: DataFrame) -> DataFrame:
         of = sorted(rank[w] for w in text)
         rows += [(of[i], i, of, needed(len(of)), label) for i in range(len(of) - needed(len(of)) + 1)]
     prefixes = docs.sparkSession.createDataFrame(rows, "rank int, place int, template array<int>, needed int, label string")
-    ranked = lines.select("doc_id", "line", F.array_sort(F.transform("words", lambda w: ranks[w])).alias("ranks"))
-    found = ranked.select("doc_id", "line", "ranks", F.posexplode("ranks").alias("at", "rank")).join(F.broadcast(prefixes), "rank")
+    ranked = lines.select("doc_id", "line", "wide", F.array_sort(F.transform("words", lambda w: ranks[w])).alias("ranks"))
+    found = ranked.select("doc_id", "line", "wide", "ranks", F.posexplode("ranks").alias("at", "rank")).join(F.broadcast(prefixes), "rank")
     follow = F.least(F.size("ranks") - F.col("at"), F.size("template") - F.col("place"))
-    common = F.size(F.array_intersect("ranks", "template"))
-    return (
+    common = F.array_intersect("ranks", "template")
+    matches = (
         found.where((F.size("ranks") >= F.col("needed")) & (follow >= F.col("needed")))
-        .where(common >= F.col("needed"))
-        .select("doc_id", "line", "label", (common / F.size("template")).alias("containment"))
-        .distinct()
+        .select("doc_id", "line", "wide", "label", "needed", common.alias("common"), (F.size(common) / F.size("template")).alias("containment"))
+        .where(F.size("common") >= F.col("needed"))
     )
 
+    def better(x: Column, y: Column) -> Column:
+        """Whether ``y`` holds more of its template, or within one block as much of a longer one, and all that ``x`` holds."""
+        longer = (y["wide"] == x["wide"]) & (y["containment"] == x["containment"]) & (F.size(y["common"]) > F.size(x["common"]))
+        return ((y["containment"] > x["containment"]) | longer) & (F.size(F.array_except(x["common"], y["common"])) == 0)
+
+    # A line has at most two matches with each template.
+    of_line = matches.groupBy("doc_id", "line").agg(F.collect_set(F.struct("wide", "label", "common", "containment")).alias("all"))
+    best = F.filter("all", lambda x: ~F.exists("all", lambda y: better(x, y)))
+    return of_line.select("doc_id", F.explode(best).alias("x")).select("doc_id", "x.label", "x.containment").distinct()
+
 
 def license_scan(docs: DataFrame) -> DataFrame:
     """Find license phrases and notices in whole texts (``doc_id``, ``text``; null: empty).
@@ -98,7 +129,7 @@ def license_scan(docs: DataFrame) -> DataFrame:
     Returns for every row ``doc_id``, ``n_words``, ``n_base`` (places of all phrases), ``first_word`` and
     ``last_word`` (smallest and largest word index where one begins, else null), ``base_labels``, ``labels`` (also those of matching
     notices; distinct, sorted, joined by commas) and ``score``: 1 with a phrase, else the largest share of a
-    notice that a line holds, 0 without any.
+    notice that a line, or one with those after it, holds, 0 without any.
     """
     read = docs.select("doc_id", words(F.coalesce("text", F.lit(""))).alias("words"))
     read = read.select("doc_id", F.size("words").cast("long").alias("n_words"), *(places("words", p).alias(label) for p, label in PHRASES.items()))

@@ -20,13 +20,21 @@ def plain_scan(text):
         at = [i for i in range(len(found)) if found[i : i + len(p)] == p]
         starts += at
         base |= {label} if at else set()
-    for line in (text or "").split("\n"):
-        have = set(words(line))
-        for template, label in TEMPLATES.items():
-            want = set(template.split())
-            if 100 * len(have & want) >= CONTAINMENT * len(want):
-                labels.add(label)
-                best = max(best, len(have & want) / len(want))
+    for paragraph in re.split(r"\n[ \t\r]*\n", text or ""):
+        lines = [w for line in paragraph.split("\n") if (w := words(line))]
+        for i, line in enumerate(lines):
+            reach = max(len(t.split()) for t in TEMPLATES)
+            matches = []
+            for wide, block in enumerate((line, line + [w for x in lines[i + 1 :] for w in x][:reach])):
+                for template, label in TEMPLATES.items():
+                    want = set(template.split())
+                    held = want & set(block)
+                    if 100 * len(held) >= CONTAINMENT * len(want):
+                        matches.append((len(held) / len(want), held, wide, label))
+            for share, held, wide, label in matches:
+                if not any(held <= h and (s > share or (s == share and w == wide and len(h) > len(held))) for s, h, w, _ in matches):
+                    labels.add(label)
+                    best = max(best, share)
     score = 1.0 if starts else best
     return (len(found), len(starts), min(starts, default=None), max(starts, default=None), ",".join(sorted(base)), ",".join(sorted(base | labels)), score)
 
@@ -43,6 +51,19 @@ def test_whole_documents(spark):
     check(spark.read.parquet(os.environ["TEST_DATA_DIR"] + "/sf0.01/documents.parquet"))
 
 
+def test_similar_and_wrapped_notices(spark):
+    cases = {
+        "Licensed under CC BY-NC 4.0.": "cc-by,cc-by-nc-4.0",
+        "Licensed under CC BY 4.0.": "cc-by,cc-by-4.0",
+        "Licensed under CC BY 4.0.\nLicensed under CC BY-NC 4.0.": "cc-by,cc-by-4.0,cc-by-nc-4.0",
+        "This work is licensed under the GNU General Public License version\n2": "gpl,gpl-2.0",
+        "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that": "bsd",
+        "Released under the MIT license or licensed under the Apache License, Version 2.0": "apache-2.0,mit",
+    }
+    docs = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    assert [r.labels for r in license_scan(docs).orderBy("doc_id").collect()] == list(cases.values())
+
+
 def test_odd_texts(spark):
     texts = [None, "", "CC BY CC by cc-by", "All rights\nreserved.", "general, public! license", "MIT license, released under THE", "ccby 3", "é " * 30_000 + "licensed under cc by nc 4.0"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
