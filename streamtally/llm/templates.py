@@ -2,8 +2,9 @@
 
 A benchmark question that was given other numbers, names or units still has its template: the
 same words with typed placeholders for what changed.  Documents and benchmark items are both
-turned into templates, runs of template tokens are hashed and joined, and a match counts when
-its slots are consistent, that is, when what was equal in the item is equal in the document.
+turned into templates, and runs of template tokens are hashed and joined.  A run matches when
+its slots are consistent, that is, when what was equal in the item is equal in the document.  One such run can be
+a common turn of phrase, so a document only counts when runs in the order of the item cover most of the item.
 
 * A number is a word of digits, with inner points, commas, colons and slashes.
 * A unit is a known unit of measure right after a number.
@@ -23,6 +24,8 @@ from streamtally.llm.wordhash import U64, byte_class, hash_spans, mix, small_bat
 
 WINDOW = 8  # template tokens compared at a time
 SHORTEST = 5  # items of fewer tokens say too little to identify them
+BAND = 16  # words that can be added or left out between runs
+COVERED = 50  # percent of an item's runs that a document must hold in sequence
 SLOTS = 1 << 22  # bits of the filter of benchmark windows that every task holds
 
 # Units of measure and currencies that can follow a number.
@@ -102,7 +105,7 @@ def _windows(size: int, whole: bool, wanted: np.ndarray | None):
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Documents that hold the template of a benchmark item, or of a part of it.
+    """Documents that hold the template of a benchmark item, or most of it.
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and ``text``.  Returns a row for each
     matching document: ``doc_id``, ``n_windows`` (its matching runs of eight template tokens) and
@@ -120,7 +123,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         if len(slots):
             wanted = np.zeros(SLOTS, dtype=bool)
             wanted[slots.to_numpy()] = True
-            item = windows.select("window", F.col("id").alias("item_id"), F.col("slots").alias("item_slots")).distinct()
+            item = windows.select("window", F.col("id").alias("item_id"), F.col("slots").alias("item_slots"), F.col("place").alias("item_place")).distinct()
+            item = item.join(item.groupBy("item_id").agg(F.countDistinct("item_place").alias("n_item")), "item_id")
             found.append(texts.mapInArrow(_windows(size, False, wanted), WINDOW_SCHEMA).join(item, "window"))
     if not found:
         return texts.limit(0).select(F.col("id").cast("long").alias("doc_id"), F.lit(0).cast("long").alias("n_windows"), F.array().cast("array<long>").alias("item_ids"))
@@ -129,8 +133,13 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         matches = matches.union(more)
     # The slots of the item determine those of the document.
     consistent = F.size(F.array_distinct(F.arrays_zip("item_slots", "slots"))) == F.size(F.array_distinct("item_slots"))
+    # Runs that follow each other as in the item lie at about the same distance from it; every distance is in two bands.
+    band = F.floor((F.col("place") - F.col("item_place")) / BAND)
+    near = matches.where(consistent).select("id", "item_id", "size", "place", "item_place", "n_item", F.explode(F.array(band, band + 1)).alias("band"))
+    held = near.groupBy("id", "item_id", "size", "band").agg(F.countDistinct("item_place").alias("n"), F.first("n_item").alias("n_item"), F.collect_set("place").alias("places"))
     return (
-        matches.where(consistent)
+        held.where(F.col("n") * 100 >= F.col("n_item") * COVERED)
+        .select("id", "item_id", "size", F.explode("places").alias("place"))
         .groupBy(F.col("id").alias("doc_id"))
         .agg(F.countDistinct("size", "place").alias("n_windows"), F.sort_array(F.collect_set("item_id")).cast("array<long>").alias("item_ids"))
     )

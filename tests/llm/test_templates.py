@@ -21,6 +21,12 @@ def test_changed_slots_match_if_they_are_consistent(spark):
     assert set(found(spark, [repeated.replace("Anna", "Boris"), repeated.replace("Anna", "Boris", 1)], [repeated])) == {0}
 
 
+def test_a_common_turn_of_phrase_is_no_match(spark):
+    item = "Read this: the poet John Smith was born in London in 1950. Which of the prizes that he won later in life did he give back, and what reason did he state?"
+    other = "Yesterday we heard that the poet Mary Jones was born in Paris in 1920 and never left"
+    assert found(spark, [other, item, item.replace("John Smith", "Mary Jones").replace("prizes", "many prizes")], [item]) == {1: [7], 2: [7]}
+
+
 def test_short_items_odd_rows_and_empty_tables(spark):
     items = ["red cats like warm milk", "of the", None, "", ITEM, ITEM]
     assert found(spark, ["Red cats like warm milk", "red cats like cold milk", "of the", f"{ITEM} {ITEM}"], items) == {0: [7], 3: [11, 12]}
