@@ -5,7 +5,7 @@ single pass finds the run with the largest sum: the region that is dense in text
 (Pasternack and Roth, "Extracting article text from the web with maximum subsequence segmentation",
 2009).  The weights are learned from pages that mark their own content with an ``article`` or
 ``main`` element: a tag costs the more, the more often it stands outside of content.  Elements that
-are never part of an article, such as menus, forms and adverts, are taken out before.
+are never part of an article, such as menus, forms and adverts, are taken out before, unless they wrap the content.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -61,10 +62,20 @@ def tokens(page: str) -> list[tuple[str, str]]:
             open_at.setdefault(name[1:], []).append(i)
         elif name and name not in _VOID and open_at.get(name):
             closed[i] = open_at[name].pop()
+    # Words and content elements before each token.
+    words = [0, *accumulate(0 if name else len(text.split()) for name, text in found)]
+    marks = [0, *accumulate(name in CONTENT for name, _ in found)]
+
+    def wraps(i: int) -> bool:
+        """Whether an element holds all marked content or, on a page without any, most of the words."""
+        sums = marks if marks[-1] else words
+        held = sums[closed[i]] - sums[i]
+        return held == marks[-1] if marks[-1] else 2 * held > words[-1]
+
     out, i = [], 0
     while i < len(found):
         name, rest = found[i]
-        if name and name[0] != "/" and name not in CONTENT and name != "body" and name != "html" and closed[i] and (name in OUTSIDE or _MARK.search(rest)):
+        if name and name[0] != "/" and name not in CONTENT and name != "body" and name != "html" and closed[i] and (name in OUTSIDE or _MARK.search(rest)) and not wraps(i):
             out.append((GAP, ""))
             i = closed[i]
         else:

@@ -32,3 +32,13 @@ def test_everything_else_is_left_out(spark):
     for odd in (None, "", "<", "<p", "<div></div>", "<!-- a"):
         assert main_text(odd, weights) in ("", "<")
     assert main_text("just text", weights) == "just text" and len(main_text("<p>" + "a " * 500_000, weights)) == 999_999
+
+
+def test_wrappers_around_the_content_stay():
+    words = ("word " * 30).strip()
+    for inner in (f"<p>{words}</p>", f"<article><p>{words}</p></article>"):
+        for wrapper in ("form", 'div class="content with-sidebar"'):
+            page = f"<body><{wrapper}><nav>Home</nav>{inner}<aside>more</aside></{wrapper.split()[0]}></body>"
+            assert main_text(page, {}) == words
+    comments = f'<section class="comments"><p>{words} {words}</p></section>'
+    assert main_text(f"<body><article><p>{words}</p></article>{comments}</body>", {}) == words
