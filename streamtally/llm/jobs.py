@@ -6,12 +6,13 @@ text), ``embeddings`` (vec_id, embedding) and ``pages`` (page_id, url, html) as
 
 from __future__ import annotations
 
+import os
 import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtally.llm import article, katz, nearest, packing, toxicity
+from streamtally.llm import article, katz, nearest, packing, slack, toxicity, whitening
 from streamtally.llm.licenses import license_scan
 from streamtally.llm.near_duplicates import near_duplicates
 from streamtally.llm.pseudonyms import pseudonymise
@@ -98,3 +99,18 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").select("doc_id", "text")
     scored = docs.withColumn("score", toxicity.toxicity("text", toxicity_model(docs, table(spark, folder, "labels"))))
     return scored.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def packed_windows(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """All documents packed into sequences of 1,024 tokens, each piece with the checksum of its ids.
+
+    ``tokenizer`` is a tokenizer file; by default that of 50,000 byte-level tokens in the folder ``TOKENIZER_DIR``.
+    """
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = slack.pack(table(spark, folder, "documents"), path)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector on the 32 leading components of all vectors."""
+    return whitening.whiten(table(spark, folder, "embeddings"))
