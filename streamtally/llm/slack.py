@@ -16,7 +16,6 @@ does not depend on the size of the table.
 
 from __future__ import annotations
 
-import os
 import re
 from array import array
 from collections import Counter
@@ -31,13 +30,12 @@ from pyspark.sql import functions as F
 from streamtally.llm.wordhash import small_batches
 
 BLOCK_TOKENS = 1 << 22  # that a task packs together
-REMEMBERED_WORDS = 400_000
 
 SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
-# A byte-level tokenizer never joins a space to what stands before it, except in a run of white space.
-_SPACES = re.compile(r"\s \s|\s \Z")
-_CUT = re.compile(r"(?<=[!-~\w])(?= [!-~\w])")
+# Where byte-level tokenizers split a text into words.
+WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_LONG_SPACE = re.compile(r"\s{1000}")
 
 
 def fullest(counts: Mapping[int, int], room: int) -> dict[int, int]:
@@ -105,30 +103,30 @@ def pack_lengths(tokens: Sequence[int], window: int) -> list[tuple[int, int, int
 
 
 @lru_cache(maxsize=1)
-def _tokenizer(path: str):
-    """A tokenizer, and the ids of words that this process has met."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+def _encoders(path: str):
+    """The tokenizer of a file, and a faster one with the same vocabulary."""
+    from tiktoken import Encoding
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-    return tokenizer, {}
+    # Vocabulary files write each byte as a printable character: itself, or the next one from U+0100 on.
+    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in plain]
+    byte = {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(others)}
+    ranks = {bytes(byte[c] for c in token): i for token, i in tokenizer.get_vocab(with_added_tokens=False).items()}
+    return tokenizer, Encoding("bytes", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
 
 
 def token_ids(texts: Sequence[str | None], path: str) -> list[bytes]:
     """The ids of whole texts as unsigned little-endian 32-bit numbers; null counts as empty.
 
-    ``path`` is a byte-level tokenizer file.  Texts are cut before words, which does not change their
-    ids, and words met before are looked up, as encoding takes most of the time.
+    ``path`` is a byte-level tokenizer file whose merges are in the order of their ids.  Its own encoder takes
+    five times as long as the one used here, which in turn can't take very long runs of white space.
     """
-    tokenizer, known = _tokenizer(path)
-    words = [_CUT.split(text) if _SPACES.search(text) else text.replace(" ", "\0 ").split("\0") if "\0" not in text else [text] for text in (t or "" for t in texts)]
-    if len(known) > REMEMBERED_WORDS:
-        known.clear()
-    new = list({word for text in words for word in text} - known.keys())
-    for word, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-        known[word] = array("I", found.ids).tobytes()
-    return [b"".join(map(known.__getitem__, text)) for text in words]
+    plain, fast = _encoders(path)
+    encode = lambda text: plain.encode(text, add_special_tokens=False).ids if _LONG_SPACE.search(text) else fast.encode_ordinary(text)
+    return [array("I", encode(text or "")).tobytes() for text in texts]
 
 
 def _packed(path: str, end: int, window: int):

@@ -47,7 +47,7 @@ def test_few_documents_are_cut_beyond_what_windows_ask_for():
 def test_ids_are_those_of_whole_texts():
     random = Random(4)
     texts = ["".join(random.choice(" \n\tab'1,é中🙂　\x85\x1c") for _ in range(300)) for _ in range(300)]
-    texts += ["", None, " ", "a  b", "a   b \n", "it's 12 <|endoftext|> x", " " * 5000 + "x", "one\0 two", "x" * 20000, "word " * 5000]
+    texts += ["", None, " ", "a  b", "a   b \n", "it's 12 <|endoftext|> x", " " * 1_000_000 + "x", "\n" * 999 + "x", "one\0 two", "x" * 20000, "word " * 5000]
     plain = Tokenizer.from_file(TOKENIZER)
     plain.encode_special_tokens = True
     for text, ids in zip(texts, slack.token_ids(texts, TOKENIZER)):
