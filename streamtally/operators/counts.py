@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamtally.operators.prefix import join_null_safe
+from streamtally.operators.prefix import exclusive_prefix_sum, join_null_safe
 
 
 def count_by(df: DataFrame, *keys: str, name: str = "cnt") -> DataFrame:
@@ -19,6 +19,21 @@ def count_by(df: DataFrame, *keys: str, name: str = "cnt") -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
+def percentiles(df: DataFrame, keys: list[str], value_col: str, percents: dict[str, int], count_col: str = "n") -> DataFrame:
+    """Exact order statistics per key: the smallest value that so many percent of the rows do not exceed.
+
+    ``percents`` names the output columns; ``count_col`` is the number of rows.  ``value_col`` is a whole
+    number without nulls.  Rows are counted per value first, and running sums of the counts are taken in
+    spans of values, so no task holds the rows, or all values, of a key.
+    """
+    per_value = count_by(df.select(*keys, value_col), *keys, value_col, name="_n")
+    placed = exclusive_prefix_sum(per_value, keys, value_col, "_n", "_before")
+    totals = per_value.groupBy(*keys).agg(F.sum("_n").alias(count_col))
+    reached = (F.col("_before") + F.col("_n")) * 100
+    statistics = [F.min(F.when(reached >= F.col(count_col) * percent, F.col(value_col))).alias(name) for name, percent in percents.items()]
+    return join_null_safe(placed, totals, keys).groupBy(*keys, count_col).agg(*statistics)
+
+
 def running_totals(
     deltas: DataFrame,
     keys: list[str],

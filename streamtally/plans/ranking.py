@@ -65,6 +65,12 @@ def type_bucket_counts(spark: SparkSession, base: str) -> DataFrame:
     return counts.count_by(entries, "video_type", "dur_type")
 
 
+def type_duration_percentiles(spark: SparkSession, base: str) -> DataFrame:
+    """Median and 90th percentile of the durations of each video type, exact."""
+    entries = entry_keys(_records(spark, base), "video_type", "dur_s")
+    return counts.percentiles(entries, ["video_type"], "dur_s", {"median_s": 50, "p90_s": 90}, "n_entries")
+
+
 def type_totals_merged(spark: SparkSession, base: str) -> DataFrame:
     """Stored type totals plus the whole history's type counts (missing side = 0)."""
     stored = keyed.collapse_stored(read_table(spark, base, "type_totals"), ["video_type"], "cnt")

@@ -4,7 +4,7 @@ import os
 
 TABLES = [
     "ranking_records", "word_lines", "rank_file_lines", "offset_commits", "publish_requests",
-    "topic_partitions", "type_totals", "bucket_totals", "events", "documents",
+    "topic_partitions", "batch_reads", "type_totals", "bucket_totals", "events", "documents",
 ]
 
 
