@@ -19,13 +19,14 @@ from streamtally.operators.records import ENTRY_COLUMNS
 from streamtally.plans import ledger, rank_files, ranking, words
 from streamtally.session import run_dir
 from streamtally.sources.documents import FolderDocumentStore, totals_documents
-from streamtally.sources.publish import publish_to_folder
+from streamtally.sources.files import number_written_lines, write_text_files
+from streamtally.sources.publish import land_topics, publish_to_folder, topic_records
 from streamtally.sources.tables import WORD_LINE_SCHEMA, read_table, table_path
 from streamtally.sources.topics import read_record_files, read_table_stream
 from streamtally.streaming import ranking as ranking_streams
-from streamtally.streaming import replay
+from streamtally.streaming import ranking_list, replay, topic_totals
 from streamtally.streaming import words as word_streams
-from streamtally.streaming.store import CommitStore
+from streamtally.streaming.store import CommitStore, once
 
 log = logging.getLogger(__name__)
 
@@ -184,6 +185,34 @@ def rank_file_publish(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{run}/topics").select("request_id", "topic", "key", "value", "chunk_id")
 
 
+def ranking_list_current(spark: SparkSession, base: str) -> DataFrame:
+    """The newest line for every line number of the ranking topics, kept by a stream."""
+    run = run_dir(spark, "ranking-list")
+    ranking_list.ranking_list_stream(spark, _records_stream(spark, base), f"{run}/store", f"{run}/checkpoint")
+    return ranking_list.current_list(CommitStore(spark, f"{run}/store"))
+
+
+def publish_and_count(spark: SparkSession, lines: DataFrame, requests: DataFrame, folder: str, files_per_trigger: int | None = None) -> DataFrame:
+    """From ranking files to totals per topic: write text files, publish the requested ones, count the topics.
+
+    ``folder`` keeps the text files, the topics and the totals.  Every step happens once: a run that stopped
+    anywhere is continued by calling this again with the same folder.
+    """
+    valid = requests.where("burst_size >= 1")
+    text = once(spark, folder, "text", lambda path: write_text_files(lines, path))
+    numbered = number_written_lines(spark, text, valid)
+    topics = once(spark, folder, "topics", lambda path: land_topics(topic_records(valid, numbered), path))
+    stream = read_record_files(spark, topics, files_per_trigger, BATCH_BYTES if files_per_trigger is None else None)
+    topic_totals.topic_totals_stream(spark, stream, f"{folder}/store", f"{folder}/checkpoint")
+    return topic_totals.topic_totals(CommitStore(spark, f"{folder}/store"))
+
+
+def ranking_files_end_to_end(spark: SparkSession, base: str) -> DataFrame:
+    """Records, types and durations counted per topic after publishing every requested ranking file."""
+    lines, requests = rank_files.file_lines(spark, base), read_table(spark, base, "publish_requests")
+    return publish_and_count(spark, lines, requests, run_dir(spark, "files-to-totals"))
+
+
 def totals_export_documents(spark: SparkSession, base: str) -> DataFrame:
     """Export merged type and duration totals as absolute document counts."""
     run = run_dir(spark, "totals-export")

@@ -34,6 +34,48 @@ def read_text_lines(spark: SparkSession, path: str, charset: str | None = None)
     return lines.select(F.decode(F.col("value").cast("binary"), charset).alias("value"))
 
 
+def write_text_files(
+    lines: DataFrame, folder: str, file_col: str = "file_name", position_col: str = "byte_offset", line_col: str = "line"
+) -> None:
+    """Write each file's lines in the order of their positions, each followed by LF, nothing else changed.
+
+    A file becomes a sub-folder of ``folder`` with its text in one or more parts, so a large file is
+    written by several tasks.  A line that holds a CR will be two lines for whoever reads it.
+    """
+    placed = lines.repartitionByRange(file_col, position_col).sortWithinPartitions(file_col, position_col)
+    placed.select(file_col, line_col).write.partitionBy(file_col).text(folder)
+
+
+def _numbered(lines: DataFrame, starts: DataFrame, split: list[str]) -> DataFrame:
+    """Lines numbered within their split by ``_seq``, from the split's ``_start`` on."""
+    within = Window.partitionBy(*split).orderBy("_seq")
+    return (
+        lines.join(starts, on=split, how="inner")
+        .withColumn("line_no", (F.col("_start") + F.row_number().over(within) - 1).cast("bigint"))
+        .select("file_name", "line_no", F.col("line_no").cast("string").alias("key"), "line")
+    )
+
+
+def number_written_lines(spark: SparkSession, folder: str, files: DataFrame | None = None) -> DataFrame:
+    """Lines of files written by :func:`write_text_files`, as :func:`number_text_lines` gives them.
+
+    ``files`` (``file_name``) names the files wanted, by default all.
+    """
+    lines = spark.read.schema("value string, file_name string").text(folder).select(
+        "file_name",
+        F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("bigint").alias("_part"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_seq"),
+        F.col("value").alias("line"),
+    )
+    if files is not None:
+        lines = lines.join(files.select("file_name").distinct(), "file_name", "left_semi")
+    split = ["file_name", "_part", "_block"]
+    before = Window.partitionBy("file_name").orderBy("_part", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = lines.groupBy(*split).agg(F.count("*").alias("_n"))  # one row for each split of a file
+    return _numbered(lines, sizes.select(*split, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start")), split)
+
+
 def number_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of each text file with their 0-based number: ``file_name, line_no, key, line``.
 
@@ -52,9 +94,4 @@ def number_text_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     sizes = lines.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_n"))
     starts = exclusive_prefix_sum(sizes, ["file_name"], "_block", "_n", "_start", span=SPAN_BYTES).drop("_n")
-    within = Window.partitionBy("file_name", "_block").orderBy("_seq")
-    return (
-        lines.join(starts, on=["file_name", "_block"], how="inner")
-        .withColumn("line_no", (F.col("_start") + F.row_number().over(within) - 1).cast("bigint"))
-        .select("file_name", "line_no", F.col("line_no").cast("string").alias("key"), "line")
-    )
+    return _numbered(lines, starts, ["file_name", "_block"])

@@ -17,6 +17,9 @@ import time
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from streamtally.operators.offsets import PARTITION_KEY
+from streamtally.operators.prefix import exclusive_prefix_sum
+from streamtally.operators.records import RECORD_SCHEMA
 from streamtally.sources.topics import write_kafka
 
 RECORD_ORDER = ["request_id", "chunk_id", "line_no"]
@@ -38,6 +41,33 @@ def publish_to_folder(records: DataFrame, folder: str) -> None:
     ordered_for_sending(records).write.mode("append").partitionBy("topic").parquet(folder)
 
 
+def topic_records(requests: DataFrame, numbered: DataFrame, partitions: int = 4) -> DataFrame:
+    """Records as the topics hold them once every request has published all lines of its file.
+
+    ``requests`` has ``request_id``, ``file_name``, ``topic`` and ``requested_at``; those for files without lines
+    publish nothing.  A request goes to one partition of its topic, its lines in order and after those of earlier requests.
+    Offsets follow from the number of lines before a request, so no task has to see a whole topic.
+    """
+    sizes = numbered.groupBy("file_name").agg(F.count("*").alias("_n"))
+    placed = requests.join(sizes, "file_name").withColumn("partition_id", F.pmod(F.hash("request_id"), F.lit(partitions)))
+    placed = exclusive_prefix_sum(placed, PARTITION_KEY, "request_id", "_n", "_first")
+    sent = numbered.join(placed.select("file_name", *PARTITION_KEY, "_first", "requested_at"), "file_name")
+    return sent.select(
+        *PARTITION_KEY,
+        (F.col("_first") + F.col("line_no")).alias("record_offset"),
+        F.col("key").cast("binary").alias("key"),
+        F.col("line").cast("binary").alias("value"),
+        F.col("requested_at").alias("ts"),
+        F.lit(0).alias("ts_type"),
+    ).select(*RECORD_SCHEMA.names)
+
+
+def land_topics(records: DataFrame, folder: str) -> None:
+    """Write records as a consumer of the topics would land them, in the order of their offsets."""
+    position = [*PARTITION_KEY, "record_offset"]
+    records.repartitionByRange(*position).sortWithinPartitions(*position).write.parquet(folder)
+
+
 def publish_to_kafka(records: DataFrame, bootstrap_servers: str) -> None:
     """Send records to Kafka with ``acks=all`` and an idempotent producer."""
     write_kafka(ordered_for_sending(records), bootstrap_servers, acks="all")

@@ -118,6 +118,19 @@ class CommitStore:
         return marker
 
 
+def once(spark: SparkSession, folder: str, step: str, write: Callable[[str], None]) -> str:
+    """The folder that ``write`` filled for ``step``, writing it only if no earlier run under ``folder`` did.
+
+    A run that stopped on the way leaves a folder that nobody reads, and the next one starts the step anew.
+    """
+    marker = f"{folder}/{step}.done"
+    if not fs.exists(spark, marker):
+        path = f"{folder}/{step}-{uuid.uuid4().hex[:12]}"
+        write(path)
+        fs.create_text(spark, marker, path)
+    return fs.read_text(spark, marker)
+
+
 def stream_id(spark: SparkSession, checkpoint: str) -> str:
     """The id Spark stored for the query using ``checkpoint``.
 
