@@ -3,10 +3,9 @@
 All jobs take a streaming DataFrame in the record schema (from
 :mod:`streamtally.sources.topics`) so they run the same on Kafka and on
 landed record files.  ``dedupe=True`` removes redelivered copies of a
-record by its identity: jobs with a store keep a bit for each record there
-(:mod:`streamtally.streaming.seen`), and live counts use Spark's streaming
-de-duplication.  A Kafka source never delivers copies within one checkpoint,
-so it can pass ``dedupe=False``.
+record by its identity; the stream's state then holds a bit for each record
+(:mod:`streamtally.streaming.seen`).  A Kafka source never delivers copies
+within one checkpoint, so it can pass ``dedupe=False``.
 
 Jobs that keep stored tables commit through :class:`CommitStore`, so each
 micro-batch lands in all of its tables together and exactly once.
@@ -28,11 +27,10 @@ from streamtally.operators.records import (
     RECORD_ID,
     decode_records,
     distinct_records,
-    valid_entries,
     with_entry_fields,
 )
 from streamtally.streaming.runner import run
-from streamtally.streaming.seen import new_records, seen_tables
+from streamtally.streaming.seen import first_deliveries, live_counts
 from streamtally.streaming.store import CommitStore, exactly_once, refuse_foreign_store
 
 log = logging.getLogger(__name__)
@@ -126,10 +124,10 @@ def rank_stats_stream(
     and ``saved_positions`` (topic, partition_id, next_offset) seed an
     empty store; afterwards the store is the state.  Each batch:
 
-    1. drops records before its partition's start position (the saved
-       position when the stream began, so nothing is skipped on restart);
-    2. decodes, splits, trims and validates every record once (the batch
+    1. decodes, splits, trims and validates every record once (the batch
        is persisted and feeds all three tables);
+    2. drops records before its partition's start position (the saved
+       position when the stream began, so nothing is skipped on restart);
     3. adds the batch's type and bucket counts to the stored totals and
        moves each read partition to its highest offset plus one;
     4. commits the three tables together, exactly once per batch.
@@ -150,18 +148,16 @@ def rank_stats_stream(
         last = store.last_commit()
         state = _state(store, last, seeds)
         starts_path, starts = _start_positions(store, last, source, state["offsets"])
-        lines = resume_from(batch.select(*RECORD_ID, "value"), starts)
-        parsed = with_entry_fields(lines.select(*RECORD_ID, decode_utf8("value").alias("value")))
-        read = parsed.select(*RECORD_ID, "video_type", "dur_type", "is_valid")
-        read = (new_records(read, store, last) if dedupe else read).persist(StorageLevel.MEMORY_AND_DISK)
+        read = resume_from(batch, starts).persist(StorageLevel.MEMORY_AND_DISK)
         cached.append(read)
         tables: dict = entry_count_tables(state["type_counts"], state["duration_counts"], read.where("is_valid"))
         highest = read.groupBy(*PARTITION_KEY).agg((F.max("record_offset") + 1).alias("next_offset"))
         tables["offsets"] = advance_offsets(state["offsets"], highest)
-        tables["starts"] = starts_path or starts
-        return tables | (seen_tables(read, store, last) if dedupe else {})
+        return {**tables, "starts": starts_path or starts}
 
-    writer = records.writeStream.foreachBatch(exactly_once(store, checkpoint, update))
+    parsed = with_entry_fields(records.select(*RECORD_ID, decode_utf8("value").alias("value")))
+    parsed = parsed.select(*RECORD_ID, "video_type", "dur_type", "is_valid")
+    writer = (first_deliveries(parsed) if dedupe else parsed).writeStream.foreachBatch(exactly_once(store, checkpoint, update))
     return run(spark, writer, checkpoint, trigger_seconds, state_partitions)
 
 
@@ -217,12 +213,8 @@ def offset_audit_stream(
         last = store.last_commit()
         state = _state(store, last, seeds)
         starts_path, starts = _start_positions(store, last, source, state["offsets"])
-        read = resume_from(batch.select(*RECORD_ID), starts)
-        if dedupe:
-            read = new_records(read, store, last).persist(StorageLevel.MEMORY_AND_DISK)
-            cached.append(read)
         per_partition = (
-            read.groupBy(*PARTITION_KEY)
+            resume_from(batch, starts).groupBy(*PARTITION_KEY)
             .agg((F.max("record_offset") + 1).alias("_hi"), F.count(F.lit(1)).alias("_n"))
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
@@ -243,10 +235,10 @@ def offset_audit_stream(
         report = spark.createDataFrame(
             [(source, int(batch_id), int(n))], "source string, batch_id bigint, n_records bigint"
         )
-        tables = {"offsets": new, "report": report, "starts": starts_path or starts}
-        return tables | (seen_tables(read, store, last) if dedupe else {})
+        return {"offsets": new, "report": report, "starts": starts_path or starts}
 
-    writer = records.writeStream.foreachBatch(exactly_once(store, checkpoint, update))
+    ids = records.select(*RECORD_ID)
+    writer = (first_deliveries(ids) if dedupe else ids).writeStream.foreachBatch(exactly_once(store, checkpoint, update))
     return run(spark, writer, checkpoint, trigger_seconds, state_partitions)
 
 
@@ -274,17 +266,19 @@ def live_counts_stream(
 ):
     """Count valid entries per ``key`` in the stream's state; emit changed counts each batch.
 
-    A streaming ``groupBy(key).count()`` in update mode keeps the counts in
-    the state store, so a restart from the checkpoint continues them.  The
-    changed rows of every batch are committed exactly once to the store's
-    ``changes`` table.  The counts live in the checkpoint, so a store is not
-    picked up by a new checkpoint.
+    The counts are kept in the state store, so a restart from the checkpoint
+    continues them.  With ``dedupe`` they are kept for each block of offsets,
+    next to the block's bitmap of records.  The changed rows of every batch
+    are committed exactly once to the store's ``changes`` table.  As the counts
+    live in the checkpoint, a store is not picked up by a new checkpoint.
     """
     store = CommitStore(spark, store_root)
     refuse_foreign_store(spark, store, checkpoint)
-    read = records.select(*RECORD_ID, "value")
-    read = distinct_records(read) if dedupe else read
-    live = counts.count_by(valid_entries(read.select(decode_utf8("value").alias("value"))).select(key), key)
+    parsed = with_entry_fields(records.select(*RECORD_ID, decode_utf8("value").alias("value")))
+    if dedupe:
+        live = live_counts(parsed.select(*RECORD_ID, F.when(F.col("is_valid"), F.col(key)).alias(key)), key)
+    else:
+        live = counts.count_by(parsed.where("is_valid").select(key), key)
 
     def update(batch: DataFrame, batch_id: int, source: str, cached: list):
         return {"changes": batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))}
@@ -296,7 +290,9 @@ def live_counts_stream(
 def live_counts_current(store: CommitStore, key: str) -> DataFrame:
     """Latest emitted count per key (counts only grow, so the largest is the latest)."""
     changes = store.history("changes")
-    return changes.groupBy(key).agg(F.max("cnt").cast("bigint").alias("cnt"))
+    block = [c for c in (*PARTITION_KEY, "block") if c in changes.columns]
+    latest = changes.groupBy(*block, key).agg(F.max("cnt").alias("cnt"))
+    return latest.groupBy(key).agg(F.sum("cnt").cast("bigint").alias("cnt"))
 
 
 # --- landing parsed entries and a quarantine --------------------------------
@@ -321,18 +317,15 @@ def land_entries_stream(
     refuse_foreign_store(spark, store, checkpoint)
 
     def update(batch: DataFrame, batch_id: int, source: str, cached: list):
-        last = store.last_commit()
-        read = batch.select(*RECORD_ID, "key", "value")
-        read = new_records(read, store, last) if dedupe else read
-        parsed = with_entry_fields(decode_records(read)).persist(StorageLevel.MEMORY_AND_DISK)
+        parsed = with_entry_fields(decode_records(batch)).persist(StorageLevel.MEMORY_AND_DISK)
         cached.append(parsed)
-        tables = {
+        return {
             "entries": parsed.where(F.col("is_valid")).select(*ENTRY_COLUMNS),
             "quarantine": parsed.where(~F.col("is_valid")).select(*RECORD_ID, "key", "value"),
         }
-        return tables | (seen_tables(parsed, store, last) if dedupe else {})
 
-    writer = records.writeStream.foreachBatch(exactly_once(store, checkpoint, update))
+    read = records.select(*RECORD_ID, "key", "value")
+    writer = (first_deliveries(read) if dedupe else read).writeStream.foreachBatch(exactly_once(store, checkpoint, update))
     return run(spark, writer, checkpoint, trigger_seconds, state_partitions)
 
 

@@ -1,10 +1,12 @@
 """Hypothesis checks of numbering and upserts against plain-Python models."""
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from streamtally.operators import keyed
 from streamtally.operators.numbering import number_lines
+from streamtally.streaming.seen import mark_new
 
 FILES = st.dictionaries(
     st.sampled_from(["a.csv", "b.csv", "c.csv"]),
@@ -70,3 +72,14 @@ def test_previous_value_matches_a_plain_lag(spark, writes):
     assert sorted(tuple(r) for r in got.select("k", "i", "prev").collect()) == sorted(
         tuple(r) for r in plain.select("k", "i", "prev").collect()
     )
+
+
+@given(st.lists(st.lists(st.integers(0, (1 << 15) - 1) | st.integers(0, 9), max_size=30), max_size=6))
+def test_bitmaps_tell_first_deliveries_from_copies(batches):
+    bits, met = np.zeros(1 << 12, np.uint8), set()
+    for batch in batches:
+        new = mark_new(bits, np.array(batch, dtype=np.int64) + (7 << 15))
+        for offset, first in zip(batch, new):
+            assert first == (offset not in met)
+            met.add(offset)
+    assert np.unpackbits(bits).sum() == len(met)

@@ -13,7 +13,7 @@ from streamtally.operators.records import ENTRY_COLUMNS, RECORD_ID
 from streamtally.plans import ledger, ranking, streams, words
 from streamtally.sources.tables import WORD_LINE_SCHEMA, read_table
 from streamtally.sources.topics import read_record_files, read_table_stream
-from streamtally.streaming import fs, replay, seen
+from streamtally.streaming import fs, replay
 from streamtally.streaming import ranking as rs
 from streamtally.streaming import words as ws
 from streamtally.streaming.store import CommitStore
@@ -237,8 +237,7 @@ def test_word_count_stream_batches_partition_lines(spark, scratch):
     assert preview.groupBy("batch_id").count().where("count > 10").count() == 0
 
 
-def test_copies_in_later_batches_and_after_a_restart_count_once(spark, scratch, monkeypatch):
-    monkeypatch.setattr(seen, "MERGE_AFTER", 2)
+def test_copies_in_later_batches_and_after_a_restart_count_once(spark, scratch):
     none = [spark.createDataFrame([], s) for s in ("video_type string, cnt bigint", "dur_type int, cnt bigint", "topic string, partition_id int, next_offset bigint")]
     # Each file repeats half of the one before; offsets cross the edge of a bitmap.
     for start in (32_750, 32_760, 32_770, 32_780, 32_790):
@@ -247,8 +246,12 @@ def test_copies_in_later_batches_and_after_a_restart_count_once(spark, scratch,
         rs.rank_stats_stream(spark, stream, f"{scratch}/store", f"{scratch}/ckpt", *none)
         stream = read_record_files(spark, f"{scratch}/topic", max_files_per_trigger=1)
         rs.land_entries_stream(spark, stream, f"{scratch}/landed", f"{scratch}/landed-ckpt")
+        stream = read_record_files(spark, f"{scratch}/topic", max_files_per_trigger=1)
+        rs.live_counts_stream(spark, stream, "dur_type", f"{scratch}/live", f"{scratch}/live-ckpt")
     got = as_set(rs.rank_stats_tables(CommitStore(spark, f"{scratch}/store")))
     assert {("type_counts", "music", 60), ("type_counts", "game", 60), ("offsets", "t/0", 32_810)} <= got
+    live = rs.live_counts_current(CommitStore(spark, f"{scratch}/live"), "dur_type")
+    assert as_set(live) == {(5, 120)}
     entries = rs.landed_table(CommitStore(spark, f"{scratch}/landed"), "entries", ["partition_id", "record_offset"])
     assert sorted(as_set(entries)) == [(p, o) for p in (0, 1) for o in range(32_750, 32_810)] and entries.count() == 120
 
