@@ -31,12 +31,13 @@ from pyspark.sql import functions as F
 
 from streamtally.llm.components import connected_components
 from streamtally.llm.tables import written
-from streamtally.llm.wordhash import mix, shingles, word_hashes
+from streamtally.llm.wordhash import mix, shingles, small_batches, word_hashes
 
 # 24 buckets of 5 registers: a pair of similarity 0.8 shares no bucket with
 # probability 7e-5, a pair of similarity 0.85 with probability 8e-7.
 BANDS, ROWS = 24, 5
 REGISTERS = BANDS * ROWS
+BATCH_BYTES = 2 << 20  # of text that a task hashes at a time
 BASE, RATE, LIMIT = 1.001, 20.0, 65534  # b, a and q of the sketch: two bytes a register
 
 _SEEDS = mix(np.arange(1, 2 * REGISTERS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -67,7 +68,7 @@ def buckets(registers: np.ndarray) -> np.ndarray:
 
 def _sketches(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, size=BATCH_BYTES):
             words, at = word_hashes(batch.column("text"))
             n, sums, xors, regs, keys = [], [], [], [], []
             for i in range(batch.num_rows):
@@ -122,7 +123,7 @@ def _plausible(similarity: float):
 
 def _confirmed(size: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(small_batches(batches, "text_a", BATCH_BYTES), "text_b", BATCH_BYTES):
             left, at_l = word_hashes(batch.column("text_a"))
             right, at_r = word_hashes(batch.column("text_b"))
             keep = []
@@ -151,7 +152,7 @@ def _centred(rows: DataFrame) -> DataFrame:
 
 def _elements(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, size=BATCH_BYTES):
             words, at = word_hashes(batch.column("text"))
             sets = [shingles(words[at[i] : at[i + 1]], size) for i in range(batch.num_rows)]
             n = np.array([len(s) for s in sets], dtype=np.int64)
