@@ -21,6 +21,7 @@ from collections import Counter
 from collections.abc import Container, Iterable
 from dataclasses import dataclass
 from functools import lru_cache
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -81,15 +82,15 @@ def _stems(word: bytes) -> set[bytes]:
 def _contexts(texts: Iterable[str], wanted: Container[bytes] | None = None) -> dict[bytes, int]:
     """For each stem, or each wanted one, how many different words stand before it.
 
-    Words are numbered and pairs packed into integers, as sets of words would fill the driver's memory.
+    Stems are numbered, the words before them hashed, and both packed into integers, as sets of words would
+    fill the driver's memory.
     """
     numbers: dict[bytes, int] = {}
-    number = lambda word: numbers.setdefault(word, len(numbers))
     pairs = [np.zeros(0, np.int64)]
     for text in texts:
         words = _WORD.findall(text.lower().encode())
         found = {
-            number(stem) << 32 | number(left)
+            numbers.setdefault(stem, len(numbers)) << 32 | crc32(left)
             for left, word in zip([b"", *words], words)
             for stem in _stems(word)
             if wanted is None or stem in wanted
