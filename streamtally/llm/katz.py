@@ -28,6 +28,7 @@ from streamtally.llm.wordhash import U64, mix, small_batches, word_hashes
 
 FREQUENT = 1 << 17  # words that make up at least one in so many tokens are known to all tasks
 BLOCK_TOKENS = 1_000_000
+PART_BYTES = 4 << 20  # of text for each part of the tables, which one task holds whole
 DISCOUNTED = 5  # counts up to this are discounted
 NO_ID = -(1 << 63)  # stands for a null doc_id inside arrays
 END, START = mix(np.array([7, 11], dtype=U64))
@@ -91,12 +92,13 @@ def _part(keys: np.ndarray, parts: int) -> np.ndarray:
     return (mix(keys.astype(U64)) % U64(parts)).astype(np.int64)
 
 
-def _split(part: np.ndarray, parts: int, **columns: np.ndarray) -> pa.RecordBatch:
-    """One row for each part, with its values of every column."""
+def _split(part: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row for each part that has values, with its values of every column."""
     order = np.argsort(part, kind="stable")
-    cuts = pa.array(np.searchsorted(part[order], np.arange(parts + 1)), pa.int32())
+    owners, starts = np.unique(part[order], return_index=True)
+    cuts = pa.array(np.append(starts, len(order)), pa.int32())
     lists = [pa.ListArray.from_arrays(cuts, pa.array(v[order].view(np.int64))) for v in columns.values()]
-    return pa.RecordBatch.from_arrays([pa.array(range(parts), pa.int32()), *lists], names=["part", *columns])
+    return pa.RecordBatch.from_arrays([pa.array(owners, pa.int32()), *lists], names=["part", *columns])
 
 
 def _summed(major: np.ndarray, minor: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -113,7 +115,7 @@ def _word_counter(parts: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, keys, _ in _blocks(batches):
             found, counts = np.unique(keys.view(np.int64), return_counts=True)
-            yield _split(_part(found, parts), parts, keys=found, counts=counts)
+            yield _split(_part(found, parts), keys=found, counts=counts)
 
     return run
 
@@ -124,7 +126,7 @@ def _pair_counter(parts: int, frequent: np.ndarray):
             context, word = _codes(keys, docs, frequent)
             word, context, counts = _summed(word, context, np.ones(len(word), np.int64))
             owner = np.where(word < len(frequent), _pair(context, word), word)
-            yield _split(_part(owner, parts), parts, contexts=context, words=word, counts=counts)
+            yield _split(_part(owner, parts), contexts=context, words=word, counts=counts)
 
     return run
 
@@ -190,7 +192,7 @@ def _context_weights(total: np.ndarray, kept: np.ndarray, lower: np.ndarray, unk
 
 def fit(docs: DataFrame) -> KatzModel:
     """Learn from the column ``text`` of all rows; a null text counts as empty, that is, as an end alone."""
-    parts = max(16, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    parts = 16 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES
     texts = docs.select("text")
     words = written(texts.mapInArrow(_word_counter(parts), COUNT_SCHEMA).groupBy("part").applyInArrow(_total, COUNT_SCHEMA), "words")
     tokens, types, n_of = _statistics(words)
@@ -242,7 +244,7 @@ def fit(docs: DataFrame) -> KatzModel:
     def by_owner(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for context, word, seen, here in read(batches):
             owner = np.where(context < size, _pair(context, word), context)
-            yield _split(_part(owner, parts), parts, contexts=context, words=word, counts=seen, here=here)
+            yield _split(_part(owner, parts), contexts=context, words=word, counts=seen, here=here)
 
     def weigh(table: pa.Table) -> dict[int, tuple[np.ndarray, ...]]:
         """By kind of key: counts and back-off weights (log10) of rare words; what a seen pair adds to the score of its words."""
