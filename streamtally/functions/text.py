@@ -12,6 +12,9 @@ nothing, so a comma inside a quoted title only adds a leading field.
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -155,3 +158,21 @@ def interval_start(ts: Column | str, seconds: int) -> Column:
     micros = F.unix_micros(_col(ts))
     step = F.lit(seconds * 1_000_000).cast("bigint")
     return F.timestamp_micros(micros - F.pmod(micros, step))
+
+
+# Characters with the Unicode property White_Space.
+WHITE_SPACE = "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+
+
+def fold_spelling(c: Column | str) -> Column:
+    """One form for all spellings that differ in case, width, composed accents or outer white space.
+
+    Spark has no Unicode normalisation, so this runs in Python: apply it to distinct values.
+    """
+
+    @F.pandas_udf("string")
+    def fold(values: pd.Series) -> pd.Series:
+        nfkc = lambda text: unicodedata.normalize("NFKC", text)
+        return values.map(lambda text: nfkc(nfkc(text).casefold()).strip(WHITE_SPACE), na_action="ignore")
+
+    return fold(_col(c))

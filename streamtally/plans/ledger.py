@@ -9,8 +9,10 @@ a position backwards.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streamtally.operators import keyed, offsets
+from streamtally.operators.prefix import exclusive_prefix
 from streamtally.operators.records import RECORD_ID, decode_records, distinct_records
 from streamtally.sources.tables import read_table
 
@@ -50,6 +52,29 @@ def consumer_lag(spark: SparkSession, base: str) -> DataFrame:
     return offsets.consumer_lag(recs, positions(spark, base))
 
 
+def lag_at_commits(commits: DataFrame, records: DataFrame, block_seconds: int = 3600) -> DataFrame:
+    """Each ledger write with the end that its partition had at that time, and the lag behind it.
+
+    The end is the lowest offset among the records that came later.  It is found per block of time, so no
+    task holds a partition's whole history; copies of records change nothing.
+    """
+    key = offsets.PARTITION_KEY
+    # Times run backwards here, so that later records come first.
+    records = records.select(*key, (-F.unix_micros("ts")).alias("_back"), "record_offset")
+    asked = commits.select("*", (-F.unix_micros("committed_at")).alias("_back"))
+    times = records.unionByName(asked.select(*key, "_back"), allowMissingColumns=True).groupBy(*key, "_back").agg((-F.min("record_offset")).alias("_low"))
+    later = exclusive_prefix(times, key, "_back", "_low", "_later", how="max", span=block_seconds * 1_000_000)
+    ends = records.groupBy(*key).agg((F.max("record_offset") + 1).alias("_end"))
+    known = asked.join(later.select(*key, "_back", "_later"), [*key, "_back"]).join(ends, key, "left")
+    end = F.coalesce(-F.col("_later"), F.col("_end"), F.lit(0)).cast("bigint")
+    return known.select("commit_id", *offsets.LEDGER_KEY, "committed_at", "next_offset", end.alias("end_offset"), (end - F.col("next_offset")).alias("offset_lag"))
+
+
+def consumer_lag_history(spark: SparkSession, base: str) -> DataFrame:
+    """How far each consumer stood behind the end of a partition at every write of the ledger."""
+    return lag_at_commits(read_table(spark, base, "offset_commits"), read_table(spark, base, "ranking_records"))
+
+
 def records_resumed(spark: SparkSession, base: str, consumer: str = "rank-stats") -> DataFrame:
     """Distinct records at or after the consumer's stored position, key and value decoded."""
     cur = offsets.consumer_positions(ledger_current(spark, base), consumer)

@@ -55,3 +55,26 @@ def batch_lag(records: DataFrame, reads: DataFrame) -> DataFrame:
 def stream_lag_seconds(spark: SparkSession, base: str) -> DataFrame:
     """Records, newest record time and lag in whole seconds of every batch that read anything."""
     return batch_lag(record_keys(read_table(spark, base, "ranking_records"), "ts"), read_table(spark, base, "batch_reads"))
+
+
+def closed_hours(entries: DataFrame, reads: DataFrame, closing_seconds: int = 3600) -> DataFrame:
+    """Entries per type and hour of their record time: those there when the hour closed, and later ones.
+
+    An entry arrives with the first batch that reads it; ``entries`` that no batch read count nowhere.  An
+    hour closes ``closing_seconds`` after its end.
+    """
+    ranges = merged_ranges(reads, ["batch_at", *PARTITION_KEY])
+    hour = F.lit(3_600_000_000).cast("bigint")
+    read = points_in_ranges(entries, ranges, PARTITION_KEY)
+    arrived = read.groupBy(*PARTITION_KEY, "record_offset", "video_type", "ts").agg(F.min("batch_at").alias("_at"))
+    start = F.unix_micros("ts") - F.pmod(F.unix_micros("ts"), hour)
+    late = F.unix_micros("_at") > F.col("_start") + hour + F.lit(closing_seconds * 1_000_000).cast("bigint")
+    counted = arrived.withColumn("_start", start).groupBy("_start", "video_type")
+    sums = counted.agg(F.count_if(~late).alias("closed_cnt"), F.count_if(late).alias("late_cnt"))
+    return sums.select(F.timestamp_micros("_start").alias("hour_start"), "video_type", "closed_cnt", "late_cnt", (F.col("closed_cnt") + F.col("late_cnt")).alias("final_cnt"))
+
+
+def hourly_types_closed(spark: SparkSession, base: str) -> DataFrame:
+    """Entries of each type per hour, as published when the hour closed and as corrected later."""
+    entries = entry_keys(read_table(spark, base, "ranking_records"), "video_type", "ts", carry=("ts",))
+    return closed_hours(entries, read_table(spark, base, "batch_reads"))

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from streamtally.functions.text import decode_utf8, is_ascii_digits, strip_trailing_commas, trim_field
 from streamtally.operators import counts
-from streamtally.operators.prefix import exclusive_prefix
-from streamtally.operators.records import RECORD_ID, distinct_records
+from streamtally.operators.offsets import PARTITION_KEY
+from streamtally.operators.prefix import exclusive_prefix, previous_value
+from streamtally.operators.records import RECORD_ID, distinct_records, record_keys
 from streamtally.sources.tables import read_table
 
 
@@ -102,3 +103,28 @@ def late_records(spark: SparkSession, base: str, lag_seconds: int = 3600) -> Dat
     return prior.where(F.col("_prior_max") - F.col("_us") > F.lit(int(lag_seconds) * 1_000_000)).select(
         *RECORD_ID, "ts", lateness.cast("double").alias("lateness_seconds")
     )
+
+
+def lists_of(numbered: DataFrame, block: int = 1 << 15) -> DataFrame:
+    """The lists published one after another to each partition, and how many of their lines are missing.
+
+    ``numbered`` are distinct records with ``line_no``.  A list begins wherever the line number falls.  Offsets
+    are cut into blocks, so no task holds a whole partition or a whole list.
+    """
+    in_block = F.expr(f"record_offset div {int(block)}")
+    after = previous_value(numbered, PARTITION_KEY, ["record_offset"], "line_no", "_before", in_block)
+    begins = F.when(F.col("_before").isNull() | (F.col("line_no") < F.col("_before")), F.col("record_offset"))
+    placed = exclusive_prefix(after.withColumn("_begins", begins), PARTITION_KEY, "record_offset", "_begins", "_begun", how="max", span=block)
+    key = [*PARTITION_KEY, "first_offset"]
+    lines = placed.withColumn("first_offset", F.coalesce("_begins", "_begun")).groupBy(*key, "line_no")
+    lines = lines.agg(F.count("*").alias("_n"), F.max("record_offset").alias("_last"))
+    lists = lines.groupBy(*key).agg(F.max("_last").alias("last_offset"), F.sum("_n").alias("n_records"), F.max("line_no").alias("last_line"), F.count("*").alias("_lines"))
+    return lists.select(*key, "last_offset", "n_records", "last_line", (F.col("last_line") + 1 - F.col("_lines")).alias("missing_lines"))
+
+
+def published_lists(spark: SparkSession, base: str) -> DataFrame:
+    """Every ranking list that was published to a topic partition, with its missing lines."""
+    records = read_table(spark, base, "ranking_records")
+    key = decode_utf8("key")
+    number = F.when(key.rlike(r"\A[0-9]{1,18}\z"), key.try_cast("bigint"))
+    return lists_of(record_keys(records, number.alias("line_no")).where("line_no is not null"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from streamtally.functions.text import interval_start
+from streamtally.functions.text import fold_spelling, interval_start
 from streamtally.operators import counts, keyed, offsets
 from streamtally.operators.records import (
     RECORD_ID,
@@ -77,6 +77,14 @@ def type_totals_merged(spark: SparkSession, base: str) -> DataFrame:
     return keyed.upsert_increment(stored, type_counts(spark, base), ["video_type"], "cnt")
 
 
+def type_spellings_merged(spark: SparkSession, base: str) -> DataFrame:
+    """Merged totals of all spellings of a type, and its usual spelling."""
+    spellings = type_totals_merged(spark, base).withColumn("folded_type", fold_spelling("video_type"))
+    usual = F.min(F.struct((-F.col("cnt")).alias("_rank"), "video_type"))
+    merged = spellings.groupBy("folded_type").agg(F.sum("cnt").alias("cnt"), F.count("*").alias("n_spellings"), usual.alias("_usual"))
+    return merged.select("folded_type", "cnt", "n_spellings", F.col("_usual.video_type").alias("main_spelling"))
+
+
 def bucket_totals_merged(spark: SparkSession, base: str) -> DataFrame:
     """Stored bucket totals plus the whole history's bucket counts (missing side = 0)."""
     stored = keyed.collapse_stored(

@@ -21,10 +21,11 @@ from streamtally.session import run_dir
 from streamtally.sources.documents import FolderDocumentStore, totals_documents
 from streamtally.sources.files import number_written_lines, write_text_files
 from streamtally.sources.publish import land_topics, publish_to_folder, topic_records
-from streamtally.sources.tables import WORD_LINE_SCHEMA, read_table, table_path
-from streamtally.sources.topics import read_record_files, read_table_stream
+from streamtally.sources.tables import read_table, table_path
+from streamtally.sources.topics import read_line_stream, read_record_files
+from streamtally.streaming import fs
 from streamtally.streaming import ranking as ranking_streams
-from streamtally.streaming import ranking_list, replay, topic_totals
+from streamtally.streaming import ranking_list, relay, replay, topic_totals, type_documents
 from streamtally.streaming import words as word_streams
 from streamtally.streaming.store import CommitStore, once
 
@@ -138,15 +139,20 @@ def offset_audit_stream(spark: SparkSession, base: str) -> DataFrame:
     return ranking_streams.audited_offsets(store, saved)
 
 
-def _line_stream(spark: SparkSession, base: str) -> DataFrame:
-    return read_table_stream(spark, table_path(base, "word_lines"), WORD_LINE_SCHEMA, max_bytes_per_trigger=BATCH_BYTES)
+def _line_stream(spark: SparkSession, base: str, run: str) -> DataFrame:
+    """The word lines as a stream of text: files of lines in the order of their arrival."""
+    order = ["arrived_at", "line_id"]
+    lines = read_table(spark, base, "word_lines").repartitionByRange(*order).sortWithinPartitions(*order)
+    lines.select("value").write.text(f"{run}/lines")
+    fs.date_by_name(spark, f"{run}/lines")
+    return read_line_stream(spark, f"{run}/lines", maxBytesPerTrigger=str(BATCH_BYTES))
 
 
 def word_count_stream(spark: SparkSession, base: str) -> DataFrame:
     """Per-batch word counts of the line stream, nothing carried between batches."""
     run = run_dir(spark, "word-count")
     word_streams.word_count_stream(
-        spark, _line_stream(spark, base), f"{run}/store", f"{run}/checkpoint",
+        spark, _line_stream(spark, base, run), f"{run}/store", f"{run}/checkpoint",
         state_partitions=state_partitions(spark),
     )
     return word_streams.stored_batch_counts(CommitStore(spark, f"{run}/store"))
@@ -156,7 +162,7 @@ def word_totals_stream(spark: SparkSession, base: str) -> DataFrame:
     """Stored all-time word counts after the line stream."""
     run = run_dir(spark, "word-totals")
     word_streams.word_totals_stream(
-        spark, _line_stream(spark, base), f"{run}/store", f"{run}/checkpoint",
+        spark, _line_stream(spark, base, run), f"{run}/store", f"{run}/checkpoint",
         state_partitions=state_partitions(spark),
     )
     return word_streams.current_word_totals(CommitStore(spark, f"{run}/store"))
@@ -192,6 +198,28 @@ def ranking_list_current(spark: SparkSession, base: str) -> DataFrame:
     return ranking_list.current_list(CommitStore(spark, f"{run}/store"))
 
 
+def ranking_topic_relay(spark: SparkSession, base: str) -> DataFrame:
+    """Every record of the ranking topics as it was passed on, clean or as a dead letter."""
+    run = run_dir(spark, "relay")
+    relay.relay_stream(
+        spark, _records_stream(spark, base), f"{run}/store", f"{run}/checkpoint",
+        state_partitions=state_partitions(spark),
+    )
+    columns = ["topic", "partition_id", "record_offset", "destination", "key", "value"]
+    return ranking_streams.landed_table(CommitStore(spark, f"{run}/store"), "sent", columns)
+
+
+def type_documents_live(spark: SparkSession, base: str) -> DataFrame:
+    """Documents with the counts and newest record time of each video type, as the stream left them."""
+    run = run_dir(spark, "type-documents")
+    target = FolderDocumentStore(spark, f"{run}/documents", type_documents.DOCUMENT_SCHEMA, ["video_type"])
+    type_documents.type_documents_stream(
+        spark, _records_stream(spark, base), target.export, f"{run}/store", f"{run}/checkpoint",
+        state_partitions=state_partitions(spark),
+    )
+    return target.documents()
+
+
 def publish_and_count(spark: SparkSession, lines: DataFrame, requests: DataFrame, folder: str, files_per_trigger: int | None = None) -> DataFrame:
     """From ranking files to totals per topic: write text files, publish the requested ones, count the topics.
 
