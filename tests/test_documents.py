@@ -6,7 +6,8 @@ import os
 from collections import defaultdict
 
 import pytest
-from pyspark.errors import PythonException, StreamingQueryException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.readwriter import DataFrameWriter
 
 from brute_force_parse import decode, parse_entry
@@ -82,7 +83,7 @@ def test_tasks_upsert_in_bulk_and_can_be_repeated(spark, scratch):
     stored = lambda: {n[:-5]: json.load(open(os.path.join(scratch, n))) for n in os.listdir(scratch) if n.endswith(".json")}
     FileClient(scratch).upsert({"k3": {"cnt": 1, "note": "kept"}})
     docs = spark.range(50).selectExpr("concat('k', id) AS name", "id AS cnt", "array(struct(id AS a)) AS list").repartition(3)
-    with pytest.raises(PythonException):
+    with pytest.raises(Py4JJavaError):
         upsert_documents(docs, "name", lambda: FileClient(scratch, broken=True), bulk=7)
     for _ in range(2):
         upsert_documents(docs, "name", lambda: FileClient(scratch), bulk=7)
