@@ -13,8 +13,8 @@ with a probability close to their Jaccard similarity.
 3. The remaining pairs are confirmed on their full shingle sets.
 
 Documents with equal sets are one node from the start.  In a bucket every node is
-compared with one centre, so a group of many thousand copies costs a few
-comparisons for each document.  Nodes that share a bucket but are still in different
+compared with a few centres, one after the other as long as it is apart from them, so a group of many
+thousand copies costs a few comparisons for each document.  Nodes that share a bucket but are still in different
 components then go through an exact join: two sets can only be similar enough if
 they share one of their rarest shingles, so variants that went separate ways meet
 few partners, and no link is lost.
@@ -37,6 +37,7 @@ from streamtally.llm.wordhash import mix, shingles, small_batches, word_hashes
 # probability 7e-5, a pair of similarity 0.85 with probability 8e-7.
 BANDS, ROWS = 24, 5
 REGISTERS = BANDS * ROWS
+CENTRES = 3  # that the members of a bucket are compared with, one after the other
 BATCH_BYTES = 2 << 20  # of text that a task hashes at a time
 BASE, RATE, LIMIT = 1.001, 20.0, 65534  # b, a and q of the sketch: two bytes a register
 
@@ -144,10 +145,11 @@ def _links(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, size: int, perc
     return likely.join(text("a"), "a").join(text("b"), "b").mapInArrow(_confirmed(size, percent), "a long, b long")
 
 
-def _centred(rows: DataFrame) -> DataFrame:
-    """Each bucket's members paired with the bucket's centre."""
-    centre = rows.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("node").alias("order"), "node")).alias("centre"))
-    return rows.join(centre, "bucket").where("node <> centre.node").select("node", F.col("centre.node").alias("other"))
+def _centred(rows: DataFrame, round_: int) -> DataFrame:
+    """Each bucket's members paired with the bucket's centre, another one in every round, if they are still apart."""
+    centre = F.min(F.struct(F.xxhash64("node", F.lit(round_)).alias("order"), "node", "component")).alias("centre")
+    pairs = rows.join(rows.groupBy("bucket").agg(centre), "bucket").where("component <> centre.component")
+    return pairs.select("node", F.col("centre.node").alias("other"))
 
 
 def _elements(size: int):
@@ -227,11 +229,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         ordered = written(ordered, "pairs").repartition(tasks, "a", "b")
         return written(_links(ordered, nodes, texts, shingle_words, percent), "links")
 
-    links = linked_pairs(_centred(rows))
-    groups = written(connected_components(links), "groups")
-    placed = rows.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    split = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    apart = placed.join(split.select("bucket"), "bucket").select("node", "component").distinct()
+    placed, links = rows.withColumn("component", F.col("node")), None
+    for round_ in range(CENTRES):
+        found = linked_pairs(_centred(placed, round_))
+        links = found if links is None else links.union(found)
+        groups = written(connected_components(links), "groups")
+        placed = rows.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        split = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        placed = written(placed.join(split.select("bucket"), "bucket"), "apart")
+        if placed.isEmpty():
+            break
+    apart = placed.select("node", "component").distinct()
     more = linked_pairs(_sharing_rare_shingles(texts.join(apart, "node"), shingle_words, percent))
     groups = connected_components(links.union(more))
 
