@@ -80,3 +80,12 @@ def test_kafka_columns_map_to_the_record_schema(spark):
     out = from_kafka_columns(kafka_like)
     assert out.columns == [f.name for f in RECORD_SCHEMA.fields]
     assert out.first().record_offset == 9
+
+
+def test_merged_spellings_keep_all_totals(spark):
+    base = data_dir("sf0.01")
+    merged, totals = ranking.type_spellings_merged(spark, base).collect(), ranking.type_totals_merged(spark, base).collect()
+    assert sum(r.cnt for r in merged) == sum(r.cnt for r in totals) and sum(r.n_spellings for r in merged) == len(totals)
+    assert len({r.folded_type for r in merged}) == len(merged) < len(totals)
+    counts = {r.video_type: r.cnt for r in totals}
+    assert all(counts[r.main_spelling] * r.n_spellings >= r.cnt for r in merged)
