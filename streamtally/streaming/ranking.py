@@ -31,7 +31,7 @@ from streamtally.operators.records import (
 )
 from streamtally.streaming.runner import run
 from streamtally.streaming.seen import first_deliveries, live_counts
-from streamtally.streaming.store import CommitStore, exactly_once, refuse_foreign_store
+from streamtally.streaming.store import CommitStore, exactly_once, refuse_foreign_store, stream_id
 
 log = logging.getLogger(__name__)
 
@@ -158,7 +158,11 @@ def rank_stats_stream(
     parsed = with_entry_fields(records.select(*RECORD_ID, decode_utf8("value").alias("value")))
     parsed = parsed.select(*RECORD_ID, "video_type", "dur_type", "is_valid")
     writer = (first_deliveries(parsed) if dedupe else parsed).writeStream.foreachBatch(exactly_once(store, checkpoint, update))
-    return run(spark, writer, checkpoint, trigger_seconds, state_partitions)
+    query = run(spark, writer, checkpoint, trigger_seconds, state_partitions)
+    if trigger_seconds is None and store.last_commit() is None:
+        # No input at all: the stored tables are those that the stream began with.
+        store.commit(seeds, stream_id(spark, checkpoint), -1)
+    return query
 
 
 def rank_stats_tables(store: CommitStore) -> DataFrame:

@@ -1,12 +1,17 @@
 """Caught-up consumers, interrupted commits and the order of publishing.  All rows are made up."""
 
+import datetime as dt
+import pathlib
+
 import pytest
 from pyspark.sql import functions as F
 
 from streamtally.operators.counts import running_totals
 from streamtally.sources.publish import ordered_for_sending
 from streamtally.streaming import fs
-from streamtally.streaming.ranking import audited_offsets
+from streamtally.operators.records import RECORD_SCHEMA
+from streamtally.sources.topics import read_record_files
+from streamtally.streaming.ranking import audited_offsets, rank_stats_stream, rank_stats_tables
 from streamtally.streaming.store import CommitStore
 
 
@@ -16,6 +21,24 @@ def test_audit_without_new_records_returns_the_ledger(spark, scratch):
     assert [tuple(r) for r in rows] == [("t", 0, 5, 5, 0), ("t", 1, 0, 0, 0)]
 
 
+def test_totals_without_any_input_are_the_stored_ones(spark, scratch):
+    types = spark.createDataFrame([("music", 3), ("music", 1)], "video_type string, cnt bigint")
+    buckets = spark.createDataFrame([(0, 4)], "dur_type int, cnt bigint")
+    saved = spark.createDataFrame([("t", 0, 5)], "topic string, partition_id int, next_offset bigint")
+    store = CommitStore(spark, f"{scratch}/store")
+
+    def drain():
+        rank_stats_stream(spark, read_record_files(spark, f"{scratch}/topic"), store.root, f"{scratch}/ckpt", types, buckets, saved)
+        return {tuple(r) for r in rank_stats_tables(store).collect()}
+
+    (pathlib.Path(scratch) / "topic").mkdir()
+    assert drain() == {("type_counts", "music", 4), ("duration_counts", "0", 4), ("offsets", "t/0", 5)}
+    at = dt.datetime(2026, 3, 1)
+    rows = [("t", 0, o, None, b"1,a,music,10", at, 0) for o in (4, 5)]
+    spark.createDataFrame(rows, RECORD_SCHEMA).write.mode("append").parquet(f"{scratch}/topic")
+    assert drain() == {("type_counts", "music", 5), ("duration_counts", "0", 5), ("offsets", "t/0", 6)}
+
+
 def test_an_interrupted_marker_is_not_a_commit(spark, scratch, monkeypatch):
     target = f"{scratch}/commits/00000001"
     with monkeypatch.context() as broken:
