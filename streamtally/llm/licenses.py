@@ -1,6 +1,7 @@
 """License notices in documents, by an exact set-similarity join.
 
-A notice template is the set of its words, and a block of a document matches when it holds at least 80 % of them.
+A notice template is the set of its words, and a block of a document matches when it holds at least 80 % of them,
+among them all that name the license or its version: "released under the ... license" alone says nothing.
 Every line is a block, and so is every line with the words that follow it in its paragraph, as far as a notice that
 begins in the line can reach; so wrapped notices match too.  Many templates differ in one word: a match is
 dropped when a better one of the same line explains all its words.
@@ -32,6 +33,12 @@ TEMPLATES = {
     "this work is licensed under the gnu general public license version 2": "gpl-2.0",
     "this work is licensed under the gnu lesser general public license": "lgpl",
     "licensed under the mozilla public license version 2 0": "mpl-2.0",
+    "you can redistribute it and or modify it under the terms of the gnu general public license": "gpl",
+    "you can redistribute it and or modify it under the terms of the gnu lesser general public license": "lgpl",
+    "this source code form is subject to the terms of the mozilla public license v 2 0": "mpl-2.0",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee": "isc",
+    "released under the zlib license": "zlib",
+    "licensed under the bsd 2 clause license": "bsd-2-clause",
     "licensed under the bsd 3 clause license": "bsd-3-clause",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
     "licensed under cc by 4 0": "cc-by-4.0",
@@ -41,6 +48,9 @@ TEMPLATES = {
     "this work is dedicated to the public domain": "public-domain",
 }
 
+# Words that tell licenses and their versions apart; a block must hold all of these that its template has.
+TELLING = frozenset("mit apache gnu general lesser mozilla zlib bsd clause cc by sa nc nd domain 0 2 3 4".split())
+
 REACH = max(len(t.split()) for t in TEMPLATES)
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -100,16 +110,17 @@ def template_matches(docs: DataFrame) -> DataFrame:
     rows = []
     for text, label in texts.items():
         of = sorted(rank[w] for w in text)
-        rows += [(of[i], i, of, needed(len(of)), label) for i in range(len(of) - needed(len(of)) + 1)]
-    prefixes = docs.sparkSession.createDataFrame(rows, "rank int, place int, template array<int>, needed int, label string")
+        telling = [rank[w] for w in text if w in TELLING]
+        rows += [(of[i], i, of, telling, needed(len(of)), label) for i in range(len(of) - needed(len(of)) + 1)]
+    prefixes = docs.sparkSession.createDataFrame(rows, "rank int, place int, template array<int>, telling array<int>, needed int, label string")
     ranked = lines.select("doc_id", "line", "wide", F.array_sort(F.transform("words", lambda w: ranks[w])).alias("ranks"))
     found = ranked.select("doc_id", "line", "wide", "ranks", F.posexplode("ranks").alias("at", "rank")).join(F.broadcast(prefixes), "rank")
     follow = F.least(F.size("ranks") - F.col("at"), F.size("template") - F.col("place"))
     common = F.array_intersect("ranks", "template")
     matches = (
         found.where((F.size("ranks") >= F.col("needed")) & (follow >= F.col("needed")))
-        .select("doc_id", "line", "wide", "label", "needed", common.alias("common"), (F.size(common) / F.size("template")).alias("containment"))
-        .where(F.size("common") >= F.col("needed"))
+        .select("doc_id", "line", "wide", "label", "needed", "telling", common.alias("common"), (F.size(common) / F.size("template")).alias("containment"))
+        .where((F.size("common") >= F.col("needed")) & (F.size(F.array_except("telling", "common")) == 0))
     )
 
     def better(x: Column, y: Column) -> Column:
@@ -129,7 +140,8 @@ def license_scan(docs: DataFrame) -> DataFrame:
     Returns for every row ``doc_id``, ``n_words``, ``n_base`` (places of all phrases), ``first_word`` and
     ``last_word`` (smallest and largest word index where one begins, else null), ``base_labels``, ``labels`` (also those of matching
     notices; distinct, sorted, joined by commas) and ``score``: 1 with a phrase, else the largest share of a
-    notice that a line, or one with those after it, holds, 0 without any.
+    notice that a line, or one with those after it, holds, 0 without any.  Repeated rows of one id share
+    what any of them holds; rows without an id only have phrases.  An empty table gives an empty result.
     """
     read = docs.select("doc_id", words(F.coalesce("text", F.lit(""))).alias("words"))
     read = read.select("doc_id", F.size("words").cast("long").alias("n_words"), *(places("words", p).alias(label) for p, label in PHRASES.items()))

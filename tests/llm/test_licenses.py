@@ -3,7 +3,7 @@
 import os
 import re
 
-from streamtally.llm.licenses import CONTAINMENT, PHRASES, TEMPLATES, license_scan
+from streamtally.llm.licenses import CONTAINMENT, PHRASES, TELLING, TEMPLATES, license_scan
 
 FOLD = {c: c + 32 for c in range(65, 91)}
 
@@ -29,7 +29,7 @@ def plain_scan(text):
                 for template, label in TEMPLATES.items():
                     want = set(template.split())
                     held = want & set(block)
-                    if 100 * len(held) >= CONTAINMENT * len(want):
+                    if 100 * len(held) >= CONTAINMENT * len(want) and want & TELLING <= held:
                         matches.append((len(held) / len(want), held, wide, label))
             for share, held, wide, label in matches:
                 if not any(held <= h and (s > share or (s == share and w == wide and len(h) > len(held))) for s, h, w, _ in matches):
@@ -64,6 +64,22 @@ def test_similar_and_wrapped_notices(spark):
     assert [r.labels for r in license_scan(docs).orderBy("doc_id").collect()] == list(cases.values())
 
 
+def test_the_license_must_be_named(spark):
+    cases = {
+        "Released under the Zlib license.": "zlib",
+        "This code is released under the Apache license": "",
+        "Released under the proprietary license; no copying.": "",
+        "Licensed under the BSD 2-Clause license": "bsd-2-clause",
+        "Licensed under CC BY 3.0": "cc-by",
+        "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU Lesser General Public License as published by": "gpl,lgpl",
+        "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by": "gpl",
+        "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted": "isc",
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0.": "mpl-2.0",
+    }
+    docs = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    assert [r.labels for r in license_scan(docs).orderBy("doc_id").collect()] == list(cases.values())
+
+
 def test_odd_texts(spark):
     texts = [None, "", "CC BY CC by cc-by", "All rights\nreserved.", "general, public! license", "MIT license, released under THE", "ccby 3", "é " * 30_000 + "licensed under cc by nc 4.0"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
