@@ -24,9 +24,11 @@ _FOURS = r"[0-9]{4}(?:[ -][0-9]{4}(?![0-9]|[ -][0-9]{6}[ -])){3,}(?:[ -][0-9]{3}
 # Ten digits with or without a country code, or 8 to 15 digits after a plus sign in any grouping.
 _TEN = r"(?:\([0-9]{3}\)[ .-]?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![.-]?[0-9])"
 _PHONE = rf"\+[0-9]{{1,3}}[ .-]?{_TEN}|\+1[0-9]{{10}}(?![0-9])|\+[0-9](?:[ ./-]?\(?[0-9]\)?){{7,14}}(?![0-9])|(?<![0-9-])(?<![0-9]\.)(?:1[ .-])?{_TEN}"
+# A name begins where a run of its characters does, or right after another match, so that long texts without spaces take linear time.
+_MAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[._%+-]*+[A-Za-z0-9][A-Za-z0-9._%+-]*+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++"
 # What is looked for, in order of precedence where two formats begin at the same place.
 FORMATS = {
-    "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    "email": _MAIL,
     "secret": r"(?<![A-Za-z0-9])(?:[0-9a-f]{32,64}|AKIA[0-9A-Z]{16})(?![A-Za-z0-9])|(?<=password=)[A-Za-z0-9]+",
     "ip": rf"(?<![0-9.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?[0-9])",
     "date": r"(?<![0-9./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}\.[0-9]{2}\.[0-9]{4}|[0-9]{2}/[0-9]{2}/[0-9]{4})(?![./-]?[0-9])",
@@ -150,16 +152,20 @@ def pseudonym(value: Column, key: str) -> Column:
 def pseudonymise(docs: DataFrame, key: str, column: str = "text") -> DataFrame:
     """Replace personal data in ``column``; all other columns and rows stay as they are.
 
-    Adds ``n_pseudonyms``, the number of values replaced (cards with only a space between them can count as one).  Null texts stay null.
+    Adds ``n_pseudonyms``, the number of values replaced (cards with only a space between them can count as one);
+    an input column of that name is replaced.  Null texts stay null.  Repeated rows stay repeated and change
+    alike.  Texts of any length are read whole, in time that grows with their length.  An empty table gives an empty result.
     """
     text = F.col(column)
-    found = F.when(text.rlike(ANY_FORMAT), F.regexp_extract_all(text, F.lit(ANY_FORMAT), F.lit(0))).otherwise(F.array().cast("array<string>"))
-    marked = docs.withColumn("_found", found).withColumn("_new", F.transform("_found", lambda v: pseudonym(v, key)))
+    taken = {c.lower() for c in docs.columns}
+    found, new = (next(n for i in range(len(taken) + 1) if (n := f"{name}_{i}") not in taken) for name in ("found", "new"))
+    matches = F.when(text.rlike(ANY_FORMAT), F.regexp_extract_all(text, F.lit(ANY_FORMAT), F.lit(0))).otherwise(F.array().cast("array<string>"))
+    marked = docs.withColumn(found, matches).withColumn(new, F.transform(found, lambda v: pseudonym(v, key)))
     between = F.split(text, ANY_FORMAT, -1)
-    joined = F.array_join(F.flatten(F.zip_with(between, "_new", lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
-    changed = F.size(F.filter(F.zip_with("_found", "_new", lambda a, b: a != b), lambda x: x))
+    joined = F.array_join(F.flatten(F.zip_with(between, new, lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
+    changed = F.size(F.filter(F.zip_with(found, new, lambda a, b: a != b), lambda x: x))
     return (
-        marked.withColumn(column, F.when(F.size("_found") > 0, joined).otherwise(text))
+        marked.withColumn(column, F.when(F.size(found) > 0, joined).otherwise(text))
         .withColumn("n_pseudonyms", F.greatest(changed, F.lit(0)))
-        .drop("_found", "_new")
+        .drop(found, new)
     )

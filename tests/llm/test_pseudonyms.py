@@ -33,6 +33,20 @@ def test_invalid_values_and_odd_texts_stay(spark):
     assert rewritten(spark, [CARD])[0][0] != CARD and rewritten(spark, [f"{MAIL} {MAIL}"])[0][1] == 2
 
 
+def test_long_texts_without_spaces_take_linear_time(spark):
+    same = ["x" * 1_000_000, "x." * 500_000, "1234 " * 200_000, "1." * 500_000]
+    assert rewritten(spark, same) == [(t, 0) for t in same]
+    (new, n), (two, m) = rewritten(spark, ["x" * 1_000_000 + f" {MAIL}" + ".com" * 50_000, f"{MAIL}_{MAIL} .{MAIL}"])
+    assert n == 1 and "that.42" not in new and m == 3 and "that.42" not in two
+
+
+def test_other_columns_stay(spark):
+    docs = spark.createDataFrame([(1, MAIL, "a", "b", "c", "d")], "doc_id long, text string, _found string, _new string, found_0 string, n_pseudonyms string")
+    row = pseudonymise(docs, "k").first()
+    assert (row._found, row._new, row.found_0, row.n_pseudonyms) == ("a", "b", "c", 1)
+    assert pseudonymise(docs.limit(0), "k").count() == 0
+
+
 def test_cards_next_to_other_numbers(spark):
     plain, spaced, short = "4111111111111111", "4111 1111 1111 1111", "3782 822463 10005"
     texts = [f"{plain} 12/27", f"{spaced} 123", f"order 12 {plain}", f"1234 {spaced}", f"{spaced} {short}", f"{short} 1234"]
