@@ -8,7 +8,8 @@ a common turn of phrase, so a document only counts when runs in the order of the
 
 * A number is a word of digits, with inner points, commas, colons and slashes.
 * A unit is a known unit of measure right after a number.
-* A name is a capitalised word that does not begin a sentence.
+* A name is a capitalised word.  At the beginning of a sentence it can be any word, so runs with such
+  words are compared both ways: as they stand, and with all of them taken as names.
 """
 
 from __future__ import annotations
@@ -45,8 +46,11 @@ _NUMBER, _UNIT, _NAME = mix(np.array([1, 2, 3], dtype=U64))
 WINDOW_SCHEMA = "id long, window long, size int, place long, slots array<long>"
 
 
-def template(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Template tokens of all texts, the words behind placeholders (0: none), and where each text begins."""
+def template(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Template tokens of all texts, the words behind placeholders (0: none), where each text begins, and the words that may be names.
+
+    Those are the capitalised words at the beginning of a sentence, for which the tokens hold the word itself.
+    """
     data, at = text_bytes(texts)
     starts, ends = word_spans(data, at, _NOT_WORD)
     text = np.searchsorted(at, starts, side="right")
@@ -65,11 +69,12 @@ def template(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     inside = follows.copy()
     inside[1:] &= stops[starts[1:]] == stops[ends[:-1]]
     second = data[np.minimum(starts + 1, len(data) - 1)] if len(data) else data
-    name = inside & _CAPITAL[data[starts]] & (ends > starts + 1) & _SMALL[second]
+    capital = _CAPITAL[data[starts]] & (ends > starts + 1) & _SMALL[second]
+    name = inside & capital
     unit = np.zeros(len(starts), dtype=bool)
     unit[1:] = follows[1:] & number[:-1] & np.isin(own[1:], _UNIT_HASHES)
     tokens = np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], own)
-    return tokens, np.where(number | unit | name, own, U64(0)), np.searchsorted(starts, at)
+    return tokens, np.where(number | unit | name, own, U64(0)), np.searchsorted(starts, at), np.where(capital & ~inside & ~unit, own, U64(0))
 
 
 _UNIT_HASHES = word_hashes(pa.array(UNITS))[0]
@@ -78,28 +83,35 @@ _UNIT_HASHES = word_hashes(pa.array(UNITS))[0]
 def _windows(size: int, whole: bool, wanted: np.ndarray | None):
     """Runs of ``size`` tokens; with ``whole`` only of texts that have no more than that."""
 
+    def runs(batch: pa.RecordBatch, tokens: np.ndarray, slots: np.ndarray, at: np.ndarray, among: np.ndarray | None) -> pa.RecordBatch:
+        """The wanted runs, or only those of them that hold a token of ``among``."""
+        n = len(tokens) - size + 1
+        acc = tokens[:n].copy()
+        for k in range(1, size):
+            acc = mix(acc * U64(0x9E3779B97F4A7C15) + tokens[k : k + n])
+        text = np.searchsorted(at, np.arange(n), side="right") - 1
+        words = np.concatenate([[0], np.cumsum(slots == 0)])
+        good = (np.arange(n) + size <= at[text + 1]) & (2 * (words[size:] - words[:-size]) >= size)
+        if among is not None:
+            held = np.concatenate([[0], np.cumsum(among)])
+            good &= held[size:] > held[:-size]
+        if whole:
+            good &= (at[text + 1] - at[text]) == size
+        if wanted is not None:
+            good &= wanted[(acc % U64(SLOTS)).astype(np.int64)]
+        found = np.flatnonzero(good)
+        values = [[v for v in slots[i : i + size].view(np.int64).tolist() if v] for i in found.tolist()]
+        return pa.RecordBatch.from_arrays(
+            [batch.column("id").take(pa.array(text[found])).cast(pa.int64()), pa.array(acc[found].view(np.int64)), pa.array(np.full(len(found), size), pa.int32()), pa.array(found - at[text[found]]), pa.array(values, pa.list_(pa.int64()))],
+            names=["id", "window", "size", "place", "slots"],
+        )
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            tokens, slots, at = template(batch.column("text"))
-            n = len(tokens) - size + 1
-            if n <= 0:
-                continue
-            acc = tokens[:n].copy()
-            for k in range(1, size):
-                acc = mix(acc * U64(0x9E3779B97F4A7C15) + tokens[k : k + n])
-            text = np.searchsorted(at, np.arange(n), side="right") - 1
-            words = np.concatenate([[0], np.cumsum(slots == 0)])
-            good = (np.arange(n) + size <= at[text + 1]) & (2 * (words[size:] - words[:-size]) >= size)
-            if whole:
-                good &= (at[text + 1] - at[text]) == size
-            if wanted is not None:
-                good &= wanted[(acc % U64(SLOTS)).astype(np.int64)]
-            found = np.flatnonzero(good)
-            values = [[v for v in slots[i : i + size].view(np.int64).tolist() if v] for i in found.tolist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(pa.array(text[found])).cast(pa.int64()), pa.array(acc[found].view(np.int64)), pa.array(np.full(len(found), size), pa.int32()), pa.array(found - at[text[found]]), pa.array(values, pa.list_(pa.int64()))],
-                names=["id", "window", "size", "place", "slots"],
-            )
+            tokens, slots, at, first = template(batch.column("text"))
+            if len(tokens) >= size:
+                yield runs(batch, tokens, slots, at, None)
+                yield runs(batch, np.where(first > 0, _NAME, tokens), np.where(first > 0, first, slots), at, first > 0)
 
     return run
 
