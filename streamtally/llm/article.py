@@ -21,20 +21,38 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A tag ends before the next one begins, so that pages full of unclosed tags take linear time.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|iframe|title)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>|(</?[a-z][^<>]*\Z|[^<]+|<)",
+    r"|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\"<>])*)>|<[!?][^<>]*>|(</?[a-z][^<>]*(?=<|\Z)|[^<]+|<)",
     re.I | re.S,
 )
 
-# Elements that never belong to an article, and the words in class, id or role that mark such elements.
+# Elements that never belong to an article.
 OUTSIDE = frozenset("head nav header footer aside form button select dialog menu".split())
-_MARK = re.compile(
-    r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*?(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|"
-    r"newsletter|subscribe|sidebar|side-bar|widget|menu|nav|navbar|navigation|breadcrumbs?|header|footer|comments?|disqus|replies|share|sharing|social|related|"
-    r"recommended|pagination|complementary|contentinfo|search)(?![a-z])",
-    re.I,
+# Words of classes, ids and roles that mark such elements.
+MARKS = frozenset(
+    "ad ads advert adverts advertisement advertising sponsor sponsored sponsors promo promos promotion banner cookie cookies consent notice alert popup modal "
+    "newsletter subscribe sidebar widget widgets menu nav navbar navigation breadcrumb breadcrumbs header footer comment comments disqus replies share sharing "
+    "social related recommended pagination complementary contentinfo search".split()
 )
+# Words that only say where an element is or what it is made of.  A name such as "site-header" is a mark, "market-share" is not.
+PLACES = frozenset(
+    "site page main top bottom left right side bar post posts entry article articles content block box area section container wrapper wrap inner outer "
+    "list item items link links button buttons icons slot unit group panel form module primary secondary global sticky fixed the id div js".split()
+)
+_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+
+
+def marked(attributes: str) -> bool:
+    """Whether a class, id or role of a tag names something that is not content."""
+    for name in " ".join("".join(m) for m in _NAMES.findall(attributes)).lower().split():
+        words = set(re.findall("[a-z]+", name))
+        if words & MARKS and words <= MARKS | PLACES or {"side", "bar"} <= words:
+            return True
+    return False
+
+
 # Elements that start a new block of text.
 BLOCKS = frozenset(
     "address article blockquote body center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr html li main ol p pre section summary table tr ul".split()
@@ -75,7 +93,7 @@ def tokens(page: str) -> list[tuple[str, str]]:
     out, i = [], 0
     while i < len(found):
         name, rest = found[i]
-        if name and name[0] != "/" and name not in CONTENT and name != "body" and name != "html" and closed[i] and (name in OUTSIDE or _MARK.search(rest)) and not wraps(i):
+        if name and name[0] != "/" and name not in CONTENT and name != "body" and name != "html" and closed[i] and (name in OUTSIDE or marked(rest)) and not wraps(i):
             out.append((GAP, ""))
             i = closed[i]
         else:

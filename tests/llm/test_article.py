@@ -42,3 +42,16 @@ def test_wrappers_around_the_content_stay():
             assert main_text(page, {}) == words
     comments = f'<section class="comments"><p>{words} {words}</p></section>'
     assert main_text(f"<body><article><p>{words}</p></article>{comments}</body>", {}) == words
+
+
+def test_names_are_compared_whole():
+    words = ("word " * 30).strip()
+    for name in ("market-share", "ad-hoc", "search-for-meaning", "headers", "shared"):
+        assert main_text(f'<body><article><p>{words}</p><div class="{name}">more of the same</div></article></body>', {}) == f"{words}\n\nmore of the same"
+    for name in ("site-header", "x ad-slot-3", "cookie-notice", "side-bar", "share_buttons"):
+        assert main_text(f'<body><article><p>{words}</p><div class="{name}">more of the same</div></article></body>', {}) == words
+
+
+def test_unclosed_tags_take_linear_time():
+    for piece in ("<p ", "<!", "<p class='a' ", "</", '<p "'):
+        assert "word" in main_text("<p>" + "word " * 1000 + "</p>" + piece * 100_000, {})
