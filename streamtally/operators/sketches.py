@@ -21,6 +21,11 @@ def hll_sketch(df: DataFrame, col: str, lg_k: int = DEFAULT_HLL_LG_K) -> DataFra
     return df.agg(F.hll_sketch_agg(F.col(col), lg_k).alias("sketch"))
 
 
+def merge_sketches(sketches: DataFrame, col: str = "sketch") -> DataFrame:
+    """One row holding the union of any number of sketch rows."""
+    return sketches.agg(F.hll_union_agg(F.col(col), True).alias(col))
+
+
 def estimate_from_sketches(sketches: DataFrame, col: str = "sketch") -> DataFrame:
     """Union any number of sketch rows and estimate the distinct count (DOUBLE)."""
     return sketches.agg(

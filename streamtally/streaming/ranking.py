@@ -29,6 +29,7 @@ from streamtally.operators.records import (
     distinct_records,
     with_entry_fields,
 )
+from streamtally.streaming.parts import add_part, read_parts
 from streamtally.streaming.runner import run
 from streamtally.streaming.seen import first_deliveries, live_counts
 from streamtally.streaming.store import CommitStore, exactly_once, refuse_foreign_store, stream_id
@@ -273,7 +274,7 @@ def live_counts_stream(
     The counts are kept in the state store, so a restart from the checkpoint
     continues them.  With ``dedupe`` they are kept for each block of offsets,
     next to the block's bitmap of records.  The changed rows of every batch
-    are committed exactly once to the store's ``changes`` table.  As the counts
+    are committed exactly once to the store's ``changes`` table, where they replace older ones in time.  As the counts
     live in the checkpoint, a store is not picked up by a new checkpoint.
     """
     store = CommitStore(spark, store_root)
@@ -285,18 +286,23 @@ def live_counts_stream(
         live = counts.count_by(parsed.where("is_valid").select(key), key)
 
     def update(batch: DataFrame, batch_id: int, source: str, cached: list):
-        return {"changes": batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))}
+        return add_part(store, store.last_commit(), "changes", batch, _latest_counts)
 
     writer = live.writeStream.outputMode("update").foreachBatch(exactly_once(store, checkpoint, update))
     return run(spark, writer, checkpoint, trigger_seconds, state_partitions)
 
 
+def _latest_counts(changes: DataFrame) -> DataFrame:
+    """The last count of each key, or of each key and block; counts only grow, so that is the largest."""
+    return changes.groupBy(*(c for c in changes.columns if c != "cnt")).agg(F.max("cnt").alias("cnt"))
+
+
 def live_counts_current(store: CommitStore, key: str) -> DataFrame:
-    """Latest emitted count per key (counts only grow, so the largest is the latest)."""
-    changes = store.history("changes")
-    block = [c for c in (*PARTITION_KEY, "block") if c in changes.columns]
-    latest = changes.groupBy(*block, key).agg(F.max("cnt").alias("cnt"))
-    return latest.groupBy(key).agg(F.sum("cnt").cast("bigint").alias("cnt"))
+    """Latest emitted count per key."""
+    changes = read_parts(store, store.last_commit(), "changes")
+    if changes is None:
+        raise ValueError("nothing counted yet")
+    return _latest_counts(changes).groupBy(key).agg(F.sum("cnt").cast("bigint").alias("cnt"))
 
 
 # --- landing parsed entries and a quarantine --------------------------------

@@ -13,7 +13,9 @@ after a failure.  This helper keeps one writer's tables under a root folder:
   that produced it.  Readers see only versions with a marker.
 
 A batch is skipped when the last marker already records it for the same
-stream id.  Spark replays at most the last batch of a query, so checking
+stream id.  Versions are numbered without gaps and markers are never removed, so the last one is found
+by a few look-ups instead of a listing, however many batches a stream has run.
+Spark replays at most the last batch of a query, so checking
 the last marker is enough.  A new checkpoint gives a new stream id, so its
 batches (numbered from 0 again) are never mistaken for old ones.
 
@@ -40,22 +42,35 @@ class CommitStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._seen = -1  # a version that is known to be committed
 
     # -- reading -------------------------------------------------------
+    def _marker(self, version: int) -> str:
+        return f"{self.root}/commits/{version:0{VERSION_DIGITS}d}"
+
+    def last_version(self) -> int:
+        """Number of the last committed version, -1 without any."""
+        low, step = self._seen, 1
+        while fs.exists(self.spark, self._marker(low + step)):
+            low, step = low + step, 2 * step
+        high = low + step
+        while high - low > 1:
+            middle = (low + high) // 2
+            low, high = (middle, high) if fs.exists(self.spark, self._marker(middle)) else (low, middle)
+        self._seen = low
+        return low
+
     def commits(self) -> list[dict]:
         """All committed versions, oldest first."""
-        names = [n for n in fs.list_names(self.spark, f"{self.root}/commits") if n.isdigit()]
-        return [json.loads(fs.read_text(self.spark, f"{self.root}/commits/{n}")) for n in names]
+        return [self.commit_at(version) for version in range(self.last_version() + 1)]
 
     def commit_at(self, version: int) -> dict:
         """The marker of one committed version."""
-        return json.loads(fs.read_text(self.spark, f"{self.root}/commits/{version:0{VERSION_DIGITS}d}"))
+        return json.loads(fs.read_text(self.spark, self._marker(version)))
 
     def last_commit(self) -> dict | None:
-        names = [n for n in fs.list_names(self.spark, f"{self.root}/commits") if n.isdigit()]
-        if not names:
-            return None
-        return json.loads(fs.read_text(self.spark, f"{self.root}/commits/{names[-1]}"))
+        version = self.last_version()
+        return None if version < 0 else self.commit_at(version)
 
     def path(self, name: str, commit: dict | None = None) -> str | None:
         """Folder holding table ``name`` as of ``commit`` (default: the last one)."""
@@ -72,7 +87,8 @@ class CommitStore:
     def history(self, name: str) -> DataFrame | None:
         """Union of table ``name`` over every committed version that wrote it.
 
-        For per-batch tables (deltas, reports) that each version writes anew.
+        For per-batch tables (deltas, reports) that each version writes anew.  This reads every marker; tables
+        whose batches can be merged are kept in parts instead (``streaming.parts``).
         """
         paths = [c["tables"][name] for c in self.commits() if name in c["tables"]]
         if not paths:
@@ -114,7 +130,7 @@ class CommitStore:
             "tables": paths,
             **info,
         }
-        fs.create_text(self.spark, f"{self.root}/commits/{version:0{VERSION_DIGITS}d}", json.dumps(marker))
+        fs.create_text(self.spark, self._marker(version), json.dumps(marker))
         return marker
 
 

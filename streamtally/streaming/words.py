@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from streamtally.functions.text import tokens
 from streamtally.operators import counts, keyed, sketches
-from streamtally.streaming import fs
+from streamtally.streaming.parts import add_part, read_parts
 from streamtally.streaming.runner import run
 from streamtally.streaming.store import CommitStore, exactly_once, refuse_foreign_store
 
@@ -127,8 +127,7 @@ def word_totals_stream(
 
     def update(batch: DataFrame, batch_id: int, source: str, cached: list):
         delta = batch_word_counts(batch)
-        n_commits = len(fs.list_names(spark, f"{store.root}/commits"))
-        if (n_commits + 1) % compact_every == 0:
+        if (store.last_version() + 2) % compact_every == 0:
             current = current_word_totals(store)
             totals = delta if current is None else keyed.upsert_increment(current, delta, ["word"])
             return {"totals": totals}
@@ -147,17 +146,17 @@ def distinct_words_stream(
     trigger_seconds: float | None = None,
     state_partitions: int | None = None,
 ):
-    """Estimate distinct words of a line stream with one HyperLogLog sketch per batch.
+    """Estimate distinct words of a line stream with a HyperLogLog sketch of each batch.
 
     Sketches merge exactly, so the estimate over all committed batches is
     the same as one sketch over all lines, and memory stays at ``2^lg_k``
-    buckets per task however many distinct words arrive.
+    buckets per task however many distinct words arrive.  Sketches of older batches are stored merged.
     """
     store = CommitStore(spark, store_root)
 
     def update(batch: DataFrame, batch_id: int, source: str, cached: list):
         words = batch.select(F.explode(tokens("value")).alias("word"))
-        return {"sketch": sketches.hll_sketch(words, "word", lg_k)}
+        return add_part(store, store.last_commit(), "sketch", sketches.hll_sketch(words, "word", lg_k), sketches.merge_sketches)
 
     writer = lines.select("value").writeStream.foreachBatch(exactly_once(store, checkpoint, update))
     return run(spark, writer, checkpoint, trigger_seconds, state_partitions)
@@ -165,4 +164,4 @@ def distinct_words_stream(
 
 def distinct_words_estimate(store: CommitStore) -> DataFrame:
     """The distinct-word estimate over every committed batch (one DOUBLE row)."""
-    return sketches.estimate_from_sketches(store.history("sketch"))
+    return sketches.estimate_from_sketches(read_parts(store, store.last_commit(), "sketch"))

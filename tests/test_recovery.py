@@ -13,6 +13,7 @@ from streamtally.operators.records import RECORD_SCHEMA
 from streamtally.sources.topics import read_record_files
 from streamtally.streaming.ranking import audited_offsets, rank_stats_stream, rank_stats_tables
 from streamtally.streaming.store import CommitStore
+from streamtally.streaming.words import distinct_words_estimate, distinct_words_stream
 
 
 def test_audit_without_new_records_returns_the_ledger(spark, scratch):
@@ -52,6 +53,28 @@ def test_an_interrupted_marker_is_not_a_commit(spark, scratch, monkeypatch):
         fs.create_text(spark, target, "{}")
 
 
+def test_the_last_commit_is_found_by_few_look_ups(spark, scratch, monkeypatch):
+    for n in (0, 1, 2, 3, 7, 8, 9, 1_000_000):
+        asked = []
+        monkeypatch.setattr(fs, "exists", lambda _, path: asked.append(path) or int(path.rsplit("/", 1)[1]) < n)
+        store = CommitStore(spark, scratch)
+        assert store.last_version() == n - 1 and len(asked) <= 45
+        asked.clear()
+        n += 1
+        assert store.last_version() == n - 1 and len(asked) <= 3
+
+
+def test_old_batches_of_live_tables_are_merged(spark, scratch):
+    lines = [f"a,b{i},c{i % 3}" for i in range(10)]
+    for line in lines:
+        spark.createDataFrame([(line,)], "value string").coalesce(1).write.mode("append").parquet(f"{scratch}/lines")
+    stream = spark.readStream.schema("value string").option("maxFilesPerTrigger", 1).parquet(f"{scratch}/lines")
+    distinct_words_stream(spark, stream, f"{scratch}/store", f"{scratch}/ckpt")
+    store = CommitStore(spark, f"{scratch}/store")
+    assert store.last_version() >= 9 and len(store.last_commit()["tables"]) < 8
+    assert round(distinct_words_estimate(store).first()[0]) == len({w for line in lines for w in line.split(",")})
+
+
 def test_a_request_is_sent_by_one_task_in_chunk_order(spark):
     rows = spark.range(4000).select((F.col("id") % 40).alias("request_id"), F.lit("t").alias("topic"), (F.col("id") % 7).alias("chunk_id"), F.col("id").alias("line_no"))
     sent = ordered_for_sending(rows.orderBy(F.rand(1)), 64).withColumn("task", F.spark_partition_id()).collect()
