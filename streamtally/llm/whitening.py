@@ -102,20 +102,24 @@ def in_interval(matrix: np.ndarray, low: float, high: float, n: int) -> tuple[np
     centre, radius = (low + high) / 2, (high - low) / 2
     block = np.random.default_rng(size).standard_normal((size, min(size, 2 * n + 4)))
     solvers = [(weight * radius * turn / 2, np.linalg.inv((centre + radius * turn) * np.eye(size) - matrix)) for weight, turn in zip(weights, turns)]
-    best, error = None, np.inf
+    best, error, enough = None, np.inf, 1e-11 * norm
     for _ in range(30):
         part = sum((factor * (solver @ block)).real for factor, solver in solvers)
         # Directions outside the interval fade to rounding noise; the second pass keeps the basis orthogonal.
         basis = np.linalg.qr(np.linalg.qr(part)[0])[0]
         values, turned = np.linalg.eigh(basis.T @ matrix @ basis)
         block = basis @ turned
-        inside = (values > low) & (values < high)
-        if inside.sum() == n:
-            residual = np.abs(matrix @ block[:, inside] - block[:, inside] * values[inside]).max()
-            if residual >= error / 2:
+        # That noise can look like eigenvalues in the interval, but only true ones come with small residuals.
+        apart = np.abs(matrix @ block - block * values).max(axis=0)
+        inside = np.flatnonzero((values > low) & (values < high))
+        inside = np.sort(inside[np.argsort(apart[inside], kind="stable")[:n]])
+        if len(inside) == n:
+            residual = apart[inside].max()
+            if residual >= error / 2 and error <= enough:
                 break
-            best, error = (values[inside], block[:, inside]), residual
-    if error > 1e-11 * norm:
+            if residual < error:
+                best, error = (values[inside], block[:, inside]), residual
+    if error > enough:
         raise ArithmeticError(f"{n} eigenvalues lie between {low} and {high}, but not all were found")
     return best
 

@@ -25,6 +25,14 @@ def test_components_are_those_of_a_full_decomposition(case):
     assert np.allclose(matrix @ vectors, vectors * found, atol=1e-10 * expected[0])
 
 
+@pytest.mark.parametrize("seed", [0, 18, 63])
+def test_components_among_many_close_eigenvalues(seed):
+    matrix = np.cov(np.random.default_rng(seed).standard_normal((1000, 64)).T)
+    found, vectors = whitening.leading(matrix, 32)
+    assert np.allclose(found, np.linalg.eigvalsh(matrix)[:31:-1], rtol=1e-12)
+    assert np.allclose(matrix @ vectors, vectors * found, atol=1e-10)
+
+
 def test_counts_of_eigenvalues():
     matrix = np.random.default_rng(2).standard_normal((30, 30))
     matrix += matrix.T
