@@ -38,6 +38,7 @@ from streamtally.llm.wordhash import mix, shingles, small_batches, word_hashes
 BANDS, ROWS = 24, 5
 REGISTERS = BANDS * ROWS
 PARITY = 8  # 64-bit words that say how far two sets are apart at least
+EARLIER = 8  # rare shingles before one that tell whether a pair has met already
 BATCH_BYTES = 2 << 20  # of text that a task hashes at a time
 BASE, RATE, LIMIT = 1.001, 20.0, 65534  # b, a and q of the sketch: two bytes a register
 
@@ -176,6 +177,9 @@ def _sharing_rare_shingles(apart: DataFrame, size: int, percent: int) -> DataFra
     Variants of one text can all share one shingle and still differ too much.  So a node also has
     ``64 * PARITY`` bits, each telling whether an odd number of its shingles fall on it: two sets
     differ in at least as many shingles as bits.
+
+    The bounds hold at the first common shingle, so a pair need not meet again at later ones.  Each shingle
+    therefore comes with the ``EARLIER`` ones before it: if two nodes have any of those in common, they have met.
     """
     elements = written(apart.mapInArrow(_elements(size), "node long, component long, n long, shingle long"), "elements")
     known = elements.groupBy("shingle").agg(F.count("*").alias("sets"), F.min("component").alias("low"), F.max("component").alias("high"))
@@ -187,18 +191,20 @@ def _sharing_rare_shingles(apart: DataFrame, size: int, percent: int) -> DataFra
         elements.join(known.where("sets > 1"), "shingle")
         .withColumn("place", single + F.row_number().over(node.orderBy("sets", "shingle")))
         .where((F.col("place") <= first) & (F.col("low") < F.col("high")))
-        .select("shingle", "node", "component", "n", (F.col("n") - F.col("place") + 1).alias("rest"))
+        .withColumn("earlier", F.collect_list("shingle").over(node.orderBy("sets", "shingle").rowsBetween(-EARLIER, -1)))
+        .select("shingle", "node", "component", "n", "earlier", (F.col("n") - F.col("place") + 1).alias("rest"))
     )
     bits = [f"parity_{i}" for i in range(PARITY)]
     odd = "bit_xor(if(pmod(shiftright(shingle, 6), {}) = {}, shiftleft(1L, cast(shingle & 63 as int)), 0L))"
     parity = elements.groupBy("node").agg(*(F.expr(odd.format(PARITY, i)).alias(c) for i, c in enumerate(bits)))
     prefix = written(prefix.join(parity, "node"), "prefixes")
-    other = prefix.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("node", "component", "n", "rest", *bits)))
+    other = prefix.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("node", "component", "n", "earlier", "rest", *bits)))
     # Similar sets share at least percent / (100 + percent) of the sum of their sizes.
     enough = F.least("rest", "other_rest") * (100 + percent) >= (F.col("n") + F.col("other_n")) * percent
     differ = sum((F.bit_count(F.col(c).bitwiseXOR(F.col(f"other_{c}"))) for c in bits), F.lit(0))
     close = differ * (100 + percent) <= (F.col("n") + F.col("other_n")) * (100 - percent)
-    return prefix.join(other, "shingle").where(enough & close & (F.col("component") < F.col("other_component"))).select("node", F.col("other_node").alias("other"))
+    first_met = ~F.arrays_overlap("earlier", "other_earlier")
+    return prefix.join(other, "shingle").where(enough & close & (F.col("component") < F.col("other_component")) & first_met).select("node", F.col("other_node").alias("other"))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:

@@ -6,7 +6,7 @@ import re
 import numpy as np
 import pytest
 
-from streamtally.llm.near_duplicates import BANDS, REGISTERS, buckets, jaccard_estimate, near_duplicates, sketch
+from streamtally.llm.near_duplicates import BANDS, REGISTERS, _sharing_rare_shingles, buckets, jaccard_estimate, near_duplicates, sketch
 
 SCHEMA = "doc_id long, text string, node string, component int"
 
@@ -81,3 +81,10 @@ def test_registers_estimate_the_similarity():
     union = np.maximum(sketch(left), sketch(right))
     assert (union == sketch(np.union1d(left, right))).all()
     assert len(set(buckets(union).tolist())) == BANDS
+
+
+def test_variants_with_many_common_shingles_meet_once(spark):
+    text = " ".join(f"w{i}" for i in range(200))
+    rows = [(i, i, f"{text} end{i}") for i in range(12)]
+    pairs = _sharing_rare_shingles(spark.createDataFrame(rows, "node long, component long, text string"), 3, 85)
+    assert sorted(tuple(r) for r in pairs.collect()) == [(a, b) for a in range(12) for b in range(a + 1, 12)]
