@@ -15,12 +15,8 @@ def _stars(edges: DataFrame) -> DataFrame:
     large = both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
     low = large.groupBy("a").agg(F.min("b").alias("low"))
     small = large.join(low, "a")
-    return (
-        small.select(F.col("b").alias("a"), F.col("low").alias("b"))
-        .union(small.select("a", F.col("low").alias("b")))
-        .where("a <> b")
-        .distinct()
-    )
+    tied = F.array(F.struct(F.col("b").alias("a"), F.col("low").alias("b")), F.struct("a", F.col("low").alias("b")))
+    return small.select(F.inline(tied)).where("a <> b").distinct()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -17,7 +17,8 @@ compared with one centre, so a group of many thousand copies costs a few
 comparisons for each document.  Nodes that share a bucket but are still in different
 components then go through an exact join: two sets can only be similar enough if
 they share one of their rarest shingles, so variants that went separate ways meet
-few partners, and no link is lost.
+few partners.  Of the pairs that lie between the same two components a few are confirmed
+first, as one link joins them all, and then every pair whose components are still apart.
 """
 
 from __future__ import annotations
@@ -38,6 +39,7 @@ from streamtally.llm.wordhash import mix, shingles, small_batches, word_hashes
 BANDS, ROWS = 24, 5
 REGISTERS = BANDS * ROWS
 PARITY = 8  # 64-bit words that say how far two sets are apart at least
+FIRST = 8  # pairs between the same two components that are confirmed before all others
 EARLIER = 8  # rare shingles before one that tell whether a pair has met already
 BATCH_BYTES = 2 << 20  # of text that a task hashes at a time
 BASE, RATE, LIMIT = 1.001, 20.0, 65534  # b, a and q of the sketch: two bytes a register
@@ -207,6 +209,20 @@ def _sharing_rare_shingles(apart: DataFrame, size: int, percent: int) -> DataFra
     return prefix.join(other, "shingle").where(enough & close & (F.col("component") < F.col("other_component")) & first_met).select("node", F.col("other_node").alias("other"))
 
 
+def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs of nodes in different components, with these as ``low`` and ``high``."""
+    for c in ("node", "other"):
+        pairs = pairs.join(groups.select(F.col("node").alias(c), F.col("component").alias(f"{c}_in")), c, "left")
+    ends = [F.coalesce(f"{c}_in", c) for c in ("node", "other")]
+    return pairs.select("node", "other", F.least(*ends).alias("low"), F.greatest(*ends).alias("high")).where("low < high")
+
+
+def _first_pairs(apart: DataFrame) -> DataFrame:
+    """Up to ``FIRST`` pairs between the same two components."""
+    order = Window.partitionBy("low", "high").orderBy(F.xxhash64("node", "other"))
+    return apart.withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= FIRST).select("node", "other")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``percent`` % or more.
 
@@ -243,13 +259,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         ordered = written(ordered, "pairs").repartition(tasks, "a", "b")
         return written(_links(ordered, nodes, texts, shingle_words, percent), "links")
 
-    links = linked_pairs(_centred(rows))
-    groups = written(connected_components(links), "groups")
+    groups = written(connected_components(linked_pairs(_centred(rows))), "groups")
     placed = rows.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     split = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     apart = placed.join(split.select("bucket"), "bucket").select("node", "component").distinct()
-    more = linked_pairs(_sharing_rare_shingles(texts.join(apart, "node"), shingle_words, percent))
-    groups = connected_components(links.union(more))
+    meeting = written(_sharing_rare_shingles(texts.join(apart, "node"), shingle_words, percent), "meeting")
+    for chosen in (_first_pairs, lambda pairs: pairs):
+        more = linked_pairs(chosen(_apart(meeting, groups)))
+        tied = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        groups = written(connected_components(tied.union(more)), "groups")
 
     labels = sets.join(groups, "node", "left").withColumn("component_id", F.coalesce("component", "node"))
     out = sketches.select("doc_id", *same).join(labels.select(*same, "component_id"), same, "left")

@@ -6,7 +6,7 @@ import re
 import numpy as np
 import pytest
 
-from streamtally.llm.near_duplicates import BANDS, REGISTERS, _sharing_rare_shingles, buckets, jaccard_estimate, near_duplicates, sketch
+from streamtally.llm.near_duplicates import BANDS, FIRST, REGISTERS, _apart, _first_pairs, _sharing_rare_shingles, buckets, jaccard_estimate, near_duplicates, sketch
 
 SCHEMA = "doc_id long, text string, node string, component int"
 
@@ -88,3 +88,12 @@ def test_variants_with_many_common_shingles_meet_once(spark):
     rows = [(i, i, f"{text} end{i}") for i in range(12)]
     pairs = _sharing_rare_shingles(spark.createDataFrame(rows, "node long, component long, text string"), 3, 85)
     assert sorted(tuple(r) for r in pairs.collect()) == [(a, b) for a in range(12) for b in range(a + 1, 12)]
+
+
+def test_few_pairs_between_two_components_are_confirmed_first(spark):
+    groups = spark.createDataFrame([(i, 100 * (i // 100)) for i in range(130)], "node long, component long")
+    pairs = spark.createDataFrame([(a, b) for a in range(0, 100, 2) for b in (a + 1, 100 + a % 30, 500)], "node long, other long")
+    apart = _apart(pairs, groups)
+    assert {(r.low, r.high): r["count"] for r in apart.groupBy("low", "high").count().collect()} == {(0, 100): 50, (0, 500): 50}
+    first = [tuple(r) for r in _first_pairs(apart).collect()]
+    assert len(set(first)) == 2 * FIRST and sum(b == 500 for _, b in first) == FIRST
