@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -228,8 +229,12 @@ def publish_and_count(spark: SparkSession, lines: DataFrame, requests: DataFrame
     """
     valid = requests.where("burst_size >= 1")
     text = once(spark, folder, "text", lambda path: write_text_files(lines, path))
-    numbered = number_written_lines(spark, text, valid)
-    topics = once(spark, folder, "topics", lambda path: land_topics(topic_records(valid, numbered), path))
+    # Kept while the topics are written, which reads the lines several times: to count, to place and to send them.
+    numbered = number_written_lines(spark, text, valid).persist(StorageLevel.DISK_ONLY)
+    try:
+        topics = once(spark, folder, "topics", lambda path: land_topics(topic_records(valid, numbered), path))
+    finally:
+        numbered.unpersist()
     stream = read_record_files(spark, topics, files_per_trigger, BATCH_BYTES if files_per_trigger is None else None)
     topic_totals.topic_totals_stream(spark, stream, f"{folder}/store", f"{folder}/checkpoint")
     return topic_totals.topic_totals(CommitStore(spark, f"{folder}/store"))

@@ -17,6 +17,8 @@ from streamtally.operators.prefix import exclusive_prefix_sum
 # prefix sum: 1024 splits of the default 128 MiB.
 SPAN_BYTES = 1024 * 128 * 1024 * 1024
 
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def read_text_lines(spark: SparkSession, path: str, charset: str | None = None) -> DataFrame:
     """Every line of the text files at ``path`` (``value STRING``), blank lines included.
@@ -42,7 +44,9 @@ def write_text_files(
     A file becomes a sub-folder of ``folder`` with its text in one or more parts, so a large file is
     written by several tasks.  A line that holds a CR will be two lines for whoever reads it.
     """
-    placed = lines.repartitionByRange(file_col, position_col).sortWithinPartitions(file_col, position_col)
+    # Time goes into opening files, not into bytes, so a small table is also dealt over all tasks.
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = lines.repartitionByRange(tasks, file_col, position_col).sortWithinPartitions(file_col, position_col)
     placed.select(file_col, line_col).write.partitionBy(file_col).text(folder)
 
 
@@ -56,12 +60,22 @@ def _numbered(lines: DataFrame, starts: DataFrame, split: list[str]) -> DataFram
     )
 
 
+def _read_folders(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The text of all sub-folders, listed by a few tasks for each core; Spark starts one for each sub-folder."""
+    before = spark.conf.get(LISTING_TASKS)
+    spark.conf.set(LISTING_TASKS, str(min(int(before), 4 * spark.sparkContext.defaultParallelism)))
+    try:
+        return spark.read.schema(schema).text(folder)
+    finally:
+        spark.conf.set(LISTING_TASKS, before)
+
+
 def number_written_lines(spark: SparkSession, folder: str, files: DataFrame | None = None) -> DataFrame:
     """Lines of files written by :func:`write_text_files`, as :func:`number_text_lines` gives them.
 
     ``files`` (``file_name``) names the files wanted, by default all.
     """
-    lines = spark.read.schema("value string, file_name string").text(folder).select(
+    lines = _read_folders(spark, folder, "value string, file_name string").select(
         "file_name",
         F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("bigint").alias("_part"),
         F.col("_metadata.file_block_start").alias("_block"),

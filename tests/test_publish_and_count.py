@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from brute_force_parse import parse_entry
 from streamtally.plans.streams import publish_and_count
-from streamtally.sources.files import number_written_lines, write_text_files
+from streamtally.sources.files import LISTING_TASKS, number_written_lines, write_text_files
 from streamtally.sources.publish import topic_records
 from streamtally.streaming import fs
 from streamtally.streaming.store import CommitStore
@@ -104,3 +104,12 @@ def test_totals_after_a_stop_at_any_step(spark, scratch, lines, requests, monkey
     assert {tuple(r) for r in again.collect()} == expected()
     offsets = CommitStore(spark, f"{scratch}/store").table("offsets").groupBy("topic").sum("next_offset").collect()
     assert {tuple(r) for r in offsets} == {(topic, n) for topic, table, _, n in expected() if table == "records"}
+
+
+def test_small_files_are_written_by_several_tasks(spark, scratch, lines):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    write_text_files(lines, f"{scratch}/text")
+    assert len({path.split("part-")[1][:5] for path in glob.glob(f"{scratch}/text/*/part-*")}) > 1
+    listing = spark.conf.get(LISTING_TASKS)
+    assert number_written_lines(spark, f"{scratch}/text").count() == sum(len(text_lines(name)) for name in FILES)
+    assert spark.conf.get(LISTING_TASKS) == listing
