@@ -5,16 +5,16 @@ otherwise the probability of w alone times a back-off weight that makes the sum
 (Katz, 1987).  Every word has pairs and a back-off weight of its own, however rare it is.  Alone it has its discounted
 relative frequency, and the mass that discounting frees goes to the one event of an unknown word.
 
-Counts are kept in tables with one row of arrays for each part of the keys.  Tasks count or look up a
-block of documents at a time: a block names every key once, however often it holds it, and sends it to the part
-that owns the key.  So a frequent key costs one entry for each block, and the entries that every block would
-ask for, at most ``FREQUENT`` words and pairs, are known to all tasks from the start.  A pair is owned together with its
-word or its context, unless that is frequent: the pairs of a frequent one are spread over all parts.
+Counts are kept in tables with one row for each part of the keys.  Tasks count or look up a block of documents at
+a time and send each key to the part that owns it, in sorted and compressed columns.  The most frequent words and
+pairs, at most ``FREQUENT`` and ``COMMON``, are known to all tasks, which name such words by small numbers and ask for
+none of these pairs.  A pair is owned together with its word or its context, unless that is frequent: the pairs of a
+frequent one are spread over all parts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,16 +26,19 @@ from pyspark.sql import functions as F
 from streamtally.llm.tables import written
 from streamtally.llm.wordhash import U64, mix, small_batches, word_hashes
 
-FREQUENT = 1 << 17  # words that make up at least one in so many tokens are known to all tasks
+FREQUENT = 1 << 16  # words that all tasks know
+COMMON = 1 << 20  # pairs that all tasks know
 BLOCK_TOKENS = 1_000_000
-PART_BYTES = 4 << 20  # of text for each part of the tables, which one task holds whole
+PART_BYTES = 16 << 20  # of text for each part of the tables, which one task holds whole
 DISCOUNTED = 5  # counts up to this are discounted
 NO_ID = -(1 << 63)  # stands for a null doc_id inside arrays
 END, START = mix(np.array([7, 11], dtype=U64))
 
-COUNT_SCHEMA = "part int, keys array<long>, counts array<long>"
-PAIR_SCHEMA = "part int, contexts array<long>, words array<long>, counts array<long>"
-ASK_SCHEMA = "part long, block long, kind int, docs array<long>, keys array<long>, lengths array<int>, at array<int>, known array<long>, base array<double>, score array<double>"
+COUNT_SCHEMA = "part int, keys binary, counts binary"
+PAIR_SCHEMA = "part int, words binary, contexts binary, counts binary"
+ASK_SCHEMA = "part long, block long, words binary, word_docs binary, pairs binary, pair_docs binary, docs array<long>, tokens array<long>, known array<long>, base array<double>, score array<double>"
+ANSWER_SCHEMA = "block long, at binary, docs array<long>, tokens array<long>, known array<long>, base array<double>, score array<double>"
+ARROW = {"long": pa.int64(), "binary": pa.binary(), "array<long>": pa.list_(pa.int64()), "array<double>": pa.list_(pa.float64())}
 
 
 def discounts(n_of: list[int]) -> np.ndarray:
@@ -56,10 +59,10 @@ def _discounted(factor: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return counts * factor[np.minimum(counts, DISCOUNTED + 1)]
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Document ids, token keys and each token's document, for about ``BLOCK_TOKENS`` tokens at a time."""
+def _blocks(batches: Iterator[pa.RecordBatch], size: int = BLOCK_TOKENS) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Document ids, token keys and each token's document, for about ``size`` tokens at a time."""
     ids, keys, docs, n = [], [], [], 0
-    for batch in small_batches(batches):
+    for batch in small_batches(batches, size=2 << 20):
         words, at = word_hashes(batch.column("text"))
         rows = len(at) - 1
         tokens = np.insert(words, at[1:], END)
@@ -67,7 +70,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.
         docs.append(np.repeat(np.arange(rows), np.diff(at) + 1) + sum(map(len, ids)))
         ids.append(batch.column("doc_id").to_numpy(zero_copy_only=False) if "doc_id" in batch.schema.names else np.zeros(rows))
         n += len(tokens)
-        if n >= BLOCK_TOKENS:
+        if n >= size:
             yield np.concatenate(ids), np.concatenate(keys), np.concatenate(docs)
             ids, keys, docs, n = [], [], [], 0
     if n:
@@ -84,21 +87,64 @@ def _codes(keys: np.ndarray, docs: np.ndarray, frequent: np.ndarray) -> tuple[np
     return before, word
 
 
-def _pair(context: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return mix(context * U64(0x9E3779B97F4A7C15) + word)
+def _pair(context: np.ndarray, word: np.ndarray, size: int) -> np.ndarray:
+    """Key of each pair of codes: a number below ``size`` squared for two frequent words, else a hash."""
+    both = (context < size) & (word < size)
+    return np.where(both, context * U64(size) + word, mix(context * U64(0x9E3779B97F4A7C15) + word))
 
 
 def _part(keys: np.ndarray, parts: int) -> np.ndarray:
-    return (mix(keys.astype(U64)) % U64(parts)).astype(np.int64)
+    return (mix(keys.astype(U64)) % U64(parts)).astype(np.int32)
 
 
-def _split(part: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
-    """One row for each part that has values, with its values of every column."""
+def _packed(values: np.ndarray, ascending: bool = False) -> bytes:
+    """64-bit numbers in little space: bytes of equal weight stand together, of steps if most values ascend."""
+    values = values.view(np.int64)
+    if ascending:
+        values = np.diff(values, prepend=0)
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T)
+    return (2 * len(values) + ascending).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    n, ascending = divmod(int.from_bytes(data[:8], "little"), 2)
+    if not n:
+        return np.zeros(0, np.int64)
+    planes = np.frombuffer(pa.decompress(data[8:], 8 * n, codec="zstd"), np.uint8).reshape(8, n)
+    values = np.ascontiguousarray(planes.T).view(np.int64).ravel()
+    return np.cumsum(values) if ascending else values
+
+
+def _column(table: pa.Table, name: str) -> np.ndarray:
+    """The values of a packed column in all rows."""
+    return np.concatenate([np.zeros(0, np.int64), *(_unpacked(v.as_py()) for v in table[name])])
+
+
+def _cut(part: np.ndarray, *columns: np.ndarray) -> dict[int, list[bytes]]:
+    """The values of every column for each part that has some, packed; the first column ascends."""
     order = np.argsort(part, kind="stable")
+    columns = [v[order] for v in columns]
     owners, starts = np.unique(part[order], return_index=True)
-    cuts = pa.array(np.append(starts, len(order)), pa.int32())
-    lists = [pa.ListArray.from_arrays(cuts, pa.array(v[order].view(np.int64))) for v in columns.values()]
-    return pa.RecordBatch.from_arrays([pa.array(owners, pa.int32()), *lists], names=["part", *columns])
+    ends = np.append(starts[1:], len(order))
+    return {int(p): [_packed(v[i:j], k == 0) for k, v in enumerate(columns)] for p, i, j in zip(owners, starts, ends)}
+
+
+def _rows(part: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row for each part that has values."""
+    found = _cut(part, *columns.values())
+    packed = [pa.array([v[k] for v in found.values()], pa.binary()) for k in range(len(columns))]
+    return pa.RecordBatch.from_arrays([pa.array([*found], pa.int32()), *packed], names=["part", *columns])
+
+
+def _pair_rows(part: np.ndarray, size: int, words: np.ndarray, contexts: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """Rows with the pairs of each part; those of rare contexts come last, as equally long numbers compress well."""
+    order = np.argsort(contexts >= size, kind="stable")
+    return _rows(part[order], words=words[order], contexts=contexts[order], **{k: v[order] for k, v in columns.items()})
+
+
+def _batch(schema: str, columns: Iterable[Iterable]) -> pa.RecordBatch:
+    names, types = zip(*(field.split() for field in schema.split(", ")))
+    return pa.RecordBatch.from_arrays([pa.array(v, ARROW[t]) for v, t in zip(columns, types)], names=[*names])
 
 
 def _summed(major: np.ndarray, minor: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -113,46 +159,43 @@ def _summed(major: np.ndarray, minor: np.ndarray, counts: np.ndarray) -> tuple[n
 
 def _word_counter(parts: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, keys, _ in _blocks(batches):
-            found, counts = np.unique(keys.view(np.int64), return_counts=True)
-            yield _split(_part(found, parts), keys=found, counts=counts)
+        for _, keys, _ in _blocks(batches, 2 * BLOCK_TOKENS):
+            found, counts = np.unique(keys, return_counts=True)
+            yield _rows(_part(found, parts), keys=found, counts=counts)
 
     return run
 
 
+def _word_total(table: pa.Table) -> pa.Table:
+    keys, at = np.unique(_column(table, "keys").view(U64), return_inverse=True)
+    counts = np.bincount(at, _column(table, "counts")).astype(np.int64)
+    return pa.Table.from_batches([_rows(np.full(len(keys), table["part"][0].as_py()), keys=keys, counts=counts)])
+
+
 def _pair_counter(parts: int, frequent: np.ndarray):
+    size = len(frequent)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, keys, docs in _blocks(batches):
+        for _, keys, docs in _blocks(batches, 2 * BLOCK_TOKENS):
             context, word = _codes(keys, docs, frequent)
             word, context, counts = _summed(word, context, np.ones(len(word), np.int64))
-            owner = np.where(word < len(frequent), _pair(context, word), word)
-            yield _split(_part(owner, parts), contexts=context, words=word, counts=counts)
+            owner = np.where(word < size, _pair(context, word, size), word)
+            yield _pair_rows(_part(owner, parts), size, word, context, counts=counts)
 
     return run
 
 
-def _pair_total(table: pa.Table) -> pa.Table:
-    words, contexts, counts = _summed(_flat(table["words"]).view(U64), _flat(table["contexts"]).view(U64), _flat(table["counts"]))
-    lists = [pa.array([v.view(np.int64)], pa.list_(pa.int64())) for v in (contexts, words, counts)]
-    return pa.table([table["part"][:1], *lists], names=["part", "contexts", "words", "counts"])
-
-
-def _flat(column: pa.ChunkedArray) -> np.ndarray:
-    return column.combine_chunks().flatten().to_numpy() if len(column) else np.zeros(0, np.int64)
-
+def _pair_totals(size: int):
+    def run(table: pa.Table) -> pa.Table:
+        words, contexts, counts = _summed(_column(table, "words").view(U64), _column(table, "contexts").view(U64), _column(table, "counts"))
+        return pa.Table.from_batches([_pair_rows(np.full(len(words), table["part"][0].as_py()), size, words, contexts, counts=counts)])
 
-def _total(table: pa.Table) -> pa.Table:
-    keys, counts = _flat(table["keys"]), _flat(table["counts"])
-    order = np.argsort(keys, kind="stable")
-    keys, counts = keys[order], counts[order]
-    first = np.flatnonzero(np.diff(keys, prepend=keys[0] - 1)) if len(keys) else keys
-    sums = np.add.reduceat(counts, first) if len(keys) else counts
-    return pa.table({"part": table["part"][:1], "keys": pa.array([keys[first]], pa.list_(pa.int64())), "counts": pa.array([sums], pa.list_(pa.int64()))})
+    return run
 
 
 @dataclass(frozen=True)
 class KatzModel:
-    """All pairs, and what every task needs: at most ``FREQUENT`` words and pairs, and the ends of a text."""
+    """All pairs, and what every task needs: the most frequent words and pairs, and the ends of a text."""
 
     pairs: DataFrame  # owned together with their context
     weigh: Callable[[pa.Table], dict[int, tuple[np.ndarray, ...]]]  # look-up tables of a part
@@ -163,22 +206,47 @@ class KatzModel:
     frequent_counts: np.ndarray
     alone: np.ndarray  # log10 probability of each frequent word by itself
     backoff: np.ndarray  # log10 weight of each frequent word as a context
-    common: np.ndarray  # keys of frequent pairs, sorted
+    common: np.ndarray  # keys of common pairs, sorted
     common_gains: np.ndarray
     word_discounts: np.ndarray
     unknown: float  # probability of an unknown word
 
 
-def _statistics(table: DataFrame) -> tuple[int, int, list[int]]:
-    n = F.col("n")
-    counts = [F.count_if(n == r) for r in range(1, DISCOUNTED + 2)]
-    row = table.select(F.explode("counts").alias("n")).agg(F.coalesce(F.sum(n), F.lit(0)), F.count(n), *counts).first()
-    return row[0], row[1], list(row[2:])
+def _statistics(table: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The counts that occur, ascending, and how many keys have each."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for packed in batch.column("counts"):
+                yield pa.RecordBatch.from_arrays([pa.array(v) for v in np.unique(_unpacked(packed.as_py()), return_counts=True)], names=["n", "keys"])
+
+    rows = table.select("counts").mapInArrow(tally, "n long, keys long").groupBy("n").agg(F.sum("keys").alias("keys")).orderBy("n").toPandas()
+    return rows["n"].to_numpy(np.int64), rows["keys"].to_numpy(np.int64)
 
 
-def _at_least(table: DataFrame, least: float) -> tuple[np.ndarray, np.ndarray]:
-    rows = table.select(F.explode(F.arrays_zip("keys", "counts")).alias("x")).select("x.keys", "x.counts").where(F.col("counts") >= least).toPandas()
-    return rows["keys"].to_numpy(np.int64), rows["counts"].to_numpy(np.int64)
+def _first_counts(n: np.ndarray, keys: np.ndarray) -> list[int]:
+    """How many keys occur once, twice and so on, as far as discounts need it."""
+    return [int(keys[n == r].sum()) for r in range(1, DISCOUNTED + 2)]
+
+
+def _least(n: np.ndarray, keys: np.ndarray, most: int) -> int:
+    """The smallest count above 1 that at most ``most`` keys reach."""
+    reach = np.cumsum(keys[::-1])[::-1]
+    return max(2, int(n[reach > most].max(initial=0)) + 1)
+
+
+def _at_least(table: DataFrame, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and counts of the words that occur so often, and of the end of a text."""
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k, c in zip(batch.column("keys"), batch.column("counts")):
+                keys, counts = _unpacked(k.as_py()), _unpacked(c.as_py())
+                some = (counts >= least) | (keys.view(U64) == END)
+                yield pa.RecordBatch.from_arrays([pa.array(keys[some]), pa.array(counts[some])], names=["key", "n"])
+
+    rows = table.mapInArrow(pick, "key long, n long").toPandas()
+    return rows["key"].to_numpy(np.int64).view(U64), rows["n"].to_numpy(np.int64)
 
 
 def _context_weights(total: np.ndarray, kept: np.ndarray, lower: np.ndarray, unknown: float) -> tuple[np.ndarray, np.ndarray]:
@@ -194,14 +262,14 @@ def fit(docs: DataFrame) -> KatzModel:
     """Learn from the column ``text`` of all rows; a null text counts as empty, that is, as an end alone."""
     parts = 16 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES
     texts = docs.select("text")
-    words = written(texts.mapInArrow(_word_counter(parts), COUNT_SCHEMA).groupBy("part").applyInArrow(_total, COUNT_SCHEMA), "words")
-    tokens, types, n_of = _statistics(words)
-    least = max(2.0, tokens / FREQUENT)
+    words = written(texts.mapInArrow(_word_counter(parts), COUNT_SCHEMA).groupBy("part").applyInArrow(_word_total, COUNT_SCHEMA), "words")
+    occurring = _statistics(words)
+    tokens, types, n_of = int(occurring[0] @ occurring[1]), int(occurring[1].sum()), _first_counts(*occurring)
+    least = _least(*occurring, FREQUENT)
     keys, counts = _at_least(words, least)
     # The end of a text is no context and its start no word, so neither has a count in the tables of rare ones.
-    end = words.select(F.explode(F.arrays_zip("keys", "counts")).alias("x")).where(F.col("x.keys") == int(END.view(np.int64))).select("x.counts").first()
-    rest = keys.view(U64) != END
-    keys, counts = np.append(keys.view(U64)[rest], [START, END]), np.append(counts[rest], [0, end[0] if end else 0])
+    rest = keys != END
+    keys, counts = np.append(keys[rest], [START, END]), np.append(counts[rest], [0, counts[~rest].sum()])
     order = np.argsort(keys)
     frequent, frequent_counts = keys[order], counts[order]
     size = len(frequent)
@@ -210,14 +278,17 @@ def fit(docs: DataFrame) -> KatzModel:
     unknown = (1 + float(small * (1 - word_discounts[small]) @ np.array(n_of[:DISCOUNTED]))) / (tokens + 1)
     alone = lambda n: _discounted(word_discounts, n) / (tokens + 1)
 
-    pairs = written(texts.mapInArrow(_pair_counter(parts, frequent), PAIR_SCHEMA).groupBy("part").applyInArrow(_pair_total, PAIR_SCHEMA), "pairs")
-    pair_discounts = discounts(_statistics(pairs)[2])
+    pairs = written(texts.mapInArrow(_pair_counter(parts, frequent), PAIR_SCHEMA).groupBy("part").applyInArrow(_pair_totals(size), PAIR_SCHEMA), "pairs")
+    occurring = _statistics(pairs)
+    pair_discounts = discounts(_first_counts(*occurring))
+    # Both words of a common pair are frequent.
+    least = max(least, _least(*occurring, COMMON))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
         """Context, word and count of the pairs of each part, and how often the word occurs at all."""
         for batch in batches:
             for i in range(batch.num_rows):
-                context, word, seen = (batch.column(c)[i].values.to_numpy() for c in ("contexts", "words", "counts"))
+                context, word, seen = (_unpacked(batch.column(c)[i].as_py()) for c in ("contexts", "words", "counts"))
                 context, word = context.view(U64), word.view(U64)
                 # All pairs of a word that is not frequent are here, and every token ends one pair.
                 _, at = np.unique(word, return_inverse=True)
@@ -227,12 +298,14 @@ def fit(docs: DataFrame) -> KatzModel:
                 yield context, word, seen, here
 
     def masses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((3, size))
         for context, _, seen, here in read(batches):
             own = context < size
             at = context[own].astype(np.int64)
-            sums = [np.bincount(at, w[own], size) for w in (seen, _discounted(pair_discounts, seen), alone(here))]
-            some = np.flatnonzero(sums[0])
-            yield pa.RecordBatch.from_arrays([pa.array(v) for v in (some, *(x[some] for x in sums))], names=["context", "total", "kept", "lower"])
+            for i, w in enumerate((seen, _discounted(pair_discounts, seen), alone(here))):
+                sums[i] += np.bincount(at, w[own], size)
+        some = np.flatnonzero(sums[0])
+        yield pa.RecordBatch.from_arrays([pa.array(v) for v in (some, *sums[:, some])], names=["context", "total", "kept", "lower"])
 
     by_context = pairs.mapInArrow(masses, "context long, total double, kept double, lower double").groupBy("context").agg(F.sum("total").alias("total"), F.sum("kept").alias("kept"), F.sum("lower").alias("lower")).toPandas()
     sums = (np.bincount(by_context["context"].to_numpy(np.int64), by_context[c], size) for c in ("total", "kept", "lower"))
@@ -243,20 +316,22 @@ def fit(docs: DataFrame) -> KatzModel:
 
     def by_owner(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for context, word, seen, here in read(batches):
-            owner = np.where(context < size, _pair(context, word), context)
-            yield _split(_part(owner, parts), contexts=context, words=word, counts=seen, here=here)
+            owner = np.where(context < size, _pair(context, word, size), context)
+            yield _pair_rows(_part(owner, parts), size, word, context, counts=seen, here=np.where(word < size, 0, here))
 
     def weigh(table: pa.Table) -> dict[int, tuple[np.ndarray, ...]]:
         """By kind of key: counts and back-off weights (log10) of rare words; what a seen pair adds to the score of its words."""
-        context, word, seen, here = (_flat(table[c]) for c in ("contexts", "words", "counts", "here"))
+        context, word, seen, here = (_column(table, c) for c in ("contexts", "words", "counts", "here"))
         context, word = context.view(U64), word.view(U64)
+        often = word < size
+        here[often] = frequent_counts[word[often].astype(np.int64)]
         known, at = np.unique(context, return_inverse=True)
         count = np.bincount(at, seen, len(known))
         total, backoff = _context_weights(count, *(np.bincount(at, w, len(known)) for w in (_discounted(pair_discounts, seen), alone(here))), unknown)
         often = known < size
         place = known[often].astype(np.int64)
         total[often], backoff[often] = frequent_totals[place], frequent_backoff[place]
-        pair, gain, rare = _pair(context, word), gains(seen, total[at], backoff[at], here), known[~often]
+        pair, gain, rare = _pair(context, word, size), gains(seen, total[at], backoff[at], here), known[~often]
         order = np.argsort(pair)
         return {1: (rare, count[~often].astype(np.int64), np.log10(backoff[~often])), 2: (pair[order], gain[order])}
 
@@ -264,15 +339,14 @@ def fit(docs: DataFrame) -> KatzModel:
         for context, word, seen, _ in read(batches):
             yield pa.RecordBatch.from_arrays([pa.array(v[seen >= least].view(np.int64)) for v in (context, word, seen)], names=["context", "word", "seen"])
 
-    # Both words of a frequent pair are frequent.
     common = pairs.mapInArrow(most_common, "context long, word long, seen long").toPandas()
     context, word, seen = (common[c].to_numpy(np.int64) for c in ("context", "word", "seen"))
-    keys = _pair(context.view(U64), word.view(U64))
+    keys = _pair(context.view(U64), word.view(U64), size)
     order = np.argsort(keys)
     common_gains = gains(seen, frequent_totals[context], frequent_backoff[context], frequent_counts[word])[order]
     # The start of a text is a context but never a word.
     log_alone = np.log10(alone(np.maximum(frequent_counts, 1)))
-    owned = pairs.mapInArrow(by_owner, PAIR_SCHEMA + ", here array<long>")
+    owned = pairs.mapInArrow(by_owner, PAIR_SCHEMA + ", here binary")
     return KatzModel(owned, weigh, parts, tokens, types, frequent, frequent_counts, log_alone, np.log10(frequent_backoff), keys[order], common_gains, word_discounts, unknown)
 
 
@@ -302,72 +376,62 @@ def score(docs: DataFrame, model: KatzModel) -> DataFrame:
         for number, (ids, keys, docs) in enumerate(_blocks(batches)):
             block = (TaskContext.get().partitionId() << 32) + number
             before, word = _codes(keys, docs, plain["frequent"])
-            pair = _pair(before, word)
             n = len(ids)
-            # What needs no table: frequent words, as such and as contexts, and frequent pairs.
+            # What needs no table: frequent words, as such and as contexts, and common pairs.
             own, led = word < size, before < size
-            place = lambda codes, among: np.where(among, codes, 0).astype(np.int64)
-            base = np.where(own, np.log10(plain["frequent_counts"][place(word, own)] + 1), 0) - base_total
-            gain = _look_up(pair, plain["common"], plain["common_gains"])
-            near = np.isin(pair, plain["common"])
-            local = np.where(own, plain["alone"][place(word, own)], 0) + np.where(led, plain["backoff"][place(before, led)], 0) + gain
-            rows = [(-1 - block, block, 0, ids, [], np.bincount(docs, minlength=n), [], np.bincount(docs[own], minlength=n), np.bincount(docs, base, n), np.bincount(docs, local, n))]
-            for kind, wanted, owner, left in ((1, keys, keys, ~own), (2, pair, np.where(led, pair, before), ~near)):
-                # Keys in the order of the first document that holds them, as equal neighbours compress well.
-                doc = docs[left]
-                wanted, first, at = np.unique(wanted[left], return_index=True, return_inverse=True)
-                part = _part(owner[left][first], parts)
-                order = np.lexsort((first, part))
-                rank = np.empty_like(order)
-                rank[order] = np.arange(len(order))
-                doc = doc[np.argsort(rank[at], kind="stable")]
-                lengths = np.bincount(at, minlength=len(order))[order]
-                wanted, ends = wanted[order].view(np.int64), np.append(0, np.cumsum(lengths))
-                cuts = np.searchsorted(part[order], np.arange(parts + 1))
-                for p, (i, j) in enumerate(zip(cuts[:-1], cuts[1:])):
-                    if i < j:
-                        rows.append((p, block, kind, [], wanted[i:j], lengths[i:j], doc[ends[i] : ends[j]], [], [], []))
-            schema = (pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.list_(pa.int64()), pa.list_(pa.float64()), pa.list_(pa.float64()))
-            names = ["part", "block", "kind", "docs", "keys", "lengths", "at", "known", "base", "score"]
-            for row in rows:
-                yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, schema)], names=names)
-
-    answer_schema = "block long, docs array<long>, tokens array<int>, known array<long>, base array<double>, score array<double>"
+            at, led_at = word[own].astype(np.int64), before[led].astype(np.int64)
+            known = np.bincount(docs[own], plain["frequent_counts"][at] > 0, n).astype(np.int64)
+            base = np.bincount(docs[own], np.log10(plain["frequent_counts"][at] + 1), n)
+            local = np.bincount(docs[own], plain["alone"][at], n) + np.bincount(docs[led], plain["backoff"][led_at], n)
+            tokens = np.bincount(docs, minlength=n)
+            rare = np.flatnonzero(~own)
+            rare = rare[np.argsort(keys[rare])]
+            words = _cut(_part(keys[rare], parts), keys[rare], docs[rare])
+            pair = _pair(before, word, size)
+            order = np.argsort(pair)
+            pair, owner, docs = pair[order], np.where(led, pair, before)[order], docs[order]
+            local += np.bincount(docs, _look_up(pair, plain["common"], plain["common_gains"]), n)
+            left = _look_up(pair, plain["common"], np.ones(len(plain["common"]))) == 0
+            pairs = _cut(_part(owner[left], parts), pair[left], docs[left])
+            asked = sorted({*words, *pairs})
+            none = [None] * len(asked)
+            columns = [[-1 - block, *asked], [block] * (len(asked) + 1)]
+            columns += [[None, *(found[p][k] if p in found else None for p in asked)] for found in (words, pairs) for k in (0, 1)]
+            columns += [[v, *none] for v in (ids, tokens, known, base - tokens * base_total, local)]
+            yield _batch(ASK_SCHEMA, columns)
 
     def answer(asked: pa.Table, tables: pa.Table) -> pa.Table:
-        known = plain["weigh"](tables) if len(tables) else {}
-        out = {name: [] for name in ("block", "docs", "tokens", "known", "base", "score")}
-        for i in range(len(asked)):
-            row = lambda c: asked[c][i].values.to_numpy(zero_copy_only=False)
-            kind = asked["kind"][i].as_py()
-            if kind == 0:
-                values = (row("docs"), row("lengths"), row("known"), row("base"), row("score"))
-            else:
-                keys, at, lengths = row("keys").view(U64), row("at"), row("lengths")
-                table, *columns = known.get(kind, (keys[:0], keys[:0], keys[:0])[: 4 - kind])
-                add = lambda v: np.bincount(at, np.repeat(v, lengths))
-                if kind == 1:
-                    counts, backoff = (_look_up(keys, table, c) for c in columns)
-                    values = ([], [], add(counts > 0).astype(np.int64), add(np.log10(counts + 1)), add(word_scores(counts) + backoff))
-                else:
-                    values = ([], [], [], [], add(_look_up(keys, table, *columns)))
-            for name, value in zip(out, (asked["block"][i].as_py(), *values)):
-                out[name].append(value)
-        types = (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int64()), pa.list_(pa.float64()), pa.list_(pa.float64()))
-        return pa.table({name: pa.array(v, t) for (name, v), t in zip(out.items(), types)})
+        found = plain["weigh"](tables) if len(tables) else {}
+        none = np.zeros(0, U64)
+        rare, counts, backoff = found.get(1, (none, none, none))
+        out = []
+        for row in range(len(asked)):
+            block, own = asked["block"][row].as_py(), asked["docs"][row]
+            if own.is_valid:
+                out.append((block, None, *(asked[c][row].values.to_numpy(zero_copy_only=False) for c in ("docs", "tokens", "known", "base", "score"))))
+                continue
+            keys, word_docs, pairs, pair_docs = (_unpacked(v) if (v := asked[c][row].as_py()) else none.view(np.int64) for c in ("words", "word_docs", "pairs", "pair_docs"))
+            docs, at = np.unique(np.append(word_docs, pair_docs), return_inverse=True)
+            of_words, of_pairs = at[: len(keys)], at[len(keys) :]
+            add = lambda to, v: np.bincount(to, v, len(docs))
+            n = _look_up(keys.view(U64), rare, counts)
+            score = add(of_words, word_scores(n) + _look_up(keys.view(U64), rare, backoff)) + add(of_pairs, _look_up(pairs.view(U64), *found.get(2, (none, none))))
+            out.append((block, _packed(docs, True), None, None, add(of_words, n > 0).astype(np.int64), add(of_words, np.log10(n + 1)), score))
+        return pa.Table.from_batches([_batch(ANSWER_SCHEMA, zip(*out) if out else [[]] * 7)])
 
     def gather(table: pa.Table) -> pa.Table:
-        n = max(len(v) for v in table["docs"])
-        def total(name: str) -> np.ndarray:
-            sums = np.zeros(n)
-            for v in table[name]:
-                values = v.values.to_numpy(zero_copy_only=False)
-                sums[: len(values)] += values
-            return sums
-        return pa.table({"doc_id": _flat(table["docs"]), "n_tokens": total("tokens").astype(np.int64), "n_known": total("known").astype(np.int64), "base_score": total("base"), "score": total("score")})
+        whole = next(i for i in range(len(table)) if table["docs"][i].is_valid)
+        value = lambda name, i: table[name][i].values.to_numpy(zero_copy_only=False)
+        sums = {name: value(name, whole).copy() for name in ("known", "base", "score")}
+        for i in range(len(table)):
+            if i != whole:
+                at = _unpacked(table["at"][i].as_py())
+                for name, total in sums.items():
+                    total[at] += value(name, i)
+        return pa.table({"doc_id": value("docs", whole), "n_tokens": value("tokens", whole), "n_known": sums["known"], "base_score": sums["base"], "score": sums["score"]})
 
     tables = model.pairs.withColumn("part", F.col("part").cast("long"))
     asked = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text").mapInArrow(ask, ASK_SCHEMA)
-    answers = asked.groupBy("part").cogroup(tables.groupBy("part")).applyInArrow(answer, answer_schema)
+    answers = asked.groupBy("part").cogroup(tables.groupBy("part")).applyInArrow(answer, ANSWER_SCHEMA)
     sums = answers.groupBy("block").applyInArrow(gather, "doc_id long, n_tokens long, n_known long, base_score double, score double")
     return sums.withColumn("doc_id", F.when(F.col("doc_id") != NO_ID, F.col("doc_id")))

@@ -60,6 +60,31 @@ def test_every_word_has_pairs_of_its_own(spark):
         assert math.isclose(r.score, sum(math.log10(probability(h, w)) for h, w in zip(["START", *own], own)), rel_tol=1e-9)
 
 
+def test_scores_do_not_depend_on_what_all_tasks_know(spark, monkeypatch):
+    docs = made_up_docs(spark)
+    train = docs.where("doc_id % 3 <> 0")
+    whole = {r.doc_id: r for r in katz.score(docs, katz.fit(train)).collect()}
+    for name, value in (("FREQUENT", 20), ("COMMON", 10), ("PART_BYTES", 1000)):
+        monkeypatch.setattr(katz, name, value)
+    model = katz.fit(train)
+    assert len(model.frequent) <= 22 and len(model.common) <= 10 and model.parts > 20
+    for r in katz.score(docs, model).collect():
+        assert r[:3] == whole[r.doc_id][:3]
+        assert np.allclose(r[3:], whole[r.doc_id][3:], rtol=1e-9)
+
+
+def test_pairs_take_little_space(spark):
+    docs = made_up_docs(spark, 3000)
+    pairs = {p for r in docs.collect() for own in [tokens(r.text)] for p in zip(["START", *own], own)}
+    assert katz.fit(docs).pairs.toArrow().nbytes < 12 * len(pairs)
+
+
+def test_packed_numbers_come_back():
+    for values in ([], [5], [-(1 << 63), (1 << 63) - 1, 0, -1], range(1000)):
+        for ascending in (False, True):
+            assert katz._unpacked(katz._packed(np.array(values, np.int64), ascending)).tolist() == [*values]
+
+
 def test_base_score_counts_and_odd_rows(spark):
     docs = made_up_docs(spark)
     train = docs.where("doc_id % 3 <> 0")
