op2_feistel_pseudonyms, pipeline: try number patterns only where a number can begin

Symptom: Looking for personal data took nearly all CPU time of the query, although few documents hold any.
Evidence: The stage that searches the texts used 122 of its 128 task seconds as JVM CPU (0.10 GB); at every letter the search tried each pattern for addresses, dates, phones and cards.
Fix: The joint pattern first asks for a digit, plus sign or bracket, with which all of these begin; what is found stays the same.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 1047 -> 398 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 82 -> 28 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 7920 -> 2644 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.06 -> 6.06 GB, longest task 184 -> 69 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 414 -> 239 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 34 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -35,7 +35,9 @@ FORMATS = {
     "phone": _PHONE,
     "card": rf"(?<![0-9])(?:{_FOURS}|{'|'.join(_CARDS)})(?![0-9])",
 }
-ANY_FORMAT = "|".join(f"(?:{p})" for p in FORMATS.values())
+_WORDS, _NUMBERS = ("|".join(f"(?:{FORMATS[name]})" for name in names) for names in (("email", "secret"), ("ip", "date", "phone", "card")))
+# All numbers begin with one of these characters, so elsewhere none of their patterns is tried.
+ANY_FORMAT = rf"{_WORDS}|(?=[0-9+(])(?:{_NUMBERS})"
 
 _ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 _HEX = ("0123456789abcdef",)

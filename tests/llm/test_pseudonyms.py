@@ -1,10 +1,11 @@
 """Pseudonyms keep formats, link equal values and can be told apart.  All personal data here is made up."""
 
 import re
+from random import Random
 
 from pyspark.sql import functions as F
 
-from streamtally.llm.pseudonyms import permute_number, permute_text, pseudonymise
+from streamtally.llm.pseudonyms import ANY_FORMAT, FORMATS, permute_number, permute_text, pseudonymise
 
 CARD, PHONE, ADDRESS, MAIL, DAY = "4041894974608795", "+1 (511) 555-6887", "42.144.35.254", "that.42@mail8.example.com", "2024-02-29"
 
@@ -67,3 +68,12 @@ def test_networks_are_permutations(spark):
     assert [r.x for r in numbers.orderBy("x").collect()] == list(range(189 * 7))
     texts = spark.range(1000).select(permute_text(F.format_string("%03d-", "id"), "k").alias("x")).distinct()
     assert [r.x for r in texts.orderBy("x").collect()] == [f"{i:03d}-" for i in range(1000)]
+
+
+def test_formats_are_found_wherever_they_begin(spark):
+    random = Random(7)
+    parts = [CARD, PHONE, ADDRESS, MAIL, DAY, "(511) 555-6887", "+15115556887", "4041 8949 7460 8795", "AKIA" + "Q7" * 8, "0a" * 16, "password=x1", "a", "é", "f", "1", "+", "(", "-", ".", "_", " ", "\n"]
+    texts = ["".join(random.choices(parts, k=random.randrange(1, 9))) for _ in range(3000)] + ["", None]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = [F.regexp_extract_all("text", F.lit(p), F.lit(0)) for p in (ANY_FORMAT, "|".join(f"(?:{p})" for p in FORMATS.values()))]
+    assert docs.where(~found[0].eqNullSafe(found[1])).count() == 0 < docs.where(F.size(found[0]) > 1).count()
