op2_feistel_pseudonyms, pipeline: permute each value once

Symptom: Replacing a card number or an IP address took several times the work of one replacement.
Evidence: The permuted card number was computed again for each of the ten check digits tried, and the permuted address for each of its four parts.
Fix: The check digit and the address parts are now made from the finished permutation in its last step; the pseudonyms stay the same.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 1047 -> 398 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 82 -> 28 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 7920 -> 2644 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.06 -> 6.06 GB, longest task 184 -> 69 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 414 -> 239 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 34 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -54,10 +54,11 @@ def _number(digest: Column, at: Column | int, digits: int) -> Column:
     return F.conv(digest.substr(at, F.lit(digits)), 16, 10).cast("long")
 
 
-def permute_text(text: Column, key: str, alphabets: tuple[str, ...] = _ALPHABETS) -> Column:
+def permute_text(text: Column, key: str, alphabets: tuple[str, ...] = _ALPHABETS, then: Callable[[Column], Column] = lambda x: x) -> Column:
     """Permute the strings that have the same kinds of characters in the same places.
 
-    Each character moves within its alphabet; others, such as separators, stay.
+    Each character moves within its alphabet; others, such as separators, stay.  ``then`` makes the result
+    from the permuted string and can use it several times: it is computed once.
     """
 
     def shifted(half: Column, digest: Column) -> Column:
@@ -73,11 +74,11 @@ def permute_text(text: Column, key: str, alphabets: tuple[str, ...] = _ALPHABETS
     cut = F.floor(F.length(text) / 2).cast("int")
     start = F.struct(text.substr(F.lit(1), cut).alias("l"), text.substr(cut + 1, F.length(text)).alias("r"))
     turn = lambda x, i: F.struct(x["r"].alias("l"), shifted(x["l"], _digest(key, i, x["r"])).alias("r"))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, turn, lambda x: F.concat(x["l"], x["r"]))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, turn, lambda x: then(F.concat(x["l"], x["r"])))
 
 
-def permute_number(number: Column, key: str, left: int, right: int) -> Column:
-    """Permute the numbers from 0 to ``left * right - 1``."""
+def permute_number(number: Column, key: str, left: int, right: int, then: Callable[[Column], Column] = lambda x: x) -> Column:
+    """Permute the numbers from 0 to ``left * right - 1``; ``then`` as in :func:`permute_text`."""
     start = F.struct(F.floor(number / right).cast("long").alias("l"), F.pmod(number, F.lit(right)).cast("long").alias("r"))
 
     def turn(x: Column, i: Column) -> Column:
@@ -85,7 +86,7 @@ def permute_number(number: Column, key: str, left: int, right: int) -> Column:
         two = F.struct(x["l"].alias("l"), F.pmod(x["r"] + _number(_digest(key, i, x["l"]), 1, 12), F.lit(right)).alias("r"))
         return F.when(i % 2 == 1, one).otherwise(two)
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, turn, lambda x: x["l"] * right + x["r"])
+    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, turn, lambda x: then(x["l"] * right + x["r"]))
 
 
 def _email(value: Column, key: str) -> Column:
@@ -104,9 +105,8 @@ def _secret(value: Column, key: str) -> Column:
 def _ip(value: Column, key: str) -> Column:
     parts = F.split(value, r"\.")
     number = sum((F.get(parts, F.lit(i)).cast("long") * 256 ** (3 - i) for i in range(1, 4)), F.get(parts, F.lit(0)).cast("long") * 256**3)
-    other = permute_number(number, key, 1 << 16, 1 << 16)
-    back = lambda i: F.pmod(F.shiftright(other, 8 * i), F.lit(256)).cast("string")
-    return F.concat_ws(".", *(back(i) for i in (3, 2, 1, 0)))
+    octet = lambda n, i: F.pmod(F.shiftright(n, 8 * i), F.lit(256)).cast("string")
+    return permute_number(number, key, 1 << 16, 1 << 16, lambda n: F.concat_ws(".", *(octet(n, i) for i in (3, 2, 1, 0))))
 
 
 def _date(value: Column, key: str) -> Column:
@@ -127,11 +127,12 @@ def _card(value: Column, key: str) -> Column:
     """Replace each valid card number among the digit groups of ``value``."""
     digits = lambda c: F.regexp_replace(c, "[ -]", "")
 
-    def other(card: Column) -> Column:
-        body = permute_text(card.substr(F.lit(1), F.length(card) - 1), key)
+    def checked(body: Column) -> Column:
         check = F.filter(F.sequence(F.lit(0), F.lit(9)), lambda d: F.call_function("luhn_check", F.concat(digits(body), d.cast("string"))))
         return F.concat(body, F.get(check, F.lit(0)).cast("string"))
 
+    other = lambda card: permute_text(card.substr(F.lit(1), F.length(card) - 1), key, then=checked)
+
     # Looking ahead finds groupings that overlap.
     every = F.concat(*(F.regexp_extract_all(value, F.lit(rf"(?<![0-9])(?=({p})(?![0-9]))"), F.lit(1)) for p in _CARDS))
     valid = F.filter(every, lambda c: F.call_function("luhn_check", digits(c)))

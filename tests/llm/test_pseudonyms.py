@@ -5,7 +5,7 @@ from random import Random
 
 from pyspark.sql import functions as F
 
-from streamtally.llm.pseudonyms import ANY_FORMAT, FORMATS, permute_number, permute_text, pseudonymise
+from streamtally.llm.pseudonyms import ANY_FORMAT, FORMATS, permute_number, permute_text, pseudonym, pseudonymise
 
 CARD, PHONE, ADDRESS, MAIL, DAY = "4041894974608795", "+1 (511) 555-6887", "42.144.35.254", "that.42@mail8.example.com", "2024-02-29"
 
@@ -77,3 +77,10 @@ def test_formats_are_found_wherever_they_begin(spark):
     docs = spark.createDataFrame([(t,) for t in texts], "text string")
     found = [F.regexp_extract_all("text", F.lit(p), F.lit(0)) for p in (ANY_FORMAT, "|".join(f"(?:{p})" for p in FORMATS.values()))]
     assert docs.where(~found[0].eqNullSafe(found[1])).count() == 0 < docs.where(F.size(found[0]) > 1).count()
+
+
+def test_each_value_is_permuted_once(spark):
+    values = spark.createDataFrame([(ADDRESS,)], "value string")
+    plan = values.select(pseudonym(F.col("value"), "k").alias("new"))._jdf.queryExecution().analyzed().toString()
+    # A network each for mail names, addresses, phones and cards, three kinds of keys and three ways to write dates, and the loop over cards.
+    assert plan.count("aggregate(") == 11
