op5_license_scan: cut texts into words without a pattern

Symptom: The license scan took over 700 CPU seconds per input GB, mostly to cut texts into words.
Evidence: In a profile, most samples were in matching the characters of words against a negated pattern, one range after the other, twice for each text.
Fix: Separators become spaces in the same step that makes letters small, and texts are split at spaces; the words stay the same.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 1179 -> 288 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.21 GB, longest task 47 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 11277 -> 1635 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 12.46 -> 12.11 GB, longest task 121 -> 24 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 0.6 GB of input CPU 426 -> 197 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.36 GB, longest task 18 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -13,6 +13,8 @@ of them can still follow the shared one (positional filter).  No matching block
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,13 +55,14 @@ TELLING = frozenset("mit apache gnu general lesser mozilla zlib bsd clause cc by
 
 REACH = max(len(t.split()) for t in TEMPLATES)
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+CAPITALS = string.ascii_uppercase
+SEPARATORS = "".join(c for c in map(chr, range(128)) if not c.isalnum())
 
 
 def words(text: Column | str) -> Column:
     """Runs of ASCII letters, digits and non-ASCII characters, with A-Z in small letters."""
-    folded = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    return F.regexp_extract_all(folded, F.lit(WORD), F.lit(0))
+    spaced = F.translate(text, CAPITALS + SEPARATORS, CAPITALS.lower() + " " * len(SEPARATORS))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def places(found: str, phrase: str) -> Column:

@@ -2,8 +2,10 @@
 
 import os
 import re
+from random import Random
 
 from streamtally.llm.licenses import CONTAINMENT, PHRASES, TELLING, TEMPLATES, license_scan
+from streamtally.llm.licenses import words as spark_words
 
 FOLD = {c: c + 32 for c in range(65, 91)}
 
@@ -86,3 +88,11 @@ def test_odd_texts(spark):
     check(docs)
     check(docs.union(docs.limit(3)))
     assert license_scan(docs.limit(0)).count() == 0
+
+
+def test_words_of_any_characters(spark):
+    random = Random(3)
+    characters = [*map(chr, range(128)), *"aZ09éÉİſK\u0080\u00a0\u2028中😀"]
+    texts = ["".join(random.choices(characters, k=random.randrange(30))) for _ in range(2000)]
+    docs = spark.createDataFrame([(t,) for t in [*texts, "", " "]], "text string")
+    assert all(r.words == words(r.text) for r in docs.select("text", spark_words("text").alias("words")).collect())
