op5_license_scan: compare only paragraphs that hold a notice's words

Symptom: Every line of every document was cut into blocks, stored and compared with the license notices.
Evidence: At 0.10 GB, 528330 blocks were stored and only 3308 rows came out of the comparison; cutting the blocks took the most CPU time of all stages.
Fix: A paragraph that lacks too many words of every notice, or one that names its license, is left out first; no match is lost.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 1179 -> 288 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.21 GB, longest task 47 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 11277 -> 1635 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 12.46 -> 12.11 GB, longest task 121 -> 24 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 0.6 GB of input CPU 426 -> 197 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.36 GB, longest task 18 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -6,7 +6,8 @@ Every line is a block, and so is every line with the words that follow it in its
 begins in the line can reach; so wrapped notices match too.  Many templates differ in one word: a match is
 dropped when a better one of the same line explains all its words.
 
-The join orders words from rare to frequent over all documents, so only blocks that share one of a template's
+Most paragraphs lack the words of every template and are left out before they are cut into blocks.
+The join orders words from rare to frequent over all others, so only blocks that share one of a template's
 rarest words are compared (prefix filter), and only if the block has enough template words (length filter) and enough
 of them can still follow the shared one (positional filter).  No matching block is missed.
 """
@@ -59,6 +60,11 @@ CAPITALS = string.ascii_uppercase
 SEPARATORS = "".join(c for c in map(chr, range(128)) if not c.isalnum())
 
 
+def needed(n_words: int) -> int:
+    """How many of a template's words a block must hold."""
+    return -(-n_words * CONTAINMENT // 100)
+
+
 def words(text: Column | str) -> Column:
     """Runs of ASCII letters, digits and non-ASCII characters, with A-Z in small letters."""
     spaced = F.translate(text, CAPITALS + SEPARATORS, CAPITALS.lower() + " " * len(SEPARATORS))
@@ -81,6 +87,20 @@ def places(found: str, phrase: str) -> Column:
     return F.when(every, F.filter(F.sequence(F.lit(0), F.size(found) - 1), here)).otherwise(F.array().cast("array<int>"))
 
 
+def may_match(text: str) -> Column:
+    """Whether column ``text``, in small letters, holds enough of a template's words anywhere, be it within longer ones."""
+
+    def one(template: str) -> str:
+        held = {w: f"contains({text}, '{w}')" for w in template.split()}
+        telling = [c for w, c in held.items() if w in TELLING]
+        least = needed(len(held))
+        # One more than can be missing: looking for these, the longest, mostly spares looking for all.
+        some = " or ".join(held[w] for w in sorted(held, key=len)[least - 1 :])
+        return " and ".join([*telling, f"({some})", f"{' + '.join(f'int({c})' for c in held.values())} >= {least}"])
+
+    return F.expr(" or ".join(f"({one(t)})" for t in TEMPLATES))
+
+
 def _blocks(text: Column, known: Column) -> Column:
     """For each line of a paragraph its template words, and those of the line with what follows it."""
 
@@ -100,9 +120,10 @@ def template_matches(docs: DataFrame) -> DataFrame:
     """Best matches of lines with templates: ``doc_id``, ``label`` and ``containment``."""
     texts = {tuple(sorted(set(t.split()))): label for t, label in TEMPLATES.items()}
     known = F.array(*(F.lit(w) for w in sorted({w for t in texts for w in t})))
-    needed = lambda n: -(-n * CONTAINMENT // 100)
     least = min(needed(len(t)) for t in texts)
-    paragraphs = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", r"\n[ \t\r]*\n")).alias("paragraph", "text"))
+    small = F.translate("text", CAPITALS, CAPITALS.lower())
+    paragraphs = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split(small, r"\n[ \t\r]*\n")).alias("paragraph", "text"))
+    paragraphs = paragraphs.where(may_match("text"))
     lines = paragraphs.select("doc_id", "paragraph", F.posexplode(_blocks(F.col("text"), known)).alias("line", "blocks")).where(F.size(F.get("blocks", F.lit(1))) >= least)
     lines = written(lines.select("doc_id", F.struct("paragraph", "line").alias("line"), F.posexplode("blocks").alias("wide", "words")).where(F.size("words") >= least), "lines")
     # At most as many rows as the templates have words.

@@ -4,7 +4,7 @@ import os
 import re
 from random import Random
 
-from streamtally.llm.licenses import CONTAINMENT, PHRASES, TELLING, TEMPLATES, license_scan
+from streamtally.llm.licenses import CONTAINMENT, PHRASES, TELLING, TEMPLATES, license_scan, may_match
 from streamtally.llm.licenses import words as spark_words
 
 FOLD = {c: c + 32 for c in range(65, 91)}
@@ -96,3 +96,13 @@ def test_words_of_any_characters(spark):
     texts = ["".join(random.choices(characters, k=random.randrange(30))) for _ in range(2000)]
     docs = spark.createDataFrame([(t,) for t in [*texts, "", " "]], "text string")
     assert all(r.words == words(r.text) for r in docs.select("text", spark_words("text").alias("words")).collect())
+
+
+def test_only_paragraphs_with_enough_words_are_compared(spark):
+    random = Random(4)
+    notices = [" ".join(random.sample(w := t.split(), len(w) - k)) for t in TEMPLATES for k in range(4) for _ in range(9)]
+    ordinary = ["a general purpose of this work is to use it without a version", "released under the influence", "the rights of all", ""]
+    docs = spark.createDataFrame(list(enumerate([*TEMPLATES, *notices, *ordinary])), "doc_id long, text string")
+    check(docs)
+    kept = {r.text for r in docs.where(may_match("text")).collect()}
+    assert set(TEMPLATES) <= kept and not kept & set(ordinary)
