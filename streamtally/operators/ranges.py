hourly_types_closed, stream_lag_seconds: join offsets with ranges in fewer, wider classes

Symptom: hourly_types_closed wrote and read 19 MB of shuffle for an input of about 10 MB.
Evidence: The join of entries with the ranges of each batch read 379292 rows for 131258 entries: each entry was sent once for every class of range lengths, and a range was sent for up to 17 blocks.
Fix: A class now covers 8 bits of length instead of 4, with blocks of its middle lengths, so entries are copied for half as many classes; the pairs found stay the same.
Effect: at 1 GB of input CPU 411 -> 363 s, shuffle 2.09 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 352 -> 352 MB; at 6 GB of input CPU 1621 -> 1389 s, shuffle 12.59 -> 8.41 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 3.16 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 SWEEP_BLOCK = 1 << 15
-# Ranges are joined by blocks whose width is a power of this; a range lies in one more block at most.
-WIDTH_BITS = 4
+# Ranges are joined in classes, each of lengths that differ in this many bits.  Points are sent once for each class, so
+# classes are wide.  Blocks are as wide as the middle lengths: a range lies in 33 at most, and 8 of the shortest fill one.
+WIDTH_BITS = 8
+BLOCK_BITS = 3
 
 
 def merged_ranges(ranges: DataFrame, keys: list[str], start: str = "from_offset", end: str = "until_offset") -> DataFrame:
@@ -74,12 +76,12 @@ def points_in_ranges(
 
     Ranges are sorted by length into classes, each with blocks about as wide as its ranges, so short and
     very long ranges both lie in few blocks, and a block holds few ranges that do not cover its points.
-    Only the list of classes, at most 16, reaches the driver.
+    Only the list of classes, at most 8, reaches the driver.
     """
     length = F.length(F.bin(F.col(end) - F.col(start))) - 1
     classed = ranges.where(F.col(start) < F.col(end)).withColumn("_class", F.floor(length / WIDTH_BITS).cast("int"))
     classes = sorted(r[0] for r in classed.select("_class").distinct().collect())
-    block = lambda c: F.expr(f"shiftright({c}, _class * {WIDTH_BITS})")
+    block = lambda c: F.expr(f"shiftright({c}, _class * {WIDTH_BITS} + {BLOCK_BITS})")
     blocks = classed.withColumn("_block", F.explode(F.sequence(block(f"`{start}`"), block(f"`{end}` - 1"))))
     dealt = points.withColumn("_class", F.explode(F.array(*map(F.lit, classes)).cast("array<int>"))).withColumn("_block", block(f"`{position}`"))
     pairs = dealt.join(blocks, [*keys, "_class", "_block"])

@@ -38,6 +38,14 @@ def test_times_covered_and_pairs_match_loops(spark, seed):
     assert sorted(tuple(r) for r in pairs) == sorted((pt[1], pt[2], r[2], r[3]) for pt, rs in holding.items() for r in rs)
 
 
+def test_ranges_of_similar_length_need_one_copy_of_the_points(spark):
+    df = spark.createDataFrame([("t", 0, 41), ("t", 0, 500), (None, 0, 41), ("t", 0, 41)], "topic string, partition_id int, record_offset bigint")
+    table = spark.createDataFrame([("t", 0, 41, 42), ("t", 0, 2, 200), (None, 0, 0, 99)], RANGE)
+    pairs = points_in_ranges(df, table, KEYS)
+    assert sorted(r.from_offset for r in pairs.collect()) == [2, 2, 41, 41]
+    assert "explode(cast(array(0) as array<int>))" in pairs._jdf.queryExecution().analyzed().toString()
+
+
 def test_merged_ranges_hold_the_same_offsets(spark):
     ranges = made_up_ranges(3, span=40000)
     merged = [tuple(r) for r in merged_ranges(spark.createDataFrame(ranges, RANGE), KEYS).collect()]
